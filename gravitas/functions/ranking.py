@@ -22,9 +22,9 @@ def rank_desc(df: DataFrame, value: str, name: str = "rank", buckets: int = 256)
     counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = counts.select(F.percentile_approx(value, probs, 10000).alias("_b")).scalar()
-    with_bucket = counts.withColumn(
-        "_bucket", F.size(F.filter(bounds, lambda b: b < F.col(value)))
-    )
+    with_bucket = counts.withColumn("_bounds", bounds).withColumn(
+        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value)))
+    ).drop("_bounds")
     per_bucket = with_bucket.groupBy("_bucket").agg(F.sum("_n").alias("_bn"))
     higher = per_bucket.withColumn(
         "_above",

@@ -65,7 +65,11 @@ class Discovery:
 
     def __init__(self, blocks: DataFrame, stores: DataFrame, store_zones: DataFrame,
                  sites: DataFrame, format_selection: DataFrame, *,
-                 proximity_m: float = PROXIMITY_M, cell_deg: float = DEFAULT_CELL_DEG):
+                 proximity_m: float = PROXIMITY_M, cell_deg: float = DEFAULT_CELL_DEG,
+                 catchment: DataFrame | None = None, competitors: DataFrame | None = None):
+        """``catchment`` and ``competitors`` may be given as already written tables."""
+        self._catchment = catchment
+        self._competitors = competitors
         self.blocks = blocks
         self.stores = stores
         self.store_zones = store_zones
@@ -104,7 +108,8 @@ class Discovery:
     @cached_property
     def zone_ids(self) -> DataFrame:
         """Distinct zone ids in any scenario's catchment: the scenario-free work set."""
-        return self.near_zones.select("zone_id").distinct()
+        src = self._catchment if self._catchment is not None else self.near_zones
+        return src.select("zone_id").distinct()
 
     @cached_property
     def zone_blocks(self) -> DataFrame:
@@ -113,6 +118,8 @@ class Discovery:
 
     @cached_property
     def catchment_zones(self) -> DataFrame:
+        if self._catchment is not None:
+            return self._catchment
         has_xy = F.col("lon").isNotNull() & F.col("lat").isNotNull()
         centroids = (
             self.zone_blocks.filter(has_xy).groupBy("zone_id")
@@ -182,6 +189,8 @@ class Discovery:
 
     @cached_property
     def competitor_stores(self) -> DataFrame:
+        if self._competitors is not None:
+            return self._competitors
         names = self.near_stores.unionByName(self.linked_stores).distinct()
         d = distance_m("lon", "lat", "site_lon", "site_lat")
         rows = (

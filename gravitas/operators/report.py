@@ -111,7 +111,8 @@ def candidate_capture_summary(zone_capture: DataFrame) -> DataFrame:
 
 def site_ranking(summary: DataFrame) -> DataFrame:
     """Sites ranked by candidate capture, largest first; ties share a rank."""
-    return rank_desc(summary.select(SID, "candidate_capture"), "candidate_capture", "site_rank")
+    ranked = rank_desc(summary.select(SID, "candidate_capture"), "candidate_capture", "site_rank")
+    return ranked.select(SID, "candidate_capture", "site_rank")
 
 
 def format_capture_share(zone_capture: DataFrame, master: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins at run time
 # (small sides become broadcasts only when their measured size is under
@@ -32,10 +32,11 @@ def build_session(master: str | None = None, app: str = "gravitas", **conf: str)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared folder for lineage cuts, stream progress and job tables.
 
-    Jobs write their lineage cuts, streaming progress and result tables under
-    it. It must be set by whoever starts the session; there is no local default.
+    This is ``spark.checkpoint.dir`` as the session names it. If the session
+    names none, jobs use a folder inside the session's warehouse location,
+    which a cluster also keeps on shared storage.
     """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
@@ -43,10 +44,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if d:
             spark.sparkContext.setCheckpointDir(d)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set on this session")
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_gravitas_jobs"
     return d.rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint dir for one run of job ``name``."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the checkpoint dir and read it back.
+
+    Cuts the lineage so that a small result reused several times (a summary
+    ranked by a multi-pass operator, say) is computed once.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

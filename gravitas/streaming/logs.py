@@ -19,32 +19,9 @@ from pyspark.sql import types as T
 
 from ..operators.sites import STATE_COLS, apply_summaries, merge_summaries, request_summaries
 from ..operators.uploads import latest_upload
+from ..sources.sinks import latest_version, write_version
 from ..sources.tables import SCHEMAS
 
-VERSION = "v"
-
-
-def latest_version(spark: SparkSession, root: str, schema: T.StructType,
-                   before: int | None = None) -> DataFrame:
-    """Rows of the newest version under ``root`` (optionally older than ``before``)."""
-    full = T.StructType(list(schema.fields) + [T.StructField(VERSION, T.LongType())])
-    try:
-        rows = spark.read.schema(full).parquet(root)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
-    if before is not None:
-        rows = rows.filter(F.col(VERSION) < before)
-    newest = rows.select(F.max(VERSION)).scalar()
-    return rows.filter(F.col(VERSION) == newest).drop(VERSION)
-
-
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    (df.withColumn(VERSION, F.lit(version).cast("long"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(VERSION).parquet(root))
-
 
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
          name: str) -> None:
