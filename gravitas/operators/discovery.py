@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import DEFAULT_CELL_DEG, distance_m, truncate_places
+from ..session import materialize
 from .masters import store_master
 from .spatial import within_distance
 from .uploads import format_selection_in_force
@@ -66,8 +67,15 @@ class Discovery:
     def __init__(self, blocks: DataFrame, stores: DataFrame, store_zones: DataFrame,
                  sites: DataFrame, format_selection: DataFrame, *,
                  proximity_m: float = PROXIMITY_M, cell_deg: float = DEFAULT_CELL_DEG,
-                 catchment: DataFrame | None = None, competitors: DataFrame | None = None):
-        """``catchment`` and ``competitors`` may be given as already written tables."""
+                 catchment: DataFrame | None = None, competitors: DataFrame | None = None,
+                 stage: bool = False):
+        """``catchment`` and ``competitors`` may be given as already written tables.
+
+        ``stage`` writes the small tables that many branches read (store
+        master, catchment, competitors) once under the checkpoint dir, so the
+        distance joins behind them run once.
+        """
+        self._stage = stage
         self._catchment = catchment
         self._competitors = competitors
         self.blocks = blocks
@@ -78,9 +86,12 @@ class Discovery:
         self.proximity_m = proximity_m
         self.cell_deg = cell_deg
 
+    def _small(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name) if self._stage else df
+
     @cached_property
     def master(self) -> DataFrame:
-        return store_master(self.stores)
+        return self._small(store_master(self.stores), "store_master")
 
     @cached_property
     def site_points(self) -> DataFrame:
@@ -131,7 +142,8 @@ class Discovery:
             .join(self.site_points, SID)
             .select(SID, "zone_id", truncate_places(d, 2).alias("distance_m"))
         )
-        return rank_within_scenario(zones, "zone_ord", "distance_m", "zone_id")
+        return self._small(rank_within_scenario(zones, "zone_ord", "distance_m", "zone_id"),
+                           "catchment")
 
     @cached_property
     def catchment_blocks(self) -> DataFrame:
@@ -198,9 +210,9 @@ class Discovery:
             .join(self.site_points, SID)
             .select(SID, "store", d.alias("distance_m"))
         )
-        return rank_within_scenario(
+        return self._small(rank_within_scenario(
             rows, "store_ord", F.col("distance_m").asc_nulls_first(), "store"
-        )
+        ), "competitors")
 
     @cached_property
     def factor_sheet(self) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import cents, distance_m, from_cents, round_half_up
+from ..session import materialize
 from ..sources.tables import BLOCK_COLS
 from .masters import store_master
 from .uploads import block_filter_in_force
@@ -54,7 +55,11 @@ class Evaluation:
 
     def __init__(self, blocks: DataFrame, stores: DataFrame, sites: DataFrame,
                  cells: DataFrame, factors: DataFrame, block_filter: DataFrame, *,
-                 weights: DataFrame | None = None):
+                 weights: DataFrame | None = None, stage: bool = False):
+        """``stage`` writes the small per-scenario tables (weights, candidates,
+        filter in force, scenario stores) once under the checkpoint dir, so the
+        many branches that read them do not each re-derive them."""
+        self._stage = stage
         self.blocks = blocks
         self.stores = stores
         self.sites = sites
@@ -63,6 +68,9 @@ class Evaluation:
         self.block_filter = block_filter
         self._weights = weights
 
+    def _small(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name) if self._stage else df
+
     # ---- inputs -----------------------------------------------------------------
 
     @cached_property
@@ -72,12 +80,16 @@ class Evaluation:
     @cached_property
     def weights(self) -> DataFrame:
         """Positive weights of the zones each candidate serves."""
-        return self._weights if self._weights is not None else prepare_weights(self.cells)
+        if self._weights is not None:
+            return self._weights
+        return self._small(prepare_weights(self.cells), "weights")
 
     @cached_property
     def candidates(self) -> DataFrame:
         """Candidate name of each scenario that has weights."""
-        return candidates(self.cells).join(self.weights.select(SID).distinct(), SID, "left_semi")
+        return self._small(
+            candidates(self.cells).join(self.weights.select(SID).distinct(), SID, "left_semi"),
+            "candidates")
 
     @cached_property
     def scenario_zones(self) -> DataFrame:
@@ -85,7 +97,7 @@ class Evaluation:
 
     @cached_property
     def filter_in_force(self) -> DataFrame:
-        return block_filter_in_force(self.block_filter)
+        return self._small(block_filter_in_force(self.block_filter), "filter_in_force")
 
     @cached_property
     def zone_blocks(self) -> DataFrame:
@@ -96,11 +108,14 @@ class Evaluation:
         utility totals downstream reuse that partitioning without a shuffle.
         """
         zone_ids = self.scenario_zones.select("zone_id").distinct()
+        # An explicit count: the rows are few but each fans out to every weighted
+        # store downstream, so adaptive coalescing must not fold them into one task.
+        parts = int(self.blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return (
             self.blocks.join(zone_ids, "zone_id", "left_semi")
             .select(*BLOCK_COLS)
             .distinct()
-            .repartition("block_id")
+            .repartition(parts, "block_id")
         )
 
     @cached_property
@@ -120,10 +135,9 @@ class Evaluation:
         listed = self.filter_in_force.select(SID, "block_id").distinct().withColumn(
             "listed", F.lit(True)
         )
+        zone_ids = self.scenario_zones.select("zone_id").distinct()
         partial = (
-            zb.select("block_id", "zone_id")
-            .join(self.filter_in_force.select(SID, "block_id"), "block_id")
-            .select(SID, "zone_id").distinct()
+            partial_zones(self.blocks.join(zone_ids, "zone_id", "left_semi"), self.filter_in_force)
             .withColumn("is_partial", F.lit(True))
         )
         return (
@@ -159,11 +173,11 @@ class Evaluation:
             SID, F.col("candidate").alias("store"), "lon", "lat", "sales_area",
             F.lit(True).alias("is_candidate"),
         )
-        return (
+        return self._small(
             incumbents.unionByName(cand)
             .join(scenario_factors(self.factors), [SID, "store"], "left")
-            .select(SID, "store", "lon", "lat", "sales_area", "factor", "is_candidate")
-        )
+            .select(SID, "store", "lon", "lat", "sales_area", "factor", "is_candidate"),
+            "scenario_stores")
 
     # ---- the model ----------------------------------------------------------------
 
