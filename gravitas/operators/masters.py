@@ -26,15 +26,19 @@ def _store_variants(stores: DataFrame) -> DataFrame:
 def store_master(stores: DataFrame) -> DataFrame:
     """The clean store master: one row per unambiguous name, columns as stored.
 
-    Distinct rows are collapsed map-side before the shuffle, so a name repeated
-    on millions of identical rows never lands whole in one task.
+    One partial aggregation per name keeps the smallest and the largest whole
+    row; they are equal exactly when every row of the name is the same. Copies
+    collapse map-side, so a name repeated on millions of identical rows never
+    lands whole in one task.
     """
-    rows = stores.select(*STORE_COLS).filter(F.col("store").isNotNull()).distinct()
-    agg = rows.groupBy("store").agg(
-        F.count(F.lit(1)).alias("variants"),
-        *[F.first(c).alias(c) for c in STORE_COLS if c != "store"],
+    other = [c for c in STORE_COLS if c != "store"]
+    row = F.struct(*other)
+    agg = (
+        stores.select(*STORE_COLS).filter(F.col("store").isNotNull())
+        .groupBy("store").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
     )
-    return agg.filter(F.col("variants") == 1).select(*STORE_COLS)
+    return agg.filter(F.col("lo") == F.col("hi")).select(
+        "store", *[F.col(f"lo.{c}").alias(c) for c in other])
 
 
 def conflicting_stores(stores: DataFrame) -> DataFrame:

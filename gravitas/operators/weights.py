@@ -8,7 +8,7 @@ Spark orders NaN above every number, so ``weight > 0`` alone would keep NaN.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SID = "scenario_id"
@@ -33,29 +33,41 @@ def candidate_zones(cells: DataFrame) -> DataFrame:
     )
 
 
-def kept_cells(cells: DataFrame) -> DataFrame:
-    """Positive cells of the zones the candidate serves."""
-    served = cells.filter((F.col("store_ord") == 0) & positive()).select(SID, "zone_id").distinct()
-    return cells.filter(positive()).join(served, [SID, "zone_id"], "left_semi")
+def _kept_pairs(cells: DataFrame) -> DataFrame:
+    """Per scenario, zone and store: its positive cells, for the zones the candidate serves.
+
+    Cells are hash-partitioned once by scenario and zone; the per-store grouping
+    and the per-zone "served" test then both run inside those partitions. A
+    zone's cells are bounded by the stores of one sheet row.
+    """
+    pos = positive()
+    per_store = (
+        cells.repartition(SID, "zone_id")
+        .groupBy(SID, "zone_id", "store")
+        .agg(
+            F.count(F.when(pos, F.lit(1))).alias("cells"),
+            F.min(F.when(pos, F.col("weight"))).alias("weight_min"),
+            F.max(F.when(pos, F.col("weight"))).alias("weight_max"),
+            F.max((F.col("store_ord") == 0) & pos).alias("_serves"),
+        )
+    )
+    served = F.max("_serves").over(Window.partitionBy(SID, "zone_id"))
+    return (
+        per_store.withColumn("_served", served)
+        .filter(F.col("_served") & (F.col("cells") > 0))
+        .drop("_serves", "_served")
+    )
 
 
 def prepare_weights(cells: DataFrame) -> DataFrame:
     """One weight per scenario, zone and store; a zone row pasted twice keeps the minimum."""
-    return kept_cells(cells).groupBy(SID, "zone_id", "store").agg(F.min("weight").alias("weight"))
+    return _kept_pairs(cells).select(SID, "zone_id", "store", F.col("weight_min").alias("weight"))
 
 
 def repeated_weight_cells(cells: DataFrame) -> DataFrame:
     """Zone-store pairs with two or more kept cells, the winning and the largest weight."""
-    return (
-        kept_cells(cells)
-        .groupBy(SID, "zone_id", "store")
-        .agg(
-            F.count(F.lit(1)).alias("cells"),
-            F.min("weight").alias("weight_min"),
-            F.max("weight").alias("weight_max"),
-        )
-        .filter(F.col("cells") >= 2)
-    )
+    return _kept_pairs(cells).filter(F.col("cells") >= 2).select(
+        SID, "zone_id", "store", "cells", "weight_min", "weight_max")
 
 
 def scenario_factors(factors: DataFrame) -> DataFrame:
