@@ -14,9 +14,9 @@ from ..operators.discovery import Discovery, zone_store_proximity as _proximity
 from ..operators.reshape import wide_by_position
 from ..operators.uploads import format_selection_in_force as _selection_in_force
 from ..session import run_folder
-from ..sources.sinks import (SID, VersionedTable, bucket_count, read_buckets, run_in_buckets,
-                             scenario_bucket)
-from ..sources.tables import SCHEMAS, Inputs
+from ..sources.sinks import (SID, VersionedTable, bucket_count, path_exists, read_buckets,
+                             run_in_buckets, scenario_bucket)
+from ..sources.tables import BLOCK_COLS, SCHEMAS, Inputs
 
 
 def discovery(spark: SparkSession, root: str) -> Discovery:
@@ -98,17 +98,25 @@ def run_discovery(spark: SparkSession, root: str, out_root: str, buckets: int |
     t = Inputs(spark, root)
     buckets = buckets or bucket_count(t.sites.select(SID))
     run_dir = f"{out_root}/runs/discovery"
+    # One scan of the block master for the whole run: every row of the zones in
+    # any scenario's catchment. A block inside a radius belongs to such a zone
+    # (or has no zone and cannot admit one), so buckets read only this table.
+    blocks_path = f"{run_dir}/zone_blocks"
+    if not path_exists(spark, f"{blocks_path}/_SUCCESS"):
+        every = Discovery(t.blocks, t.stores, t.store_zones, t.sites, t.format_selection)
+        every.zone_blocks.select(*BLOCK_COLS).write.mode("overwrite").parquet(blocks_path)
+    blocks = spark.read.schema(SCHEMAS["blocks"]).parquet(blocks_path)
 
     def step(k: int, bucket_dir: str) -> None:
         sites = t.sites.filter(scenario_bucket(buckets) == k)
-        base = Discovery(t.blocks, t.stores, t.store_zones, sites, t.format_selection)
+        base = Discovery(blocks, t.stores, t.store_zones, sites, t.format_selection)
         base.catchment_zones.write.mode("overwrite").parquet(f"{bucket_dir}/catchment")
         catch = spark.read.schema(SCHEMAS["catchment"]).parquet(f"{bucket_dir}/catchment")
-        d1 = Discovery(t.blocks, t.stores, t.store_zones, sites, t.format_selection,
+        d1 = Discovery(blocks, t.stores, t.store_zones, sites, t.format_selection,
                        catchment=catch)
         d1.competitor_stores.write.mode("overwrite").parquet(f"{bucket_dir}/competitors")
         comp = spark.read.schema(SCHEMAS["competitors"]).parquet(f"{bucket_dir}/competitors")
-        d2 = Discovery(t.blocks, t.stores, t.store_zones, sites, t.format_selection,
+        d2 = Discovery(blocks, t.stores, t.store_zones, sites, t.format_selection,
                        catchment=catch, competitors=comp)
         d2.factor_sheet.write.mode("overwrite").parquet(f"{bucket_dir}/factor_sheet")
         d2.incidence_matrix.write.mode("overwrite").parquet(f"{bucket_dir}/incidence")

@@ -18,8 +18,8 @@ from ..operators.masters import conflicting_stores, store_master
 from ..operators.reshape import position_headers, wide_by_position
 from ..operators.uploads import block_filter_in_force as _filter_in_force
 from ..session import materialize, run_folder
-from ..sources.sinks import (SID, VersionedTable, bucket_count, read_buckets, run_in_buckets,
-                             scenario_bucket)
+from ..sources.sinks import (SID, VersionedTable, bucket_count, path_exists, read_buckets,
+                             run_in_buckets, scenario_bucket)
 from ..sources.tables import SCHEMAS, Inputs
 
 ZONE_CAPTURE_COLS = [SID, "zone_id", "zone_label", "store", "capture", "distance_km",
@@ -245,15 +245,22 @@ def run_evaluation(spark: SparkSession, root: str, out_root: str, buckets: int |
     sites_table = VersionedTable(spark, f"{out_root}/tables/sites", SCHEMAS["sites"])
     sites_table.publish(sites_named)
     run_dir = f"{out_root}/runs/evaluation"
+    # One scan of the block master for the whole run: the distinct rows of every
+    # zone weighted by any scenario. Buckets read this table, not the master.
+    blocks_path = f"{run_dir}/zone_blocks"
+    if not path_exists(spark, f"{blocks_path}/_SUCCESS"):
+        Evaluation(t.blocks, t.stores, t.sites, cells, t.factors, t.block_filter).zone_blocks \
+            .write.mode("overwrite").parquet(blocks_path)
+    zone_blocks = spark.read.schema(SCHEMAS["blocks"]).parquet(blocks_path)
 
     def step(k: int, bucket_dir: str) -> None:
         mine = scenario_bucket(buckets) == k
         sites = sites_table.read().filter(mine)
-        ev = Evaluation(t.blocks, t.stores, sites, cells.filter(mine), t.factors.filter(mine),
+        ev = Evaluation(zone_blocks, t.stores, sites, cells.filter(mine), t.factors.filter(mine),
                         t.block_filter.filter(mine))
         ev.weights.write.mode("overwrite").parquet(f"{bucket_dir}/weights")
         weights = spark.read.schema(SCHEMAS["weights"]).parquet(f"{bucket_dir}/weights")
-        ev = Evaluation(t.blocks, t.stores, sites, cells.filter(mine), t.factors.filter(mine),
+        ev = Evaluation(zone_blocks, t.stores, sites, cells.filter(mine), t.factors.filter(mine),
                         t.block_filter.filter(mine), weights=weights)
         ev.zone_capture.write.mode("overwrite").parquet(f"{bucket_dir}/zone_capture")
         zc = spark.read.parquet(f"{bucket_dir}/zone_capture")
