@@ -172,3 +172,16 @@ def allocation_balance(block_capture: DataFrame) -> DataFrame:
         SID, "block_id", "spend", "allocated", "stores",
         (F.col("allocated") - F.col("spend")).alias("gap"),
     )
+
+
+def select_scenario(df: DataFrame, scenario_id: str) -> DataFrame:
+    """One scenario's rows; on a Parquet source the filter reaches the scan."""
+    return df.filter(F.col(SID) == F.lit(scenario_id))
+
+
+def order_capture(zone_capture: DataFrame) -> DataFrame:
+    """Zone capture in reading order: by scenario, zone, distance (missing first), store.
+
+    A global sort: Spark range-partitions it, so no single task sorts everything.
+    """
+    return zone_capture.orderBy(SID, "zone_id", F.col("distance_km").asc_nulls_first(), "store")

@@ -22,6 +22,8 @@ def scan_masters(spark: SparkSession, root: str, out_root: str | None = None) ->
     """
     out_root = out_root or run_folder(spark, "scan_masters")
     t = Inputs(spark, root)
+    for table in (t.blocks, t.store_zones):
+        table.limit(1).collect()  # a type mismatch against the schema fails here
     M.conflicting_stores(t.stores).write.mode("overwrite").parquet(f"{out_root}/store_quarantine")
     M.store_master(t.stores).write.mode("overwrite").parquet(f"{out_root}/store_master")
     return spark.read.parquet(f"{out_root}/store_master")

@@ -130,3 +130,15 @@ def run_in_buckets(spark: SparkSession, run_dir: str, buckets: int,
 def read_buckets(spark: SparkSession, run_dir: str, table: str, schema: T.StructType) -> DataFrame:
     """Union of one table over all committed buckets of a run."""
     return spark.read.schema(schema).parquet(f"{run_dir}/bucket=*/{table}")
+
+
+def export(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write a result for analysts: Parquet, or CSV with a header; one folder per
+    scenario when the result has a scenario column."""
+    writer = df.write.mode("overwrite")
+    if SID in df.columns:
+        writer = writer.partitionBy(SID)
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+    else:
+        writer.parquet(path)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, D, I, L, TS, B = (
@@ -135,3 +136,21 @@ class Inputs:
     @property
     def format_selection(self) -> DataFrame:
         return self.table("format_selection")
+
+
+def load_upload(spark: SparkSession, path: str, kind: str, scenario_id: str | None = None,
+                fmt: str = "parquet") -> DataFrame:
+    """Read an analyst upload (``matrix_cells``, ``factors``, ``block_filter`` or
+    ``format_selection``) from Parquet or headed CSV with the table's schema.
+
+    A file without a ``scenario_id`` column belongs to one scenario; pass its id
+    and every row is tagged with it. Columns come back in the table's order.
+    """
+    schema = SCHEMAS[kind]
+    if scenario_id is not None:
+        schema = T.StructType([f for f in schema.fields if f.name != "scenario_id"])
+    reader = spark.read.schema(schema)
+    rows = reader.option("header", True).csv(path) if fmt == "csv" else reader.parquet(path)
+    if scenario_id is not None:
+        rows = rows.withColumn("scenario_id", F.lit(scenario_id))
+    return rows.select(*[f.name for f in SCHEMAS[kind].fields])

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from gravitas.sources.sinks import (VersionedTable, replace_if_nonempty, replace_scenario_rows,
-                                    run_in_buckets)
-from gravitas.sources.tables import WEIGHTS
+from gravitas.sources.sinks import (VersionedTable, export, replace_if_nonempty,
+                                    replace_scenario_rows, run_in_buckets)
+from gravitas.sources.tables import WEIGHTS, load_upload
 
 OLD = [("a", "z1", "s1", 1.0), ("b", "z1", "s1", 1.0), ("c", "z9", "s9", 0.5)]
 
@@ -51,3 +51,17 @@ def test_restarted_run_skips_committed_buckets(spark, scratch):
     assert calls == [0, 1, 2, 2, 3]
     got = sorted(r.k for r in spark.read.parquet(f"{scratch}/run/bucket=*/t").collect())
     assert got == [0, 1, 2, 3]
+
+
+def test_csv_upload_is_tagged_and_typed(spark, scratch):
+    # A made-up factor sheet with a blank cell.
+    with open(f"{scratch}/factors.csv", "w") as f:
+        f.write("store,factor\nS1,1.5\nS2,\n")
+    rows = load_upload(spark, f"{scratch}/factors.csv", "factors", scenario_id="u1", fmt="csv")
+    assert [tuple(r) for r in rows.collect()] == [("u1", "S1", 1.5), ("u1", "S2", None)]
+
+
+def test_export_writes_one_folder_per_scenario(spark, scratch):
+    export(spark.createDataFrame(OLD, WEIGHTS), f"{scratch}/out", "csv")
+    back = spark.read.option("header", True).csv(f"{scratch}/out")
+    assert sorted(r.scenario_id for r in back.collect()) == ["a", "b", "c"]
