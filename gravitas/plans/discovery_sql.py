@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the discovery jobs (brute-force distance joins)."""
+"""DuckDB cross-check SQL for the discovery jobs (brute-force distance joins)."""
 
 from __future__ import annotations
 

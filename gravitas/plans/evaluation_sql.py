@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the evaluation jobs."""
+"""DuckDB cross-check SQL for the evaluation jobs."""
 
 from __future__ import annotations
 

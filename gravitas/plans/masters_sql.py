@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the master-table jobs."""
+"""DuckDB cross-check SQL for the master-table jobs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the sites-log jobs: a direct replay of the request rules."""
+"""DuckDB cross-check SQL for the sites-log jobs: a direct replay of the request rules."""
 
 from __future__ import annotations
 

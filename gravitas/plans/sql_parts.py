@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference SQL used to check the Spark jobs.
+"""Shared pieces of the DuckDB cross-check SQL used to check the Spark jobs.
 
-The reference SQL restates each query by brute force (plain cross joins,
+The cross-check SQL restates each query by brute force (plain cross joins,
 correlated subqueries) over tables registered as views under their own names.
 """
 

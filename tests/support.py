@@ -12,7 +12,7 @@ TABLES = ["blocks", "stores", "store_zones", "sites", "site_requests", "matrix_c
 
 
 def duck(sf_dir: str, sql: str) -> pd.DataFrame:
-    """Run reference SQL with every table registered as a view under its name."""
+    """Run cross-check SQL with every table registered as a view under its name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
