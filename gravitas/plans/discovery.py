@@ -13,7 +13,7 @@ from ..operators import masters as M
 from ..operators.discovery import Discovery, zone_store_proximity as _proximity
 from ..operators.reshape import wide_by_position
 from ..operators.uploads import format_selection_in_force as _selection_in_force
-from ..session import run_folder
+from ..session import run_folder, run_together
 from ..sources.sinks import (SID, VersionedTable, bucket_count, path_exists, read_buckets,
                              run_in_buckets, scenario_bucket)
 from ..sources.tables import BLOCK_COLS, SCHEMAS, Inputs
@@ -118,15 +118,20 @@ def run_discovery(spark: SparkSession, root: str, out_root: str, buckets: int |
         comp = spark.read.schema(SCHEMAS["competitors"]).parquet(f"{bucket_dir}/competitors")
         d2 = Discovery(blocks, t.stores, t.store_zones, sites, t.format_selection,
                        catchment=catch, competitors=comp)
-        d2.factor_sheet.write.mode("overwrite").parquet(f"{bucket_dir}/factor_sheet")
-        d2.incidence_matrix.write.mode("overwrite").parquet(f"{bucket_dir}/incidence")
+        run_together(
+            lambda: d2.factor_sheet.write.mode("overwrite").parquet(f"{bucket_dir}/factor_sheet"),
+            lambda: d2.incidence_matrix.write.mode("overwrite").parquet(f"{bucket_dir}/incidence"),
+        )
 
     run_in_buckets(spark, run_dir, buckets, step)
     ids = t.sites.select(SID)
-    for table in ("catchment", "competitors"):
+
+    def publish(table: str):
         rows = read_buckets(spark, run_dir, table, SCHEMAS[table])
-        VersionedTable(spark, f"{out_root}/tables/{table}", SCHEMAS[table]).replace_scenarios(
-            rows, ids)
+        return lambda: VersionedTable(spark, f"{out_root}/tables/{table}",
+                                      SCHEMAS[table]).replace_scenarios(rows, ids)
+
+    run_together(publish("catchment"), publish("competitors"))
     return run_dir
 
 

@@ -17,7 +17,7 @@ from ..operators.gravity import Evaluation, partial_zones as _partial_zones
 from ..operators.masters import conflicting_stores, store_master
 from ..operators.reshape import position_headers, wide_by_position
 from ..operators.uploads import block_filter_in_force as _filter_in_force
-from ..session import materialize, run_folder
+from ..session import materialize, run_folder, run_together
 from ..sources.sinks import (SID, VersionedTable, bucket_count, path_exists, read_buckets,
                              run_in_buckets, scenario_bucket)
 from ..sources.tables import SCHEMAS, Inputs
@@ -230,27 +230,36 @@ def run_evaluation(spark: SparkSession, root: str, out_root: str, buckets: int |
     t = Inputs(spark, root)
     cells = t.matrix_cells
     buckets = buckets or bucket_count(cells.select(SID).distinct())
-    Dg.scenario_input_validation(cells, t.sites, t.factors, t.stores).write.mode(
-        "overwrite").parquet(f"{out_root}/findings")
-    conflicting_stores(t.stores).write.mode("overwrite").parquet(f"{out_root}/quarantine/stores")
-    (t.factors.filter(F.col("factor").isNotNull())
+    findings = Dg.scenario_input_validation(cells, t.sites, t.factors, t.stores)
+    bad_factors = (
+        t.factors.filter(F.col("factor").isNotNull())
         .groupBy(SID, "store").agg(F.count_distinct("factor").alias("values"))
         .filter(F.col("values") >= 2)
         .join(t.factors, [SID, "store"])
-        .write.mode("overwrite").parquet(f"{out_root}/quarantine/factors"))
+    )
     cand = W.candidates(cells).withColumnRenamed("candidate", "_matrix_candidate")
     sites_named = t.sites.join(cand, SID, "left").select(
         SID, F.coalesce("_matrix_candidate", "candidate").alias("candidate"), "lon", "lat",
         "sales_area", "radius_km")
     sites_table = VersionedTable(spark, f"{out_root}/tables/sites", SCHEMAS["sites"])
-    sites_table.publish(sites_named)
     run_dir = f"{out_root}/runs/evaluation"
     # One scan of the block master for the whole run: the distinct rows of every
     # zone weighted by any scenario. Buckets read this table, not the master.
     blocks_path = f"{run_dir}/zone_blocks"
-    if not path_exists(spark, f"{blocks_path}/_SUCCESS"):
-        Evaluation(t.blocks, t.stores, t.sites, cells, t.factors, t.block_filter).zone_blocks \
-            .write.mode("overwrite").parquet(blocks_path)
+
+    def stage_blocks() -> None:
+        if not path_exists(spark, f"{blocks_path}/_SUCCESS"):
+            Evaluation(t.blocks, t.stores, t.sites, cells, t.factors, t.block_filter) \
+                .zone_blocks.write.mode("overwrite").parquet(blocks_path)
+
+    run_together(
+        lambda: findings.write.mode("overwrite").parquet(f"{out_root}/findings"),
+        lambda: conflicting_stores(t.stores).write.mode("overwrite").parquet(
+            f"{out_root}/quarantine/stores"),
+        lambda: bad_factors.write.mode("overwrite").parquet(f"{out_root}/quarantine/factors"),
+        lambda: sites_table.publish(sites_named),
+        stage_blocks,
+    )
     zone_blocks = spark.read.schema(SCHEMAS["blocks"]).parquet(blocks_path)
 
     def step(k: int, bucket_dir: str) -> None:
@@ -264,9 +273,12 @@ def run_evaluation(spark: SparkSession, root: str, out_root: str, buckets: int |
                         t.block_filter.filter(mine), weights=weights)
         ev.zone_capture.write.mode("overwrite").parquet(f"{bucket_dir}/zone_capture")
         zc = spark.read.parquet(f"{bucket_dir}/zone_capture")
-        R.capture_matrix(zc, ev.cells).write.mode("overwrite").parquet(
-            f"{bucket_dir}/capture_matrix")
-        R.share_report(zc, ev.cells).write.mode("overwrite").parquet(f"{bucket_dir}/share_report")
+        run_together(
+            lambda: R.capture_matrix(zc, ev.cells).write.mode("overwrite").parquet(
+                f"{bucket_dir}/capture_matrix"),
+            lambda: R.share_report(zc, ev.cells).write.mode("overwrite").parquet(
+                f"{bucket_dir}/share_report"),
+        )
 
     run_in_buckets(spark, run_dir, buckets, step)
     ids = cells.select(SID)

@@ -63,3 +63,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def run_together(*jobs) -> list:
+    """Run independent Spark actions concurrently and return their results in order.
+
+    Each job is a no-argument callable that triggers one or more Spark jobs (a
+    write, say). Spark schedules jobs from several threads side by side, so
+    small independent writes overlap instead of queueing.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(jobs) == 1:
+        return [jobs[0]()]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(j) for j in jobs]
+        return [f.result() for f in futures]
