@@ -185,3 +185,61 @@ def order_capture(zone_capture: DataFrame) -> DataFrame:
     A global sort: Spark range-partitions it, so no single task sorts everything.
     """
     return zone_capture.orderBy(SID, "zone_id", F.col("distance_km").asc_nulls_first(), "store")
+
+
+# Upper edges in metres of the distance rings of a trade-area breakdown.
+RING_EDGES_M = (500.0, 1000.0, 1500.0, 2000.0, 3000.0)
+
+
+def trade_area_rings(block_capture: DataFrame, edges_m=RING_EDGES_M) -> DataFrame:
+    """The candidate's capture by distance ring from the site, with the cumulative share.
+
+    A block falls in the first ring whose upper edge exceeds its rounded distance
+    to the candidate; blocks beyond the last edge form an open ring (upper edge
+    NULL). The primary trade area is read off where the cumulative share passes
+    the analyst's threshold. Rings with no capture are not listed.
+    """
+    edges = [float(e) for e in edges_m]
+    ring = F.lit(None).cast("double")
+    for e in reversed(edges):
+        ring = F.when(F.col("distance_m") < e, F.lit(e)).otherwise(ring)
+    lower = F.lit(0.0)
+    for a, b in zip(edges, edges[1:]):
+        lower = F.when(F.col("ring_upper_m") == b, F.lit(a)).otherwise(lower)
+    lower = F.when(F.col("ring_upper_m").isNull(), F.lit(edges[-1])).otherwise(lower)
+    rows = (
+        block_capture.filter(F.col("is_candidate") & F.col("capture").isNotNull())
+        .withColumn("ring_upper_m", ring)
+        .groupBy(SID, "ring_upper_m")
+        .agg(F.count(F.lit(1)).alias("blocks"), F.sum(cents("capture")).alias("_c"))
+    )
+    order = Window.partitionBy(SID).orderBy(F.col("ring_upper_m").asc_nulls_last())
+    total = F.sum("_c").over(Window.partitionBy(SID))
+    running = F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return rows.select(
+        SID, lower.alias("ring_lower_m"), "ring_upper_m", "blocks",
+        from_cents("_c").alias("capture"),
+        F.when(total != 0, running / total).alias("cumulative_share"),
+    )
+
+
+def zone_penetration(zone_capture: DataFrame, effective_blocks: DataFrame) -> DataFrame:
+    """Per scenario and zone: the candidate's capture against the zone's effective spend.
+
+    ``penetration`` is the candidate's capture over the spend of the zone's
+    effective blocks (NULL when that spend is not above 0); ``fair_share`` is one
+    over the number of stores in the zone, the share an undifferentiated store
+    would get.
+    """
+    spend = effective_blocks.groupBy(SID, "zone_id").agg(F.sum("spend").alias("zone_spend"))
+    zc = zone_capture.groupBy(SID, "zone_id").agg(
+        F.coalesce(from_cents(F.sum(cents(F.when(F.col("is_candidate"), F.col("capture"))))),
+                   F.lit(0.0)).alias("candidate_capture"),
+        F.count(F.lit(1)).alias("stores"),
+    )
+    return zc.join(spend, [SID, "zone_id"]).select(
+        SID, "zone_id", "zone_spend", "candidate_capture",
+        F.when(F.col("zone_spend") > 0, F.col("candidate_capture") / F.col("zone_spend"))
+        .alias("penetration"),
+        (F.lit(1.0) / F.col("stores")).alias("fair_share"),
+    )

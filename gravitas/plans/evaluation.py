@@ -154,6 +154,17 @@ def _report_cols(df: DataFrame) -> DataFrame:
         "sales_area_share", "effective_factor", "distance_km", "capture", "capture_share")
 
 
+def trade_area_rings(spark: SparkSession, root: str) -> DataFrame:
+    """The candidate's capture by distance ring around the site, with cumulative share."""
+    return R.trade_area_rings(evaluation(spark, root).block_capture)
+
+
+def zone_penetration(spark: SparkSession, root: str) -> DataFrame:
+    """The candidate's capture against each zone's effective spend."""
+    ev = evaluation(spark, root)
+    return R.zone_penetration(ev.zone_capture, ev.effective_blocks)
+
+
 def zone_totals(spark: SparkSession, root: str) -> DataFrame:
     return R.zone_totals(evaluation(spark, root).zone_capture)
 

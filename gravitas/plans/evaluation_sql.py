@@ -367,3 +367,44 @@ SELECT scenario_id, zone_id, store, discovered, edited,
 FROM j
 WHERE NOT in_e OR NOT in_d OR edited IS NULL OR CAST(discovered AS DOUBLE) <> edited
 """
+
+TRADE_AREA_RINGS = f"""{MODEL},
+cb AS (
+  SELECT b.scenario_id, b.capture,
+         CASE WHEN b.distance_m < 500 THEN 500.0 WHEN b.distance_m < 1000 THEN 1000.0
+              WHEN b.distance_m < 1500 THEN 1500.0 WHEN b.distance_m < 2000 THEN 2000.0
+              WHEN b.distance_m < 3000 THEN 3000.0 END AS ring_upper_m
+  FROM bcap b JOIN cand c ON c.scenario_id = b.scenario_id AND c.candidate = b.store
+  JOIN sites s ON s.scenario_id = b.scenario_id
+  WHERE b.capture IS NOT NULL
+),
+g AS (
+  SELECT scenario_id, ring_upper_m, count(*) AS blocks,
+         sum(CAST(round(capture * 100) AS BIGINT)) AS c
+  FROM cb GROUP BY scenario_id, ring_upper_m
+)
+SELECT scenario_id,
+       CASE WHEN ring_upper_m IS NULL THEN 3000.0 WHEN ring_upper_m = 500 THEN 0.0
+            WHEN ring_upper_m = 1000 THEN 500.0 WHEN ring_upper_m = 1500 THEN 1000.0
+            WHEN ring_upper_m = 2000 THEN 1500.0 ELSE 2000.0 END AS ring_lower_m,
+       ring_upper_m, blocks, c / 100.0 AS capture,
+       CASE WHEN sum(c) OVER (PARTITION BY scenario_id) <> 0 THEN
+         sum(c) OVER (PARTITION BY scenario_id ORDER BY ring_upper_m ASC NULLS LAST
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         / sum(c) OVER (PARTITION BY scenario_id) END AS cumulative_share
+FROM g
+"""
+
+ZONE_PENETRATION = f"""{MODEL},
+sp AS (SELECT scenario_id, zone_id, sum(spend) AS zone_spend FROM eff GROUP BY 1, 2),
+zz AS (
+  SELECT scenario_id, zone_id,
+         coalesce({cents_sum('CASE WHEN is_candidate THEN capture END')}, 0.0) AS candidate_capture,
+         count(*) AS stores
+  FROM zc GROUP BY scenario_id, zone_id
+)
+SELECT z.scenario_id, z.zone_id, s.zone_spend, z.candidate_capture,
+       CASE WHEN s.zone_spend > 0 THEN z.candidate_capture / s.zone_spend END AS penetration,
+       1.0 / z.stores AS fair_share
+FROM zz z JOIN sp s ON s.scenario_id = z.scenario_id AND s.zone_id = z.zone_id
+"""
