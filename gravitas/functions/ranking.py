@@ -3,9 +3,9 @@
 A window with no partition key sorts the whole input in a single task. Here the
 distinct values are first counted (ties collapse map-side), cut into value
 buckets at approximate quantiles, and ranked inside their bucket; each bucket
-adds the count of all rows in higher buckets. The quantile boundaries are one
-row and the bucket totals at most ``buckets + 1`` rows, so their size is fixed
-by the parameter, not by the data.
+adds the count of all rows in higher buckets. The quantile boundaries are
+``buckets - 1`` numbers and the bucket totals at most ``buckets`` rows, so their
+size is fixed by the parameter, not by the data.
 """
 
 from __future__ import annotations
@@ -21,10 +21,14 @@ def rank_desc(df: DataFrame, value: str, name: str = "rank", buckets: int = 256)
     """
     counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.select(F.percentile_approx(value, probs, 10000).alias("_b")).scalar()
-    with_bucket = counts.withColumn("_bounds", bounds).withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value)))
-    ).drop("_bounds")
+    # The boundaries are fetched once (buckets - 1 numbers) and fixed as a literal, so
+    # every branch below, and every task retry, sees the same buckets.
+    found = counts.select(F.percentile_approx(value, probs, 10000)).first()[0] or []
+    bounds = F.array(*[F.lit(float(b)) for b in found]) if found else F.array().cast(
+        "array<double>")
+    with_bucket = counts.withColumn(
+        "_bucket", F.size(F.filter(bounds, lambda b: b < F.col(value).cast("double")))
+    )
     per_bucket = with_bucket.groupBy("_bucket").agg(F.sum("_n").alias("_bn"))
     higher = per_bucket.withColumn(
         "_above",
