@@ -142,3 +142,44 @@ def export(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         writer.option("header", True).csv(path)
     else:
         writer.parquet(path)
+
+
+BUCKET = "bucket"
+
+
+def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
+    return df.withColumn(BUCKET, scenario_bucket(buckets))
+
+
+def write_bucket_versions(df: DataFrame, root: str, version: int, buckets: int) -> None:
+    """Write ``df`` as version ``version`` of the scenario buckets it holds rows for.
+
+    Layout ``{root}/bucket=<k>/v=<n>``; only the (bucket, version) folders present
+    in ``df`` are replaced, so rewriting a few buckets leaves the rest alone and
+    replaying the same version is idempotent.
+    """
+    (with_bucket(df, buckets).withColumn(VERSION, F.lit(version).cast("long"))
+        .repartition(BUCKET)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET, VERSION).parquet(root))
+
+
+def latest_bucket_versions(spark: SparkSession, root: str, schema: T.StructType,
+                           before: int | None = None) -> DataFrame:
+    """Rows of each bucket's newest version (optionally older than ``before``).
+
+    Returns the rows with their ``bucket`` column; buckets never written are absent.
+    """
+    full = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType()),
+                                               T.StructField(VERSION, T.LongType())])
+    try:
+        rows = spark.read.schema(full).parquet(root)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], T.StructType(
+            list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())]))
+    if before is not None:
+        rows = rows.filter(F.col(VERSION) < before)
+    newest = rows.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
+    return rows.join(newest, [BUCKET, VERSION], "left_semi").drop(VERSION)

@@ -2,8 +2,10 @@
 
 Both jobs follow one pattern. A file stream delivers new log rows in
 micro-batches; ``foreachBatch`` merges each batch into a small state table and
-writes the result as a new version (a ``v=<batch id>`` partition, replaced
-idempotently, so a batch replayed after a failure rewrites the same version).
+writes the result as a new version of the scenario buckets the batch touches
+(``bucket=<k>/v=<batch id>`` folders, replaced idempotently, so a batch replayed
+after a failure rewrites the same version). Readers take each bucket's newest
+version.
 Progress lives in the stream checkpoint, so a restart neither loses nor
 re-applies rows. Both merges are order-independent: a late row lands in its
 place, and a redelivered row changes nothing.
@@ -17,12 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.sites import STATE_COLS, apply_summaries, merge_summaries, request_summaries
+from ..operators.sites import (SITE_COLS, STATE_COLS, apply_summaries, merge_summaries,
+                               request_summaries)
 from ..operators.uploads import latest_upload
-from ..sources.sinks import latest_version, write_version
+from ..sources.sinks import BUCKET, latest_bucket_versions, with_bucket, write_bucket_versions
 from ..sources.tables import SCHEMAS
 
 
+# Scenario hash buckets of the stream-maintained tables.
+STATE_BUCKETS = 64
+
+
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
          name: str) -> None:
     query = (
@@ -52,31 +59,43 @@ STATE_SCHEMA = T.StructType([
 
 
 def site_request_stream(spark: SparkSession, sites: DataFrame, requests_path: str,
-                        out_root: str, *, files_per_batch: int = 1) -> DataFrame:
+                        out_root: str, *, files_per_batch: int = 1,
+                        buckets: int = STATE_BUCKETS) -> DataFrame:
     """Keep the sites table current from the request log read as a stream.
 
-    ``requests_path`` is the log (a parquet file or a folder of them); files are
+    ``requests_path`` is the log (a parquet file, a folder or a glob); files are
     taken in arrival order. Under ``out_root``: ``_checkpoint`` (stream
     progress), ``state`` (per-scenario request summaries) and ``sites`` (the
-    upserted table, one version per batch). Returns the newest sites version.
+    upserted table). Both tables are kept per scenario hash bucket; a batch
+    rewrites only the buckets its requests touch. Returns the current sites.
     """
     state_root = f"{out_root}/state"
     sites_root = f"{out_root}/sites"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_version(spark, state_root, STATE_SCHEMA, before=batch_id)
-        state = merge_summaries(prev, request_summaries(batch)).select(*STATE_COLS)
-        write_version(state, state_root, batch_id)
-        current = latest_version(spark, state_root, STATE_SCHEMA, before=batch_id + 1)
-        write_version(apply_summaries(sites, current), sites_root, batch_id)
+        fresh = request_summaries(batch)
+        touched = with_bucket(fresh, buckets).select(BUCKET).distinct()
+        prev = latest_bucket_versions(spark, state_root, STATE_SCHEMA, before=batch_id)
+        prev_touched = prev.join(touched, BUCKET, "left_semi").drop(BUCKET)
+        state = merge_summaries(prev_touched, fresh).select(*STATE_COLS)
+        write_bucket_versions(state, state_root, batch_id, buckets)
+        # Read the state just written back, so the sites step does not redo the merge.
+        current = latest_bucket_versions(spark, state_root, STATE_SCHEMA, before=batch_id + 1)
+        current = current.join(touched, BUCKET, "left_semi").drop(BUCKET)
+        mine = with_bucket(sites.select(*SITE_COLS), buckets).join(
+            touched, BUCKET, "left_semi").drop(BUCKET)
+        write_bucket_versions(apply_summaries(mine, current), sites_root, batch_id, buckets)
 
     stream = (
         spark.readStream.schema(SCHEMAS["site_requests"])
         .option("maxFilesPerTrigger", files_per_batch).parquet(requests_path)
     )
     _run(stream, handle, f"{out_root}/_checkpoint", "site_requests")
-    site_schema = SCHEMAS["sites"]
-    return latest_version(spark, sites_root, site_schema)
+    # Buckets no request has touched yet are the snapshot as it stands.
+    written = latest_bucket_versions(spark, sites_root, SCHEMAS["sites"])
+    untouched = with_bucket(sites.select(*SITE_COLS), buckets).join(
+        written.select(BUCKET).distinct(), BUCKET, "left_anti").drop(BUCKET)
+    return written.drop(BUCKET).unionByName(untouched)
 
 
 FILTER_SCHEMA = T.StructType([
@@ -87,23 +106,27 @@ FILTER_SCHEMA = T.StructType([
 
 
 def block_filter_stream(spark: SparkSession, uploads_path: str, out_root: str, *,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int = 1, buckets: int = STATE_BUCKETS) -> DataFrame:
     """Keep each scenario's block filter in force while uploads arrive as a stream.
 
     The table in force holds only each scenario's latest upload, so merging a
-    batch is the same rule applied to (table in force + batch). An older upload
-    arriving late never replaces a newer one.
+    batch is the same rule applied to (table in force + batch), bucket by
+    bucket: only the scenario buckets a batch touches are rewritten. An older
+    upload arriving late never replaces a newer one.
     """
     table_root = f"{out_root}/filter"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_version(spark, table_root, FILTER_SCHEMA, before=batch_id)
-        rows = prev.unionByName(batch.select("scenario_id", "block_id", "uploaded_at"))
-        write_version(latest_upload(rows, "block_id"), table_root, batch_id)
+        rows = batch.select("scenario_id", "block_id", "uploaded_at")
+        touched = with_bucket(rows, buckets).select(BUCKET).distinct()
+        prev = latest_bucket_versions(spark, table_root, FILTER_SCHEMA, before=batch_id)
+        prev_touched = prev.join(touched, BUCKET, "left_semi").drop(BUCKET)
+        write_bucket_versions(latest_upload(prev_touched.unionByName(rows), "block_id"),
+                              table_root, batch_id, buckets)
 
     stream = (
         spark.readStream.schema(SCHEMAS["block_filter"])
         .option("maxFilesPerTrigger", files_per_batch).parquet(uploads_path)
     )
     _run(stream, handle, f"{out_root}/_checkpoint", "block_filter")
-    return latest_version(spark, table_root, FILTER_SCHEMA)
+    return latest_bucket_versions(spark, table_root, FILTER_SCHEMA).drop(BUCKET)
