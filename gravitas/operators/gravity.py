@@ -110,7 +110,8 @@ class Evaluation:
         zone_ids = self.scenario_zones.select("zone_id").distinct()
         # An explicit count: the rows are few but each fans out to every weighted
         # store downstream, so adaptive coalescing must not fold them into one task.
-        parts = int(self.blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        setting = self.blocks.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+        parts = int(setting) if str(setting).isdigit() else 200
         return (
             self.blocks.join(zone_ids, "zone_id", "left_semi")
             .select(*BLOCK_COLS)
