@@ -169,3 +169,98 @@ def test_without_a_usable_filter_zone_two_is_whole(spark, filter_ids):
     assert got[("Z2", "S1")] == (1184.53, 1.001)
     assert got[("Z2", "S3")] == (436.39, 2.891)
     assert got[("Z1", "NEW")] == (1857.13, 0.222)
+
+
+# ---- variants of the six-block case -------------------------------------------------
+
+
+def _cells_for(spark, candidate="NEW", extra=()):
+    cols = [(candidate, 0), ("S1", 1), ("S5", 2), ("S3", 3)]
+    matrix = {"Z1": (1, [1.0, 1.0, 0.0, 0.0]), "Z4": (2, [0.0, 0.0, 1.0, 0.0]),
+              "Z2": (3, [0.5, 1.0, 0.0, 1.0])}
+    rows = [("u1", z, zo, s, so, w[i]) for z, (zo, w) in matrix.items()
+            for i, (s, so) in enumerate(cols)]
+    return spark.createDataFrame(rows + list(extra), MATRIX_CELLS)
+
+
+def test_candidate_named_like_a_store_replaces_it(spark):
+    cells = _cells_for(spark, candidate="S1").filter(~((F.col("store") == "S1")
+                                                        & (F.col("store_ord") == 1)))
+    factors = spark.createDataFrame([("u1", "S1", 1.5), ("u1", "S3", 2.0)], FACTORS)
+    ev = Evaluation(_blocks(spark), _stores(spark), _sites(spark), cells, factors,
+                    _filter(spark, ()))
+    st = {r.store: (r.lon, r.is_candidate) for r in ev.scenario_stores.collect()}
+    assert st["S1"] == (0.0, True)  # at the site, not at the store's old point
+
+
+def test_missing_factor_and_unknown_store_keep_null_rows(spark):
+    extra = [("u1", "Z1", 1, "GHOST", 4, 1.0), ("u1", "Z4", 2, "GHOST", 4, 0.0),
+             ("u1", "Z2", 3, "GHOST", 4, 0.0)]
+    factors = spark.createDataFrame([("u1", "NEW", 1.5), ("u1", "S3", 2.0)], FACTORS)
+    ev = Evaluation(_blocks(spark), _stores(spark), _sites(spark), _cells_for(spark, extra=extra),
+                    factors, _filter(spark, ()))
+    got = {(r.zone_id, r.store): r.capture for r in ev.zone_capture.collect()}
+    assert got[("Z1", "S1")] is None      # no factor
+    assert got[("Z1", "GHOST")] is None   # not in the store master
+    assert got[("Z1", "NEW")] == 3000.0   # the candidate takes all of Z1's spend
+
+
+def test_zero_distance_fails_naming_the_pair(spark):
+    stores = _stores(spark).withColumn(
+        "lon", F.when(F.col("store") == "S1", F.lit(0.001)).otherwise(F.col("lon")))
+    ev = Evaluation(_blocks(spark), stores, _sites(spark), _cells(spark), _factors(spark),
+                    _filter(spark, ()))
+    with pytest.raises(Exception) as err:
+        ev.zone_capture.collect()
+    assert "scenario=u1 block=b1 store=S1" in str(err.value)
+
+
+def test_weighted_zone_without_blocks_vanishes(spark):
+    extra = [("u1", "Z9", 4, s, so, w) for s, so, w in
+             [("NEW", 0, 1.0), ("S1", 1, 1.0), ("S5", 2, 0.0), ("S3", 3, 0.0)]]
+    ev = Evaluation(_blocks(spark), _stores(spark), _sites(spark), _cells_for(spark, extra=extra),
+                    _factors(spark), _filter(spark))
+    assert "Z9" in {r.zone_id for r in ev.weights.collect()}
+    assert "Z9" not in {r.zone_id for r in ev.zone_capture.collect()}
+
+
+def test_conflicting_store_rows_leave_the_master(spark):
+    stores = _stores(spark).unionByName(spark.createDataFrame(
+        [("S3", "A", 0.041, 0.0, 5000.0, 2.0, "hyper"), ("S5", "A", -0.007, 0.0, 600.0, 1.0,
+                                                          "super")], STORES))
+    ev = Evaluation(_blocks(spark), stores, _sites(spark), _cells(spark), _factors(spark),
+                    _filter(spark))
+    names = {r.store for r in ev.master.collect()}
+    assert "S3" not in names and "S5" in names  # S5 only repeats an identical row
+
+
+def test_blank_formats_include_tabs_and_no_break_spaces(spark):
+    stores = spark.createDataFrame(
+        [("T1", "A", 0.0, 0.0, 1.0, 1.0, "\t"), ("T2", "A", 0.0, 0.0, 1.0, 1.0, "  "),
+         ("T3", "A", 0.0, 0.0, 1.0, 1.0, "Super "), ("T4", "A", 0.0, 0.0, 1.0, 1.0, "")], STORES)
+    assert {r.format for r in format_list(stores).collect()} == {"Super "}
+
+
+def test_names_with_quotes_are_data(spark):
+    # Made-up store names with an apostrophe, a dot and an enye.
+    names = {"S1": "D'Lucía", "S3": "Sr. Peña"}
+    rename = lambda df: df.replace(names, subset=["store"])
+    ev = Evaluation(_blocks(spark), rename(_stores(spark)), _sites(spark), rename(_cells(spark)),
+                    rename(_factors(spark)), _filter(spark))
+    got = {(r.zone_label, r.store): r.capture for r in ev.zone_capture.collect()}
+    assert got[('Z2"', "D'Lucía")] == 1021.27
+    assert got[('Z2"', "Sr. Peña")] == 191.49
+
+
+def test_a_second_scenario_does_not_change_the_first(spark):
+    other = spark.createDataFrame([("u2", "NEW", 0.02, 0.0, 100.0, 2.0)], SITES)
+    cells2 = _cells(spark).withColumn("scenario_id", F.lit("u2"))
+    factors2 = _factors(spark).withColumn("scenario_id", F.lit("u2")).withColumn(
+        "factor", F.col("factor") * 2)
+    ev = Evaluation(_blocks(spark), _stores(spark), _sites(spark).unionByName(other),
+                    _cells(spark).unionByName(cells2), _factors(spark).unionByName(factors2),
+                    _filter(spark))
+    both = {(r.zone_label, r.store): r.capture
+            for r in ev.zone_capture.filter("scenario_id = 'u1'").collect()}
+    alone = {(r.zone_label, r.store): r.capture for r in _evaluation(spark).zone_capture.collect()}
+    assert both == alone
