@@ -15,7 +15,7 @@ from ..operators.reshape import wide_by_position
 from ..operators.uploads import format_selection_in_force as _selection_in_force
 from ..session import run_folder, run_together
 from ..sources.sinks import (SID, VersionedTable, bucket_count, path_exists, read_buckets,
-                             run_in_buckets, scenario_bucket)
+                             run_in_buckets, scenario_bucket, write_by_scenario)
 from ..sources.tables import BLOCK_COLS, SCHEMAS, Inputs
 
 
@@ -49,10 +49,10 @@ def competitor_stores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def factor_sheet(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """The editable factor sheet, written per scenario (one folder per scenario id)."""
+    """The editable factor sheet, written per scenario (bucketed by scenario id)."""
     out_root = out_root or run_folder(spark, "factor_sheet")
     sheet = discovery(spark, root).factor_sheet
-    sheet.write.mode("overwrite").partitionBy(SID).parquet(f"{out_root}/factor_sheet")
+    write_by_scenario(sheet, f"{out_root}/factor_sheet")
     return spark.read.parquet(f"{out_root}/factor_sheet").select(
         SID, "store", "factor", "distance_m", "store_ord"
     )

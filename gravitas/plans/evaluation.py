@@ -19,7 +19,7 @@ from ..operators.reshape import position_headers, wide_by_position
 from ..operators.uploads import block_filter_in_force as _filter_in_force
 from ..session import materialize, run_folder, run_together
 from ..sources.sinks import (SID, VersionedTable, bucket_count, path_exists, read_buckets,
-                             run_in_buckets, scenario_bucket)
+                             run_in_buckets, scenario_bucket, write_by_scenario)
 from ..sources.tables import SCHEMAS, Inputs
 
 ZONE_CAPTURE_COLS = [SID, "zone_id", "zone_label", "store", "capture", "distance_km",
@@ -92,8 +92,7 @@ def zone_store_distance(spark: SparkSession, root: str) -> DataFrame:
 def zone_capture(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """The flagship capture table, written per scenario."""
     out_root = out_root or run_folder(spark, "zone_capture")
-    evaluation(spark, root).zone_capture.write.mode("overwrite").partitionBy(SID).parquet(
-        f"{out_root}/zone_capture")
+    write_by_scenario(evaluation(spark, root).zone_capture, f"{out_root}/zone_capture")
     return spark.read.parquet(f"{out_root}/zone_capture").select(*ZONE_CAPTURE_COLS)
 
 
@@ -122,8 +121,7 @@ def capture_matrix(spark: SparkSession, root: str, out_root: str | None = None)
     """Capture on each scenario's full input grid, written per scenario."""
     out_root = out_root or run_folder(spark, "capture_matrix")
     ev = evaluation(spark, root)
-    R.capture_matrix(ev.zone_capture, ev.cells).write.mode("overwrite").partitionBy(SID).parquet(
-        f"{out_root}/capture_matrix")
+    write_by_scenario(R.capture_matrix(ev.zone_capture, ev.cells), f"{out_root}/capture_matrix")
     return spark.read.parquet(f"{out_root}/capture_matrix").select(
         SID, "zone_id", "zone_ord", "store", "store_ord", "capture")
 
@@ -143,8 +141,7 @@ def share_report(spark: SparkSession, root: str, out_root: str | None = None) ->
     """The share report, written per scenario."""
     out_root = out_root or run_folder(spark, "share_report")
     ev = evaluation(spark, root)
-    R.share_report(ev.zone_capture, ev.cells).write.mode("overwrite").partitionBy(SID).parquet(
-        f"{out_root}/share_report")
+    write_by_scenario(R.share_report(ev.zone_capture, ev.cells), f"{out_root}/share_report")
     return _report_cols(spark.read.parquet(f"{out_root}/share_report"))
 
 

@@ -183,3 +183,26 @@ def latest_bucket_versions(spark: SparkSession, root: str, schema: T.StructType,
         rows = rows.filter(F.col(VERSION) < before)
     newest = rows.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
     return rows.join(newest, [BUCKET, VERSION], "left_semi").drop(VERSION)
+
+
+# Scenario hash buckets of the per-scenario result tables.
+RESULT_BUCKETS = 64
+
+
+def write_by_scenario(df: DataFrame, path: str, buckets: int = RESULT_BUCKETS) -> None:
+    """Write a per-scenario result: one folder per scenario hash bucket, rows sorted by
+    scenario inside, so reading one scenario touches one folder.
+
+    A folder per scenario would mean millions of folders for millions of scenarios.
+    """
+    (with_bucket(df, buckets).repartition(BUCKET).sortWithinPartitions(SID)
+        .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
+
+
+def read_scenario(spark: SparkSession, path: str, scenario_id: str,
+                  buckets: int = RESULT_BUCKETS) -> DataFrame:
+    """One scenario's rows of a table written by :func:`write_by_scenario`."""
+    one = spark.createDataFrame([(scenario_id,)], f"{SID} string")
+    bucket = one.select(scenario_bucket(buckets)).first()[0]
+    return (spark.read.parquet(path).filter(F.col(BUCKET) == bucket)
+            .filter(F.col(SID) == scenario_id).drop(BUCKET))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from gravitas.sources.sinks import (VersionedTable, export, replace_if_nonempty,
-                                    replace_scenario_rows, run_in_buckets)
+from gravitas.sources.sinks import (VersionedTable, export, read_scenario, replace_if_nonempty,
+                                    replace_scenario_rows, run_in_buckets, write_by_scenario)
 from gravitas.sources.tables import WEIGHTS, load_upload
 
 OLD = [("a", "z1", "s1", 1.0), ("b", "z1", "s1", 1.0), ("c", "z9", "s9", 0.5)]
@@ -65,3 +65,11 @@ def test_export_writes_one_folder_per_scenario(spark, scratch):
     export(spark.createDataFrame(OLD, WEIGHTS), f"{scratch}/out", "csv")
     back = spark.read.option("header", True).csv(f"{scratch}/out")
     assert sorted(r.scenario_id for r in back.collect()) == ["a", "b", "c"]
+
+
+def test_bucketed_result_reads_back_one_scenario(spark, scratch):
+    rows = [(f"s{i}", "z", "st", float(i)) for i in range(50)]
+    write_by_scenario(spark.createDataFrame(rows, WEIGHTS), f"{scratch}/t", buckets=8)
+    got = read_scenario(spark, f"{scratch}/t", "s17", buckets=8)
+    assert [tuple(r) for r in got.collect()] == [("s17", "z", "st", 17.0)]
+    assert spark.read.parquet(f"{scratch}/t").count() == 50
