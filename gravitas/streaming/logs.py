@@ -5,8 +5,7 @@ micro-batches; ``foreachBatch`` merges each batch into a small state table and
 writes the result as a new version of the scenario buckets the batch touches
 (``bucket=<k>/v=<batch id>`` folders, replaced idempotently, so a batch replayed
 after a failure rewrites the same version). Readers take each bucket's newest
-version.
-Progress lives in the stream checkpoint, so a restart neither loses nor
+version. Progress lives in the stream checkpoint, so a restart neither loses nor
 re-applies rows. Both merges are order-independent: a late row lands in its
 place, and a redelivered row changes nothing.
 """
@@ -16,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.sites import (SITE_COLS, STATE_COLS, apply_summaries, merge_summaries,
@@ -25,7 +23,6 @@ from ..operators.uploads import latest_upload
 from ..sources.sinks import BUCKET, latest_bucket_versions, with_bucket, write_bucket_versions
 from ..sources.tables import SCHEMAS
 
-
 # Scenario hash buckets of the stream-maintained tables.
 STATE_BUCKETS = 64
 
