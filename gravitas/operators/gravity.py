@@ -55,11 +55,15 @@ class Evaluation:
 
     def __init__(self, blocks: DataFrame, stores: DataFrame, sites: DataFrame,
                  cells: DataFrame, factors: DataFrame, block_filter: DataFrame, *,
-                 weights: DataFrame | None = None, stage: bool = False):
+                 weights: DataFrame | None = None, stage: bool = False,
+                 min_distance_m: float | None = None):
         """``stage`` writes the small per-scenario tables (weights, candidates,
         filter in force, scenario stores) once under the checkpoint dir, so the
-        many branches that read them do not each re-derive them."""
+        many branches that read them do not each re-derive them.
+        ``min_distance_m`` (off by default) raises shorter block-store distances to
+        that floor instead of failing on a 0 m distance."""
         self._stage = stage
+        self.min_distance_m = min_distance_m
         self.blocks = blocks
         self.stores = stores
         self.sites = sites
@@ -190,6 +194,11 @@ class Evaluation:
             "sales_area", "is_candidate",
         )
         d = round_half_up(distance_m("lon", "lat", "s_lon", "s_lat"), 2)
+        if self.min_distance_m is not None:
+            # Opt-in floor: a store on top of a block is treated as this far away.
+            # ``when`` keeps a NULL distance NULL, where ``greatest`` would not.
+            floor = F.lit(float(self.min_distance_m))
+            d = F.when(d < floor, floor).otherwise(d)
         return (
             self.effective_blocks.join(self.weights, [SID, "zone_id"])
             .join(st, [SID, "store"], "left")

@@ -264,3 +264,13 @@ def test_a_second_scenario_does_not_change_the_first(spark):
             for r in ev.zone_capture.filter("scenario_id = 'u1'").collect()}
     alone = {(r.zone_label, r.store): r.capture for r in _evaluation(spark).zone_capture.collect()}
     assert both == alone
+
+
+def test_opt_in_distance_floor_avoids_the_failure(spark):
+    stores = _stores(spark).withColumn(
+        "lon", F.when(F.col("store") == "S1", F.lit(0.001)).otherwise(F.col("lon")))
+    ev = Evaluation(_blocks(spark), stores, _sites(spark), _cells(spark), _factors(spark),
+                    _filter(spark, ()), min_distance_m=1.0)
+    pairs = {(r.block_id, r.store): r.distance_m for r in ev.pair_distances.collect()}
+    assert pairs[("b1", "S1")] == 1.0
+    assert ev.zone_capture.count() == 5
