@@ -30,6 +30,8 @@ SID = "scenario_id"
 ALL_FORMATS = "--todos--"
 # Reach in metres from a catchment block within which a store competes.
 PROXIMITY_M = 500.0
+# Salts spreading one scenario's zone x competitor product over several join keys.
+INCIDENCE_SALTS = 16
 # Radii in km of the catchment sweep.
 SWEEP_RADII_KM = (0.5, 1.0, 1.5, 2.0, 3.0)
 
@@ -224,12 +226,18 @@ class Discovery:
     def incidence_matrix(self) -> DataFrame:
         """Every catchment zone x competitor of a scenario, 1 where a link exists.
 
-        The product is the requested sheet itself; a scenario much larger than
-        the rest is split by adaptive skew-join handling.
+        The product is the requested sheet itself. It is salted: each zone gets
+        one of ``INCIDENCE_SALTS`` salts and each competitor row is repeated
+        once per salt, so a scenario holding a large share of all rows is spread
+        over that many join keys instead of landing in one task.
         """
         flags = self.links.withColumn("linked", F.lit(1))
+        zones = self.catchment_zones.withColumn(
+            "_salt", F.pmod(F.xxhash64("zone_id"), F.lit(INCIDENCE_SALTS)).cast("int"))
+        stores = self.competitor_stores.select(SID, "store", "store_ord").withColumn(
+            "_salt", F.explode(F.sequence(F.lit(0), F.lit(INCIDENCE_SALTS - 1))))
         return (
-            self.catchment_zones.join(self.competitor_stores.select(SID, "store", "store_ord"), SID)
+            zones.join(stores, [SID, "_salt"])
             .join(flags, ["zone_id", "store"], "left")
             .select(SID, "zone_id", "zone_ord", "store", "store_ord",
                     F.coalesce("linked", F.lit(0)).cast("int").alias("linked"))
