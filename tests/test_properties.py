@@ -64,3 +64,17 @@ def test_result_does_not_depend_on_partitioning(spark, data_dir):
     b = _rows(_ev(spark, root, blocks=t.blocks.repartition(7), cells=t.matrix_cells.repartition(3))
               .zone_capture)
     assert a == b
+
+
+def test_discovery_of_one_scenario_equals_batch(spark, data_dir):
+    from gravitas.operators.discovery import Discovery
+
+    root = f"{data_dir}/odd"
+    t = Inputs(spark, root)
+    batch = Discovery(t.blocks, t.stores, t.store_zones, t.sites, t.format_selection)
+    for sid in [r.scenario_id for r in t.sites.select("scenario_id").collect()]:
+        one = F.col("scenario_id") == sid
+        alone = Discovery(t.blocks, t.stores, t.store_zones, t.sites.filter(one),
+                          t.format_selection.filter(one))
+        assert _rows(alone.incidence_matrix) == _rows(batch.incidence_matrix.filter(one))
+        assert _rows(alone.factor_sheet) == _rows(batch.factor_sheet.filter(one))
