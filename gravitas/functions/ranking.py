@@ -1,4 +1,4 @@
-"""Global ranking without funnelling every row through one task.
+"""Ranking without funnelling a whole group (or the whole table) through one task.
 
 A window with no partition key sorts the whole input in a single task. Here the
 distinct values are first counted (ties collapse map-side), cut into value
@@ -50,3 +50,41 @@ def rank_desc(df: DataFrame, value: str, name: str = "rank", buckets: int = 256)
         .select(value, (F.lit(1) + F.col("_above") + F.col("_greater")).cast("int").alias(name))
     )
     return df.join(ranked, value, "left")
+
+
+# Width in metres of the distance bands used to number rows within a scenario.
+DISTANCE_BAND_M = 50.0
+# Band of NULL distances when they sort last.
+_LAST_BAND = 2**62
+
+
+def row_number_by_distance(df: DataFrame, group: str, distance: str, tie: str, name: str,
+                           *, nulls_first: bool = False,
+                           band_m: float = DISTANCE_BAND_M) -> DataFrame:
+    """Add ``name`` = position of the row in its group ordered by (distance, tie), from 1.
+
+    Equivalent to ``row_number()`` over the group, but a group is never sorted
+    in one task: rows are cut into fixed-width distance bands (monotone in the
+    distance, so equal distances share a band), numbered inside each
+    (group, band), and offset by the row counts of the group's earlier bands.
+    Those counts are one row per band, so their size follows the spread of the
+    distances, not the number of rows.
+    """
+    d = F.col(distance)
+    band = F.when(d.isNull(), F.lit(-1 if nulls_first else _LAST_BAND)).otherwise(
+        F.floor(d / F.lit(band_m))).cast("long")
+    rows = df.withColumn("_band", band)
+    before = F.sum("_n").over(
+        Window.partitionBy(group).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (
+        rows.groupBy(group, "_band").agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_before", F.coalesce(before, F.lit(0)))
+        .drop("_n")
+    )
+    order = d.asc_nulls_first() if nulls_first else d.asc_nulls_last()
+    inside = Window.partitionBy(group, "_band").orderBy(order, F.col(tie))
+    return (
+        rows.join(offsets, [group, "_band"])
+        .withColumn(name, (F.row_number().over(inside) + F.col("_before")).cast("int"))
+        .drop("_band", "_before")
+    )

@@ -16,10 +16,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import DEFAULT_CELL_DEG, distance_m, truncate_places
+from ..functions.ranking import row_number_by_distance
 from ..session import materialize
 from .masters import store_master
 from .spatial import within_distance
@@ -58,9 +59,6 @@ def blocks_near_sites(blocks: DataFrame, sites: DataFrame, *, radius_km_col: str
     )
 
 
-def rank_within_scenario(df: DataFrame, name: str, *order) -> DataFrame:
-    w = Window.partitionBy(SID).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w).cast("int"))
 
 
 class Discovery:
@@ -144,8 +142,8 @@ class Discovery:
             .join(self.site_points, SID)
             .select(SID, "zone_id", truncate_places(d, 2).alias("distance_m"))
         )
-        return self._small(rank_within_scenario(zones, "zone_ord", "distance_m", "zone_id"),
-                           "catchment")
+        ranked = row_number_by_distance(zones, SID, "distance_m", "zone_id", "zone_ord")
+        return self._small(ranked.select(SID, "zone_id", "distance_m", "zone_ord"), "catchment")
 
     @cached_property
     def catchment_blocks(self) -> DataFrame:
@@ -212,9 +210,9 @@ class Discovery:
             .join(self.site_points, SID)
             .select(SID, "store", d.alias("distance_m"))
         )
-        return self._small(rank_within_scenario(
-            rows, "store_ord", F.col("distance_m").asc_nulls_first(), "store"
-        ), "competitors")
+        ranked = row_number_by_distance(rows, SID, "distance_m", "store", "store_ord",
+                                        nulls_first=True)
+        return self._small(ranked.select(SID, "store", "distance_m", "store_ord"), "competitors")
 
     @cached_property
     def factor_sheet(self) -> DataFrame:
