@@ -128,21 +128,32 @@ class Discovery:
         return self.blocks.join(self.zone_ids, "zone_id", "left_semi")
 
     @cached_property
-    def catchment_zones(self) -> DataFrame:
+    def catchment(self) -> DataFrame:
+        """``(scenario_id, zone_id, distance_m)`` of every catchment zone, unranked.
+
+        The steps that only need the zones read this, so they do not carry the
+        numbering of the zones.
+        """
         if self._catchment is not None:
-            return self._catchment
+            return self._catchment.select(SID, "zone_id", "distance_m")
         has_xy = F.col("lon").isNotNull() & F.col("lat").isNotNull()
         centroids = (
             self.zone_blocks.filter(has_xy).groupBy("zone_id")
             .agg(F.avg("lon").alias("c_lon"), F.avg("lat").alias("c_lat"))
         )
         d = distance_m("c_lon", "c_lat", "site_lon", "site_lat")
-        zones = (
+        return (
             self.near_zones.join(centroids, "zone_id")
             .join(self.site_points, SID)
             .select(SID, "zone_id", truncate_places(d, 2).alias("distance_m"))
         )
-        ranked = row_number_by_distance(zones, SID, "distance_m", "zone_id", "zone_ord")
+
+    @cached_property
+    def catchment_zones(self) -> DataFrame:
+        """Catchment zones with ``zone_ord``: nearest centroid first, ties by zone id."""
+        if self._catchment is not None:
+            return self._catchment
+        ranked = row_number_by_distance(self.catchment, SID, "distance_m", "zone_id", "zone_ord")
         return self._small(ranked.select(SID, "zone_id", "distance_m", "zone_ord"), "catchment")
 
     @cached_property
@@ -151,7 +162,7 @@ class Discovery:
         d = distance_m("lon", "lat", "site_lon", "site_lat")
         inside = F.coalesce(d / F.lit(1000.0) < F.col("radius_km"), F.lit(False))
         return (
-            self.catchment_zones.select(SID, "zone_id")
+            self.catchment.select(SID, "zone_id")
             .join(rows, "zone_id")
             .join(self.site_points, SID)
             .select(SID, "zone_id", "block_id", "lon", "lat", "spend", inside.alias("in_radius"))
@@ -170,7 +181,7 @@ class Discovery:
     def near_stores(self) -> DataFrame:
         fmt = self.master.select("store", "format")
         cand = (
-            self.catchment_zones.select(SID, "zone_id")
+            self.catchment.select(SID, "zone_id")
             .join(self.proximity.select("zone_id", "store"), "zone_id")
             .select(SID, "store").distinct()
             .join(fmt, "store")
@@ -193,17 +204,24 @@ class Discovery:
     @cached_property
     def linked_stores(self) -> DataFrame:
         return (
-            self.catchment_zones.select(SID, "zone_id")
+            self.catchment.select(SID, "zone_id")
             .join(self.links, "zone_id")
             .join(self.master.select("store"), "store", "left_semi")
             .select(SID, "store").distinct()
         )
 
+    @cached_property
+    def competitor_names(self) -> DataFrame:
+        """Distinct ``(scenario_id, store)`` of the competitors, unranked."""
+        if self._competitors is not None:
+            return self._competitors.select(SID, "store")
+        return self.near_stores.unionByName(self.linked_stores).distinct()
+
     @cached_property
     def competitor_stores(self) -> DataFrame:
         if self._competitors is not None:
             return self._competitors
-        names = self.near_stores.unionByName(self.linked_stores).distinct()
+        names = self.competitor_names
         d = distance_m("lon", "lat", "site_lon", "site_lat")
         rows = (
             names.join(self.master.select("store", "lon", "lat"), "store")
@@ -244,9 +262,9 @@ class Discovery:
     @cached_property
     def scenario_links(self) -> DataFrame:
         return (
-            self.catchment_zones.select(SID, "zone_id")
+            self.catchment.select(SID, "zone_id")
             .join(self.links, "zone_id")
-            .join(self.competitor_stores.select(SID, "store"), [SID, "store"], "left_semi")
+            .join(self.competitor_names, [SID, "store"], "left_semi")
             .select(SID, "zone_id", "store")
         )
 
