@@ -1,6 +1,9 @@
-"""Command line for the scheduled jobs, for ``spark-submit`` or ``python -m gravitas``.
+"""Command line for the scheduled jobs.
 
-    spark-submit -m gravitas evaluate --root s3://bucket/tradearea --out s3://bucket/runs/2027-01
+    python -m gravitas evaluate --root hdfs:///tradearea --out hdfs:///runs/2027-01
+
+Under ``spark-submit``, submit a two-line script that calls
+``gravitas.__main__.main()`` with the package shipped in ``--py-files``.
 
 Jobs: ``discover`` (catchments, competitors, factor sheets and starting matrices
 of every site), ``evaluate`` (weights, captures, matrices and share reports of
