@@ -268,6 +268,33 @@ class Discovery:
             .select(SID, "zone_id", "store")
         )
 
+    @cached_property
+    def link_coverage(self) -> DataFrame:
+        """Per scenario and competitor: its linked zones, and how many lie in the catchment.
+
+        A competitor linked to many zones outside the catchment, or found only by
+        proximity with no link inside it, points at store-zone links to review.
+        Links are the distinct non-NULL pairs; counts are partial aggregations.
+        """
+        per_store = self.links.groupBy("store").agg(F.count(F.lit(1)).alias("linked_zones"))
+        inside = (
+            self.catchment.select(SID, "zone_id").join(self.links, "zone_id")
+            .groupBy(SID, "store").agg(F.count(F.lit(1)).alias("linked_in_catchment"))
+        )
+        return (
+            self.competitor_names.join(per_store, "store", "left")
+            .join(inside, [SID, "store"], "left")
+            .select(
+                SID, "store",
+                F.coalesce("linked_zones", F.lit(0)).cast("long").alias("linked_zones"),
+                F.coalesce("linked_in_catchment", F.lit(0)).cast("long").alias(
+                    "linked_in_catchment"),
+                F.when(F.col("linked_zones") > 0,
+                       F.coalesce("linked_in_catchment", F.lit(0)) / F.col("linked_zones"))
+                .alias("coverage"),
+            )
+        )
+
     def radius_sweep(self, radii_km: Sequence[float] = SWEEP_RADII_KM) -> DataFrame:
         """Catchment zones, blocks and spend within each radius of a fixed list.
 

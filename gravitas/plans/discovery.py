@@ -80,6 +80,11 @@ def format_selection_in_force(spark: SparkSession, root: str) -> DataFrame:
     return _selection_in_force(Inputs(spark, root).format_selection)
 
 
+def link_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per scenario and competitor: linked zones, those inside the catchment, and the share."""
+    return discovery(spark, root).link_coverage
+
+
 def catchment_radius_sweep(spark: SparkSession, root: str) -> DataFrame:
     return discovery(spark, root).radius_sweep()
 

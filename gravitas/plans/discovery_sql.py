@@ -158,3 +158,19 @@ SELECT s.scenario_id, r.radius_km, coalesce(a.zones, 0) AS zones, coalesce(a.blo
 FROM sp s CROSS JOIN radii r
 LEFT JOIN agg a ON a.scenario_id = s.scenario_id AND a.radius_km = r.radius_km
 """
+
+LINK_COVERAGE = f"""
+WITH {COMPETITION_CTES},
+per_store AS (SELECT store, count(*) AS linked_zones FROM links GROUP BY store),
+inside AS (
+  SELECT c.scenario_id, l.store, count(*) AS linked_in_catchment
+  FROM catch c JOIN links l ON c.zone_id = l.zone_id GROUP BY c.scenario_id, l.store
+)
+SELECT c.scenario_id, c.store, coalesce(p.linked_zones, 0) AS linked_zones,
+       coalesce(i.linked_in_catchment, 0) AS linked_in_catchment,
+       CASE WHEN p.linked_zones > 0 THEN coalesce(i.linked_in_catchment, 0) / p.linked_zones END
+         AS coverage
+FROM comp0 c
+LEFT JOIN per_store p ON p.store = c.store
+LEFT JOIN inside i ON i.scenario_id = c.scenario_id AND i.store = c.store
+"""
