@@ -52,8 +52,15 @@ def truncate_places(x, places: int) -> Column:
 
 
 def round_half_up(x, places: int) -> Column:
-    """Round half away from zero (Spark's ``round``; ``bround`` is half-even)."""
-    return F.round(_col(x), places)
+    """Round the double's own value half away from zero to ``places`` decimals.
+
+    ``round(x, n)`` on a double rounds its shortest decimal form, so a product
+    such as 2.55 * 0.5 (stored just below 1.275) would go up. Scaling first and
+    rounding the scaled double to an integer rounds the stored value, as C's
+    ``round`` does: a scaled value prints as an exact half only when it is one.
+    """
+    scale = 10.0 ** places
+    return F.round(_col(x) * F.lit(scale), 0) / F.lit(scale)
 
 
 def cents(x) -> Column:

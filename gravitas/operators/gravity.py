@@ -224,6 +224,32 @@ class Evaluation:
             )
         )
 
+    @cached_property
+    def block_capture_both_ways(self) -> DataFrame:
+        """Block captures with the candidate, and as they would be without it.
+
+        Removing the candidate's weights changes only each block's utility
+        total: the total without it is the total minus the candidate's utility.
+        One window yields both totals, so both runs share one fan-out.
+        """
+        block = Window.partitionBy(SID, "block_id")
+        is_cand = F.coalesce(F.col("store") == F.col("_candidate"), F.lit(False))
+        cand_u = F.when(is_cand, F.col("utility"))
+        total_without = F.sum("utility").over(block) - F.coalesce(
+            F.sum(cand_u).over(block), F.lit(0.0))
+        names = self.candidates.select(SID, F.col("candidate").alias("_candidate"))
+        return (
+            self.block_capture.join(names, SID, "left")
+            .withColumn("is_candidate_row", is_cand)
+            .withColumn("total_without", total_without)
+            .withColumn(
+                "capture_without",
+                F.when(~F.col("is_candidate_row"), round_half_up(
+                    F.col("spend") * F.col("utility") / F.col("total_without"), 2)),
+            )
+            .drop("_candidate")
+        )
+
     @cached_property
     def block_utility_totals(self) -> DataFrame:
         return self.pairs.groupBy(SID, "block_id").agg(

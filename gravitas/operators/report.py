@@ -134,27 +134,21 @@ def format_capture_share(zone_capture: DataFrame, master: DataFrame) -> DataFram
 def competitor_impact(evaluation: Evaluation) -> DataFrame:
     """Spend each rival loses to the candidate: the model with and without the candidate.
 
-    The second run is the same plan over the weights minus the candidate's.
+    Without the candidate's weights, every other pair keeps its utility and only
+    the block totals drop by the candidate's utility, so both runs come from one
+    pass over the block-store pairs. Zone captures are rounded as in the model
+    before they are summed per store.
     """
-    with_run = evaluation.zone_capture
-    without_weights = evaluation.weights.join(evaluation.candidates, SID).filter(
-        F.col("store") != F.col("candidate")
-    ).drop("candidate")
-    without = Evaluation(
-        evaluation.blocks, evaluation.stores, evaluation.sites, evaluation.cells,
-        evaluation.factors, evaluation.block_filter, weights=without_weights,
-    )
-    w = (
-        with_run.filter(~F.col("is_candidate")).groupBy(SID, "store")
-        .agg(F.coalesce(F.sum(cents("capture")), F.lit(0)).alias("_w"))
-    )
-    wo = without.zone_capture.groupBy(SID, "store").agg(
-        F.coalesce(F.sum(cents("capture")), F.lit(0)).alias("_wo")
-    )
-    return w.join(wo, [SID, "store"], "left").select(
+    pairs = evaluation.block_capture_both_ways.filter(~F.col("is_candidate_row"))
+    per_zone = pairs.groupBy(SID, "zone_id", "store").agg(
+        F.sum(cents("capture")).alias("_w"), F.sum(cents("capture_without")).alias("_wo"))
+    per_store = per_zone.groupBy(SID, "store").agg(
+        F.coalesce(F.sum("_w"), F.lit(0)).alias("_w"),
+        F.coalesce(F.sum("_wo"), F.lit(0)).alias("_wo"))
+    return per_store.select(
         SID, "store", from_cents("_w").alias("capture_with"),
-        from_cents(F.coalesce("_wo", F.lit(0))).alias("capture_without"),
-        from_cents(F.coalesce("_wo", F.lit(0)) - F.col("_w")).alias("loss"),
+        from_cents("_wo").alias("capture_without"),
+        from_cents(F.col("_wo") - F.col("_w")).alias("loss"),
     )
 
 
