@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gravitas.llm import ngram_join
+from gravitas.llm import bpe, ngram_join, token_files
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -17,3 +19,18 @@ def ngram_jaccard_groups(spark: SparkSession, root: str) -> DataFrame:
     Returns doc_id, n_shingles and component_id, the group's smallest doc_id.
     """
     return ngram_join.ngram_components(documents(spark, root), size=4, percent=85)
+
+
+def tokenizer(folder: str | None = None) -> bpe.Vocabulary:
+    """The 50,257-id byte-level tokenizer in ``folder`` (default: the folder TOKENIZER_DIR names)."""
+    return bpe.Vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts of all documents, with digests of their ids and of the texts decoded from them."""
+    return bpe.round_trip_digests(documents(spark, root), tokenizer())
+
+
+def token_sequence_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as token sequences of equal length and list what the files hold."""
+    return token_files.read_documents(token_files.write_sequences(documents(spark, root), tokenizer()))
