@@ -31,7 +31,7 @@ WHITE_SPACE = [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680, *range(0x
 _kinds: np.ndarray | None = None
 
 
-def _kind_table() -> np.ndarray:
+def kind_table() -> np.ndarray:
     """The kind of every code point: letter, number, white space or other."""
     global _kinds
     if _kinds is None:
@@ -51,7 +51,7 @@ def piece_starts(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
     its last character goes to what follows if it is a space.
     """
     n = len(codes)
-    kind = _kind_table()[codes]
+    kind = kind_table()[codes]
     start = first.copy()
     start[1:] |= kind[1:] != kind[:-1]
     inner = ~first[1:]

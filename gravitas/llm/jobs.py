@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gravitas.llm import bpe, ngram_join, token_files
+from gravitas.llm import bpe, language, mixing, ngram_join, token_files
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -34,3 +35,18 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def token_sequence_files(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token sequences of equal length and list what the files hold."""
     return token_files.read_documents(token_files.write_sequences(documents(spark, root), tokenizer()))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of all documents, by a model fitted on three quarters of them."""
+    docs = documents(spark, root).select("doc_id", "text", "lang").withColumn(
+        "held_out", F.coalesce(language.held_out(F.col("doc_id")), F.lit(False)))
+    model = language.fit(docs.filter("not held_out"))
+    return (language.identify(docs.select("doc_id", "held_out", "text"), model)
+            .select("doc_id", "held_out", "lang_pred", "score", "rejected"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of all documents takes from each, with sources weighing 1, 2, 3 in turn."""
+    return mixing.mix_sources(documents(spark, root), weights=(1, 2, 3), most=3).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "repeats")
