@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gravitas.llm import bpe, language, mixing, ngram_join, token_files
+from gravitas.llm import bpe, language, line_dedup, mixing, ngram_join, token_files
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -50,3 +50,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of all documents takes from each, with sources weighing 1, 2, 3 in turn."""
     return mixing.mix_sources(documents(spark, root), weights=(1, 2, 3), most=3).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "repeats")
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the lines that repeat earlier ones, exactly or nearly."""
+    return line_dedup.dedup_lines(documents(spark, root)).select("doc_id", "n_lines", "n_removed", "text")
