@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gravitas.llm import bpe, language, line_dedup, mixing, ngram_join, token_files
+from gravitas.llm import bpe, divergence, language, line_dedup, mixing, ngram_join, token_files
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -55,3 +55,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the lines that repeat earlier ones, exactly or nearly."""
     return line_dedup.dedup_lines(documents(spark, root)).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Measures of all documents, and which are kept for a make-up near that of their language."""
+    return divergence.judge(documents(spark, root))
