@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gravitas.session import materialize
@@ -48,39 +48,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.select("id", F.col("root").alias("component"))
 
 
-def link_groups(members: DataFrame, near: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link_groups(members: DataFrame, possible: Callable[[Column, Column], Column],
+                near: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(id, component) of the ids that ``near`` links inside the groups of ``members``.
 
-    ``members`` has a row (key, id, info) for each group ``key`` that an id is in. ``near``
-    gets candidate pairs (a, b, a_info, b_info), some of them repeated, and returns the
-    linked (a, b). First every id meets the smallest id of its group; for copies of one text
-    this joins the group. Then only ids that are still in different components meet: in each
-    group, those outside the component of its smallest id meet the whole group. So no link
-    that could join two components is left out, and a group of near copies costs about as
-    many pairs as it has members.
+    ``members`` has a row (key, id, rank, info) for each group ``key`` that an id is in.
+    ``possible`` tells from two infos whether their ids can link through this group. ``near``
+    gets candidate pairs (a, b, a_info, b_info) with a < b, some of them repeated, and returns
+    the linked (a, b). First every id meets the id of the lowest ``rank`` in its group; if that
+    is the most typical one, this joins nearly all of a group of near copies. Then only ids that
+    are still in different components meet: in each group, those outside the component of its
+    first id meet the whole group. So no link that could join two components is left out, and a
+    group of near copies costs about as many pairs as it has members.
     """
+    def pairs(df: DataFrame) -> DataFrame:
+        """Pairs of x and y, with the smaller id as a."""
+        swap = F.col("x.id") > F.col("y.id")
+        return df.select(*[F.when(swap, F.col(f"{v}.{c}")).otherwise(F.col(f"{u}.{c}")).alias(name)
+                           for name, u, v, c in (("a", "x", "y", "id"), ("b", "y", "x", "id"),
+                                                 ("a_info", "x", "y", "info"), ("b_info", "y", "x", "info"))])
+
     group = Window.partitionBy("key")
-    stars = (members.withColumn("first", F.min(F.struct("id", "info")).over(group))
-             .filter("first.id <> id")
-             .select(F.col("first.id").alias("a"), F.col("id").alias("b"),
-                     F.col("first.info").alias("a_info"), F.col("info").alias("b_info")))
-    links = materialize(near(stars), "links")
+    stars = (members.select(F.struct("id", "info").alias("x"),
+                            F.min(F.struct("rank", "id", "info")).over(group).alias("y"))
+             .filter((F.col("x.id") != F.col("y.id")) & possible(F.col("x.info"), F.col("y.info"))))
+    links = materialize(near(pairs(stars)), "links")
     joined = connected_components(links)
 
     placed = (members.join(joined, "id", "left")
               .withColumn("component", F.coalesce("component", "id")))
-    placed = materialize(placed.withColumn("main", F.min("component").over(group))
-                         .withColumn("last", F.max("component").over(group))
-                         .filter("main <> last").drop("last"), "members")
-    outside = placed.filter("component <> main")
-    a = outside.select("key", *[F.col(c).alias(f"a_{c}") for c in ("id", "info", "component")])
-    b = placed.select("key", "main", *[F.col(c).alias(f"b_{c}") for c in ("id", "info", "component")])
-    rest = (a.join(b, "key")
-            .filter("a_component <> b_component and (b_component = main or a_id < b_id)")
-            .select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b"),
-                    F.when(F.col("a_id") < F.col("b_id"), F.col("a_info")).otherwise(F.col("b_info")).alias("a_info"),
-                    F.when(F.col("a_id") < F.col("b_id"), F.col("b_info")).otherwise(F.col("a_info")).alias("b_info")))
-    more = materialize(near(rest), "links")
-    if more.isEmpty():
-        return joined
-    return connected_components(links.unionByName(more))
+    placed = materialize(
+        placed.withColumn("main", F.min(F.struct("rank", "id", "component")).over(group)["component"])
+        .withColumn("apart", F.max(F.col("component") != F.col("main")).over(group))
+        .filter("apart").drop("apart"), "members")
+    x = placed.filter("component <> main").select("key", F.struct("id", "info", "component").alias("x"))
+    y = placed.select("key", "main", F.struct("id", "info", "component").alias("y"))
+    rest = (x.join(y, "key").filter("x.component <> y.component and (y.component = main or x.id < y.id)")
+            .filter(possible(F.col("x.info"), F.col("y.info"))))
+    more = materialize(near(pairs(rest)), "links")
+    return joined if more.isEmpty() else connected_components(links.unionByName(more))

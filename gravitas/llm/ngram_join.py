@@ -2,8 +2,9 @@
 
 Two documents link when the Jaccard similarity of their sets of word n-grams reaches a
 threshold. Each set is put in one global order, rare n-grams first. Similar sets then share
-an n-gram within a short prefix, so only prefixes are joined; length, position and a
-64-part suffix filter drop most pairs before the texts of the rest are compared exactly.
+an n-gram within a short prefix, so only prefixes are joined. Filters on length, on position
+and on what the sets differ in beyond the common n-gram drop most pairs inside the join; the
+texts of the rest are compared exactly, once per pair.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ from gravitas.session import materialize
 COUNTERS = 1 << 20
 # Class keys that a task remembers, so that it sends the prefix of repeated texts once.
 REMEMBERED = 1 << 20
-PARTS = 64
+# Each n-gram of a set flips one of 64 * WORDS bits. Two sets differ in at least as many n-grams
+# as their bits differ, which bounds their distance without their suffixes.
+WORDS = 4
 
 
 def _slots(grams: np.ndarray) -> np.ndarray:
@@ -50,23 +53,24 @@ def _gram_counts(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _describe(size: int):
-    """Per document: the size of its set, a 128-bit key of the set, and the set's size by part."""
+    """Per document: the size of its set, a 128-bit key of the set, and the set's parity bits."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in arrays.groups(batch.column(1)):
-                n, key, check, parts = [], [], [], []
+                n, key, check, bits = [], [], [], []
                 for s in arrays.shingle_sets(texts, size):
                     n.append(len(s))
                     key.append(arrays.mix(s).sum(dtype=np.uint64))
                     check.append(arrays.mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-                    parts.append(np.minimum(np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=PARTS), 127))
+                    odd = np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=64 * WORDS).astype(np.uint8) & 1
+                    bits.append(np.packbits(odd).view(np.int64))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, len(texts)), pa.array(n, pa.int64()),
                     pa.array(arrays.signed(np.array(key, dtype=np.uint64))),
                     pa.array(arrays.signed(np.array(check, dtype=np.uint64))),
-                    pa.array([p.astype(np.int8) for p in parts], pa.list_(pa.int8()))],
-                    names=["doc_id", "n", "key", "check", "parts"])
+                    pa.array(bits, pa.list_(pa.int64()))],
+                    names=["doc_id", "n", "key", "check", "bits"])
 
     return run
 
@@ -138,10 +142,10 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     docs = docs.select("doc_id", "text")
     spark = docs.sparkSession
     described = materialize(docs.mapInArrow(
-        _describe(size), "doc_id long, n long, key long, check long, parts array<tinyint>"), "sets")
+        _describe(size), "doc_id long, n long, key long, check long, bits array<long>"), "sets")
     sets = ["key", "check", "n"]
     classes = materialize(described.filter("n > 0 and doc_id is not null").groupBy(*sets).agg(
-        F.min("doc_id").alias("id"), F.any_value("parts").alias("parts")), "classes")
+        F.min("doc_id").alias("id"), F.any_value("bits").alias("bits")), "classes")
 
     counts = spark.sparkContext.broadcast(_gram_counts(docs, size))
     prefixes = docs.filter("doc_id is not null").select("text").mapInArrow(
@@ -154,33 +158,35 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
             from prefixes)
         where low <> high"""), "shared")
     members = materialize(
-        shared.distinct().join(classes.select("key", "n", "id"), ["key", "n"])
-        .select(F.col("gram").alias("key"), "id", F.struct("n", "place").alias("info")), "members")
-
-    wanted = materialize(members.select("id").distinct(), "candidates")
-    items = materialize(
-        docs.join(wanted, docs.doc_id == wanted.id).select("id", "text")
-        .join(classes.select("id", "parts"), "id"), "candidate-texts")
+        shared.distinct().join(classes.select("key", "n", "id", "bits"), ["key", "n"])
+        .select(F.col("gram").alias("key"), "id", F.col("place").alias("rank"),
+                F.struct("n", "place", "bits").alias("info")), "members")
+
+    def possible(x: Column, y: Column) -> Column:
+        """Filters on length, on position and on the distance of the sets."""
+        n, m, i, j = x["n"], y["n"], x["place"], y["place"]
+        least = _least_overlap(percent, n, m)
+        apart = sum((F.bit_count(x["bits"][k].bitwiseXOR(y["bits"][k])) for k in range(WORDS)), F.lit(0))
+        return ((100 * F.least(n, m) >= percent * F.greatest(n, m))
+                & (F.least(i, j) + F.least(n - i, m - j) >= least) & (apart <= n + m - 2 * least))
 
     def near(pairs: DataFrame) -> DataFrame:
-        n, m = F.col("a_info.n"), F.col("b_info.n")
         least = _least_overlap(percent, F.col("n"), F.col("m"))
-        once = (pairs.filter((100 * F.least(n, m)) >= (percent * F.greatest(n, m)))
-                .groupBy("a", "b").agg(
+        # The first common n-gram bounds what can follow it.
+        once = (pairs.groupBy("a", "b").agg(
                     F.min("a_info.n").alias("n"), F.min("b_info.n").alias("m"),
                     F.min("a_info.place").alias("i"), F.min("b_info.place").alias("j"))
                 .filter(F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j")) >= least))
+        once = materialize(once.select("a", "b"), "pairs")
+        # Only the documents of these pairs give their texts.
+        ids = materialize(once.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidates")
+        texts = materialize(docs.join(ids, docs.doc_id == ids.id).select("id", "text"), "candidate-texts")
         for c in "ab":
-            once = once.join(items.select(F.col("id").alias(c), F.col("parts").alias(f"{c}_parts")), c)
-        apart = F.aggregate(F.zip_with("a_parts", "b_parts", lambda x, y: F.abs(x.cast("int") - y)),
-                            F.lit(0), lambda s, x: s + x)
-        once = materialize(once.filter(apart <= F.col("n") + F.col("m") - 2 * least).select("a", "b"), "pairs")
-        for c in "ab":
-            once = once.join(items.select(F.col("id").alias(c), F.col("text").alias(f"{c}_text")), c)
+            once = once.join(texts.select(F.col("id").alias(c), F.col("text").alias(f"{c}_text")), c)
         return once.select("a", "b", "a_text", "b_text").mapInArrow(_compare(size, percent), "a long, b long")
 
-    joined = link_groups(members, near)
+    joined = link_groups(members, possible, near)
     own = classes.join(joined, "id", "left").select(*sets, F.coalesce("component", "id").alias("component_id"))
-    return (described.drop("parts").join(own, sets, "left")
+    return (described.drop("bits").join(own, sets, "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
