@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gravitas.llm import bpe, divergence, language, line_dedup, mixing, ngram_join, token_files
+from gravitas.llm import bpe, divergence, language, licenses, line_dedup, mixing, ngram_join, token_files
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -60,3 +60,8 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
 def text_quality(spark: SparkSession, root: str) -> DataFrame:
     """Measures of all documents, and which are kept for a make-up near that of their language."""
     return divergence.judge(documents(spark, root))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices found in all documents."""
+    return licenses.find_notices(documents(spark, root))
