@@ -69,7 +69,7 @@ def source_plan(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), most: in
     shift = POSITION_BITS
     while shift > 0:
         inside, shift = shift, shift - LEVEL_BITS
-        s = search.withColumnRenamed("source", "of")
+        s = search.select(F.col("source").alias("of"), "budget", "prefix")
         buckets = (sizes.join(s, sizes["source"].eqNullSafe(s["of"]) & (F.shiftright("position", inside) == F.col("prefix")))
                    .groupBy("source", "budget", F.shiftright("position", shift).alias("bucket"))
                    .agg(F.sum("size").alias("size"), F.count("*").alias("documents")))
