@@ -295,6 +295,21 @@ class Discovery:
             )
         )
 
+    @cached_property
+    def catchment_overlap(self) -> DataFrame:
+        """Pairs of scenarios with common catchment zones: their number and spend.
+
+        The pairs are the result asked for; each zone adds to them in partial sums.
+        """
+        spend = (self.zone_blocks.drop("polygon").distinct().groupBy("zone_id")
+                 .agg(F.coalesce(F.sum("spend"), F.lit(0.0)).alias("spend")))
+        zones = self.catchment.select(SID, "zone_id").distinct()
+        a = zones.withColumnRenamed(SID, "scenario_a").join(spend, "zone_id")
+        b = zones.withColumnRenamed(SID, "scenario_b")
+        return (a.join(b, "zone_id").filter("scenario_a < scenario_b")
+                .groupBy("scenario_a", "scenario_b")
+                .agg(F.count(F.lit(1)).alias("shared_zones"), F.sum("spend").alias("shared_spend")))
+
     def radius_sweep(self, radii_km: Sequence[float] = SWEEP_RADII_KM) -> DataFrame:
         """Catchment zones, blocks and spend within each radius of a fixed list.
 

@@ -50,6 +50,15 @@ def zero_distance_error() -> F.Column:
     ))
 
 
+def allocated(total: str) -> F.Column:
+    """A store's part of a block's spend, by its part of ``total``; a total of 0 raises an error."""
+    error = F.raise_error(F.concat(
+        F.lit("no store of a block has any utility: scenario="), F.coalesce(F.col(SID), F.lit("")),
+        F.lit(" block="), F.coalesce(F.col("block_id"), F.lit(""))))
+    divisor = F.when(F.col(total) == 0.0, error.cast("double")).otherwise(F.col(total))
+    return round_half_up(F.col("spend") * F.col("utility") / divisor, 2)
+
+
 class Evaluation:
     """Lazy DataFrames of the evaluation step for every scenario with matrix cells."""
 
@@ -140,11 +149,7 @@ class Evaluation:
         listed = self.filter_in_force.select(SID, "block_id").distinct().withColumn(
             "listed", F.lit(True)
         )
-        zone_ids = self.scenario_zones.select("zone_id").distinct()
-        partial = (
-            partial_zones(self.blocks.join(zone_ids, "zone_id", "left_semi"), self.filter_in_force)
-            .withColumn("is_partial", F.lit(True))
-        )
+        partial = partial_zones(zb, self.filter_in_force).withColumn("is_partial", F.lit(True))
         return (
             zb.join(self.scenario_zones, "zone_id")
             .join(partial, [SID, "zone_id"], "left")
@@ -199,11 +204,9 @@ class Evaluation:
             # ``when`` keeps a NULL distance NULL, where ``greatest`` would not.
             floor = F.lit(float(self.min_distance_m))
             d = F.when(d < floor, floor).otherwise(d)
-        return (
-            self.effective_blocks.join(self.weights, [SID, "zone_id"])
-            .join(st, [SID, "store"], "left")
-            .withColumn("distance_m", d)
-        )
+        # Stores meet the weights first: that table is small next to its product with the blocks.
+        weighted = self.weights.join(st, [SID, "store"], "left")
+        return self.effective_blocks.join(weighted, [SID, "zone_id"]).withColumn("distance_m", d)
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -216,27 +219,20 @@ class Evaluation:
     @cached_property
     def block_capture(self) -> DataFrame:
         total = F.sum("utility").over(Window.partitionBy(SID, "block_id"))
-        return (
-            self.pairs.withColumn("total_utility", total)
-            .withColumn(
-                "capture",
-                round_half_up(F.col("spend") * F.col("utility") / F.col("total_utility"), 2),
-            )
-        )
+        return self.pairs.withColumn("total_utility", total).withColumn(
+            "capture", allocated("total_utility"))
 
     @cached_property
     def block_capture_both_ways(self) -> DataFrame:
         """Block captures with the candidate, and as they would be without it.
 
         Removing the candidate's weights changes only each block's utility
-        total: the total without it is the total minus the candidate's utility.
-        One window yields both totals, so both runs share one fan-out.
+        total, which then sums the other stores. One window yields both totals,
+        so both runs share one fan-out.
         """
         block = Window.partitionBy(SID, "block_id")
         is_cand = F.coalesce(F.col("store") == F.col("_candidate"), F.lit(False))
-        cand_u = F.when(is_cand, F.col("utility"))
-        total_without = F.sum("utility").over(block) - F.coalesce(
-            F.sum(cand_u).over(block), F.lit(0.0))
+        total_without = F.sum(F.when(~is_cand, F.col("utility"))).over(block)
         names = self.candidates.select(SID, F.col("candidate").alias("_candidate"))
         return (
             self.block_capture.join(names, SID, "left")
@@ -244,8 +240,7 @@ class Evaluation:
             .withColumn("total_without", total_without)
             .withColumn(
                 "capture_without",
-                F.when(~F.col("is_candidate_row"), round_half_up(
-                    F.col("spend") * F.col("utility") / F.col("total_without"), 2)),
+                F.when(~F.col("is_candidate_row"), allocated("total_without")),
             )
             .drop("_candidate")
         )

@@ -125,3 +125,12 @@ def zone_centroids(blocks: DataFrame) -> DataFrame:
     return geo.join(spend, "zone_id").select(
         "zone_id", "lon", "lat", F.col("block_rows").cast("long"), "spend"
     )
+
+
+def profile(table: DataFrame, name: str) -> DataFrame:
+    """Per column of a table: its rows, filled values, and smallest and largest value as text."""
+    one = table.agg(F.count(F.lit(1)).alias("rows"), *[F.struct(
+        F.lit(c).alias("column"), F.count(c).alias("filled"), F.min(c).cast("string").alias("least"),
+        F.max(c).cast("string").alias("most")).alias(f"c{i}") for i, c in enumerate(table.columns)])
+    columns = F.explode(F.array(*[f"c{i}" for i in range(len(table.columns))]))
+    return one.select(F.lit(name).alias("table"), "rows", columns.alias("c")).select("table", "rows", "c.*")

@@ -32,14 +32,13 @@ def first_store_ord(cells: DataFrame) -> DataFrame:
 def capture_matrix(zone_capture: DataFrame, cells: DataFrame) -> DataFrame:
     """Capture on the full grid of each scenario's input matrix.
 
+    Every zone of the matrix meets every store of it, whether or not the sheet has that cell.
     A cell with no model row is 0.0; a model row with a NULL capture stays NULL.
     Zones match on the raw zone id, so cut-down zones keep their values.
     """
-    grid = cells.select(SID, "zone_id", "store").distinct()
     got = zone_capture.select(SID, "zone_id", "store", "capture").withColumn("_has", F.lit(True))
     return (
-        grid.join(first_zone_ord(cells), [SID, "zone_id"])
-        .join(first_store_ord(cells), [SID, "store"])
+        first_zone_ord(cells).join(first_store_ord(cells), SID)
         .join(got, [SID, "zone_id", "store"], "left")
         .select(
             SID, "zone_id", "zone_ord", "store", "store_ord",
@@ -124,8 +123,9 @@ def format_capture_share(zone_capture: DataFrame, master: DataFrame) -> DataFram
     groups = rows.groupBy(SID, "is_candidate", "format").agg(
         F.coalesce(F.sum(cents("capture")), F.lit(0)).alias("_c")
     )
-    totals = rows.groupBy(SID).agg(F.sum(cents("capture")).alias("_t"))
-    return groups.join(totals, SID).select(
+    # A scenario has a few formats: its total is taken over the groups, not over the rows again.
+    total = F.sum("_c").over(Window.partitionBy(SID))
+    return groups.withColumn("_t", total).select(
         SID, "is_candidate", "format", from_cents("_c").alias("capture"),
         F.when(F.col("_t") != 0, F.col("_c") / F.col("_t")).alias("share"),
     )

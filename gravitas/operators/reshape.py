@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SID = "scenario_id"
@@ -38,9 +38,18 @@ def wide_by_position(long: DataFrame, value: str) -> DataFrame:
                        *[F.col(str(k)).alias(f"store_{k}") for k in positions])
 
 
-def position_headers(long: DataFrame) -> DataFrame:
-    """The store name at each position of each scenario's sheet."""
-    return long.groupBy(SID, "store_ord").agg(F.min("store").alias("store"))
+def position_column(position: str) -> Column:
+    """Name of the wide sheet's column for a store position."""
+    return F.concat(F.lit("store_"), F.col(position).cast("int").cast("string"))
+
+
+def position_headers(cells: DataFrame) -> DataFrame:
+    """The store behind each column of a scenario's sheet: scenario, store, store_ord, column_name.
+
+    A store pasted into several columns is named at its first.
+    """
+    return cells.groupBy(SID, "store").agg(F.min("store_ord").cast("int").alias("store_ord")).withColumn(
+        "column_name", position_column("store_ord"))
 
 
 def unpivot_sheet(wide: DataFrame, id_cols: Sequence[str], store_cols: Sequence[str],
@@ -48,3 +57,24 @@ def unpivot_sheet(wide: DataFrame, id_cols: Sequence[str], store_cols: Sequence[
     """A wide sheet back to ``(ids..., store, value)`` rows, values cast to double."""
     cast = wide.select(*id_cols, *[F.col(f"`{c}`").cast("double").alias(c) for c in store_cols])
     return cast.unpivot(list(id_cols), list(store_cols), "store", value)
+
+
+def wide_sheets(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Edited matrices as sheets: lines (scenario, zone_ord, zone_id, cells) and headers.
+
+    A line's ``cells`` hold the column number and weight of each filled cell; the headers name
+    the column_number, store_ord and store of each scenario's columns. Sheets of any width fit.
+    """
+    columns = cells.select(SID, "store_ord", "store").distinct()
+    number = F.row_number().over(Window.partitionBy(SID).orderBy("store_ord", "store"))
+    headers = columns.withColumn("column_number", number)
+    lines = cells.join(headers, [SID, "store_ord", "store"]).groupBy(SID, "zone_ord", "zone_id").agg(
+        F.sort_array(F.collect_list(F.struct("column_number", "weight"))).alias("cells"))
+    return lines, headers
+
+
+def sheet_cells(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Sheets and headers back to one row per filled cell, as in the matrix table."""
+    return (lines.select(SID, "zone_ord", "zone_id", F.explode("cells").alias("cell"))
+            .select(SID, "zone_ord", "zone_id", "cell.*").join(headers, [SID, "column_number"])
+            .select(SID, "zone_id", "zone_ord", "store", "store_ord", "weight"))

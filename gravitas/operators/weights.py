@@ -84,12 +84,9 @@ def scenario_factors(factors: DataFrame) -> DataFrame:
     )
 
 
-def matrix_grid(cells: DataFrame) -> DataFrame:
-    """Distinct ``(scenario, zone, store)`` of the matrix with each axis's first position.
-
-    The matrix is a full sheet, so its cells already enumerate the grid; no
-    zone-by-store product is formed.
-    """
-    return cells.groupBy(SID, "zone_id", "store").agg(
-        F.min("zone_ord").alias("cell_zone_ord"), F.min("store_ord").alias("cell_store_ord")
-    )
+def conflicting_factors(factors: DataFrame) -> DataFrame:
+    """All rows of the scenario and store names whose factor is ambiguous: different values, or a
+    value and NULL."""
+    values = F.count_distinct("factor") + F.max(F.col("factor").isNull().cast("int"))
+    keys = factors.groupBy(SID, "store").agg(values.alias("_values")).filter("_values >= 2")
+    return factors.join(keys.drop("_values"), [SID, "store"], "left_semi")

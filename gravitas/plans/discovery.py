@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from ..operators import masters as M
 from ..operators.discovery import Discovery, zone_store_proximity as _proximity
-from ..operators.reshape import wide_by_position
+from ..operators.reshape import position_column, wide_by_position
 from ..operators.uploads import format_selection_in_force as _selection_in_force
 from ..session import run_folder, run_together
-from ..sources.sinks import (SID, VersionedTable, bucket_count, path_exists, read_buckets,
-                             run_in_buckets, scenario_bucket, write_by_scenario)
+from ..sources.sinks import SID, Run, VersionedTable, write_by_scenario
 from ..sources.tables import BLOCK_COLS, SCHEMAS, Inputs
 
 
@@ -89,62 +88,51 @@ def catchment_radius_sweep(spark: SparkSession, root: str) -> DataFrame:
     return discovery(spark, root).radius_sweep()
 
 
-def run_discovery(spark: SparkSession, root: str, out_root: str, buckets: int | None = None
-                  ) -> str:
+def run_discovery(spark: SparkSession, root: str, out_root: str) -> Run:
     """Discover every scenario of the sites table and publish the scenario tables.
 
-    Scenarios are processed in hash buckets. Within a bucket the catchment is
-    written first and read back, so competitors, factor sheet and matrix reuse
-    it instead of recomputing the distance join. A restarted run skips
-    committed buckets. At the end the catchment and competitor tables get a new
-    version in which every discovered scenario's rows are replaced (a scenario
-    with no zones is cleared) and other scenarios keep theirs.
+    Each step runs once for all scenarios and writes its table; the next ones read it. A
+    stopped run goes on where it was, with the sites it began with. A run after a finished
+    one starts afresh. The catchment and competitor tables then hold what this run found: a
+    scenario whose site reaches no zone, or is gone, has no rows left.
     """
     t = Inputs(spark, root)
-    buckets = buckets or bucket_count(t.sites.select(SID))
-    run_dir = f"{out_root}/runs/discovery"
-    # One scan of the block master for the whole run: every row of the zones in
-    # any scenario's catchment. A block inside a radius belongs to such a zone
-    # (or has no zone and cannot admit one), so buckets read only this table.
-    blocks_path = f"{run_dir}/zone_blocks"
-    if not path_exists(spark, f"{blocks_path}/_SUCCESS"):
-        every = Discovery(t.blocks, t.stores, t.store_zones, t.sites, t.format_selection)
-        every.zone_blocks.select(*BLOCK_COLS).write.mode("overwrite").parquet(blocks_path)
-    blocks = spark.read.schema(SCHEMAS["blocks"]).parquet(blocks_path)
-
-    def step(k: int, bucket_dir: str) -> None:
-        sites = t.sites.filter(scenario_bucket(buckets) == k)
-        base = Discovery(blocks, t.stores, t.store_zones, sites, t.format_selection)
-        base.catchment_zones.write.mode("overwrite").parquet(f"{bucket_dir}/catchment")
-        catch = spark.read.schema(SCHEMAS["catchment"]).parquet(f"{bucket_dir}/catchment")
-        d1 = Discovery(blocks, t.stores, t.store_zones, sites, t.format_selection,
-                       catchment=catch)
-        d1.competitor_stores.write.mode("overwrite").parquet(f"{bucket_dir}/competitors")
-        comp = spark.read.schema(SCHEMAS["competitors"]).parquet(f"{bucket_dir}/competitors")
-        d2 = Discovery(blocks, t.stores, t.store_zones, sites, t.format_selection,
-                       catchment=catch, competitors=comp)
-        run_together(
-            lambda: d2.factor_sheet.write.mode("overwrite").parquet(f"{bucket_dir}/factor_sheet"),
-            lambda: d2.incidence_matrix.write.mode("overwrite").parquet(f"{bucket_dir}/incidence"),
-        )
-
-    run_in_buckets(spark, run_dir, buckets, step)
-    ids = t.sites.select(SID)
-
-    def publish(table: str):
-        rows = read_buckets(spark, run_dir, table, SCHEMAS[table])
-        return lambda: VersionedTable(spark, f"{out_root}/tables/{table}",
-                                      SCHEMAS[table]).replace_scenarios(rows, ids)
-
-    run_together(publish("catchment"), publish("competitors"))
-    return run_dir
+    run = Run(spark, f"{out_root}/runs/discovery")
+    sites = run.table("sites", lambda: t.sites)
+    inputs = (t.stores, t.store_zones, sites, t.format_selection)
+    # One scan of the block master: every row of the zones in any scenario's catchment. A
+    # block inside a radius belongs to such a zone, or has no zone and cannot admit one.
+    blocks = run.table("zone_blocks", lambda: Discovery(t.blocks, *inputs).zone_blocks.select(*BLOCK_COLS))
+    catch = run.table("catchment", lambda: Discovery(blocks, *inputs).catchment_zones)
+    comp = run.table("competitors", lambda: Discovery(blocks, *inputs, catchment=catch).competitor_stores)
+    found = Discovery(blocks, *inputs, catchment=catch, competitors=comp)
+    publish = lambda name, df: VersionedTable(spark, f"{out_root}/tables/{name}", SCHEMAS[name]).publish(df)
+    run_together(
+        lambda: run.table("factor_sheet", lambda: found.factor_sheet),
+        lambda: run.table("incidence", lambda: found.incidence_matrix),
+        lambda: run.step("publish catchment", lambda: publish("catchment", catch)),
+        lambda: run.step("publish competitors", lambda: publish("competitors", comp)),
+    )
+    run.finish()
+    return run
 
 
 def site_discovery(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Full discovery job; returns the starting matrix of every scenario."""
-    out_root = out_root or run_folder(spark, "site_discovery")
-    run_dir = run_discovery(spark, root, out_root)
-    return spark.read.parquet(f"{run_dir}/bucket=*/incidence").select(
+    run = run_discovery(spark, root, out_root or run_folder(spark, "site_discovery"))
+    return spark.read.parquet(f"{run.folder}/incidence").select(
         SID, "zone_id", F.col("zone_ord").cast("int"), "store", F.col("store_ord").cast("int"),
         F.col("linked").cast("int"),
     )
+
+
+def incidence_matrix_headers(spark: SparkSession, root: str) -> DataFrame:
+    """The store behind each column of the wide starting matrix."""
+    return discovery(spark, root).competitor_stores.select(
+        SID, "store", F.col("store_ord").cast("int").alias("store_ord"),
+        position_column("store_ord").alias("column_name"))
+
+
+def catchment_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of sites whose catchments share zones, with the spend of those zones."""
+    return discovery(spark, root).catchment_overlap

@@ -15,11 +15,10 @@ from ..operators import weights as W
 from ..operators.discovery import Discovery
 from ..operators.gravity import Evaluation, partial_zones as _partial_zones
 from ..operators.masters import conflicting_stores, store_master
-from ..operators.reshape import position_headers, wide_by_position
+from ..operators.reshape import position_headers, sheet_cells, wide_by_position, wide_sheets
 from ..operators.uploads import block_filter_in_force as _filter_in_force
 from ..session import materialize, run_folder, run_together
-from ..sources.sinks import (SID, VersionedTable, bucket_count, path_exists, read_buckets,
-                             run_in_buckets, scenario_bucket, write_by_scenario)
+from ..sources.sinks import SID, Run, VersionedTable, write_by_scenario
 from ..sources.tables import SCHEMAS, Inputs
 
 ZONE_CAPTURE_COLS = [SID, "zone_id", "zone_label", "store", "capture", "distance_km",
@@ -133,7 +132,7 @@ def capture_matrix_wide(spark: SparkSession, root: str) -> DataFrame:
 
 
 def capture_matrix_headers(spark: SparkSession, root: str) -> DataFrame:
-    """Store name of each column position of the wide capture matrix."""
+    """The store behind each column of the wide capture matrix."""
     return position_headers(Inputs(spark, root).matrix_cells)
 
 
@@ -211,7 +210,9 @@ def block_filter_effect(spark: SparkSession, root: str) -> DataFrame:
 
 def matrix_edit_diff(spark: SparkSession, root: str) -> DataFrame:
     t = Inputs(spark, root)
-    disc = Discovery(t.blocks, t.stores, t.store_zones, t.sites, t.format_selection)
+    # Only sites with an edited matrix need to be discovered.
+    edited = t.sites.join(t.matrix_cells.select(SID).distinct(), SID, "left_semi")
+    disc = Discovery(t.blocks, t.stores, t.store_zones, edited, t.format_selection)
     return Dg.matrix_edit_diff(disc.incidence_matrix, t.matrix_cells)
 
 
@@ -225,79 +226,61 @@ def scenario_input_validation(spark: SparkSession, root: str, out_root: str | No
     return spark.read.parquet(f"{out_root}/findings").select(SID, "issue", "subject")
 
 
-def run_evaluation(spark: SparkSession, root: str, out_root: str, buckets: int | None = None
-                   ) -> str:
+def run_evaluation(spark: SparkSession, root: str, out_root: str) -> Run:
     """Evaluate every scenario with matrix cells and publish weights, captures and reports.
 
-    Before the model: input findings are written, store names with conflicting
-    rows and factor keys with conflicting values are quarantined, and each
-    scenario's candidate name is set in the sites table from its matrix. The
-    scenarios are then evaluated in hash buckets; a restarted run skips the
-    committed buckets. A 0 m block-store distance fails the run naming the pair.
+    Before the model: input findings are written, store names with conflicting rows and factor
+    keys with conflicting values are quarantined, and each scenario's candidate name is set in
+    the sites table from its matrix. Each step runs once for all scenarios; a stopped run goes
+    on where it was, and a run after a finished one starts afresh. A 0 m block-store distance
+    fails the run naming the pair.
     """
     t = Inputs(spark, root)
-    cells = t.matrix_cells
-    buckets = buckets or bucket_count(cells.select(SID).distinct())
-    findings = Dg.scenario_input_validation(cells, t.sites, t.factors, t.stores)
-    bad_factors = (
-        t.factors.filter(F.col("factor").isNotNull())
-        .groupBy(SID, "store").agg(F.count_distinct("factor").alias("values"))
-        .filter(F.col("values") >= 2)
-        .join(t.factors, [SID, "store"])
-    )
+    run = Run(spark, f"{out_root}/runs/evaluation")
+    cells = run.table("matrix_cells", lambda: t.matrix_cells)
     cand = W.candidates(cells).withColumnRenamed("candidate", "_matrix_candidate")
     sites_named = t.sites.join(cand, SID, "left").select(
         SID, F.coalesce("_matrix_candidate", "candidate").alias("candidate"), "lon", "lat",
         "sales_area", "radius_km")
-    sites_table = VersionedTable(spark, f"{out_root}/tables/sites", SCHEMAS["sites"])
-    run_dir = f"{out_root}/runs/evaluation"
-    # One scan of the block master for the whole run: the distinct rows of every
-    # zone weighted by any scenario. Buckets read this table, not the master.
-    blocks_path = f"{run_dir}/zone_blocks"
-
-    def stage_blocks() -> None:
-        if not path_exists(spark, f"{blocks_path}/_SUCCESS"):
-            Evaluation(t.blocks, t.stores, t.sites, cells, t.factors, t.block_filter) \
-                .zone_blocks.write.mode("overwrite").parquet(blocks_path)
-
+    # One scan of the block master: the distinct rows of every zone weighted by any scenario.
+    every = Evaluation(t.blocks, t.stores, t.sites, cells, t.factors, t.block_filter)
+    publish = lambda name, df: VersionedTable(spark, f"{out_root}/tables/{name}", SCHEMAS[name]).publish(df)
+    run_together(
+        lambda: run.table("findings", lambda: Dg.scenario_input_validation(cells, t.sites, t.factors, t.stores)),
+        lambda: run.table("store_quarantine", lambda: conflicting_stores(t.stores)),
+        lambda: run.table("factor_quarantine", lambda: W.conflicting_factors(t.factors)),
+        lambda: run.table("sites", lambda: sites_named),
+        lambda: run.table("zone_blocks", lambda: every.zone_blocks),
+        lambda: run.table("weights", lambda: every.weights),
+    )
+    sites, blocks, weights = (spark.read.parquet(f"{run.folder}/{name}") for name in ("sites", "zone_blocks", "weights"))
+    ev = Evaluation(blocks, t.stores, sites, cells, t.factors, t.block_filter, weights=weights)
+    zc = run.table("zone_capture", lambda: ev.zone_capture)
     run_together(
-        lambda: findings.write.mode("overwrite").parquet(f"{out_root}/findings"),
-        lambda: conflicting_stores(t.stores).write.mode("overwrite").parquet(
-            f"{out_root}/quarantine/stores"),
-        lambda: bad_factors.write.mode("overwrite").parquet(f"{out_root}/quarantine/factors"),
-        lambda: sites_table.publish(sites_named),
-        stage_blocks,
+        lambda: run.table("capture_matrix", lambda: R.capture_matrix(zc, cells)),
+        lambda: run.table("share_report", lambda: R.share_report(zc, cells)),
+        lambda: run.step("publish sites", lambda: publish("sites", sites)),
+        lambda: run.step("publish weights", lambda: publish("weights", weights)),
     )
-    zone_blocks = spark.read.schema(SCHEMAS["blocks"]).parquet(blocks_path)
-
-    def step(k: int, bucket_dir: str) -> None:
-        mine = scenario_bucket(buckets) == k
-        sites = sites_table.read().filter(mine)
-        ev = Evaluation(zone_blocks, t.stores, sites, cells.filter(mine), t.factors.filter(mine),
-                        t.block_filter.filter(mine))
-        ev.weights.write.mode("overwrite").parquet(f"{bucket_dir}/weights")
-        weights = spark.read.schema(SCHEMAS["weights"]).parquet(f"{bucket_dir}/weights")
-        ev = Evaluation(zone_blocks, t.stores, sites, cells.filter(mine), t.factors.filter(mine),
-                        t.block_filter.filter(mine), weights=weights)
-        ev.zone_capture.write.mode("overwrite").parquet(f"{bucket_dir}/zone_capture")
-        zc = spark.read.parquet(f"{bucket_dir}/zone_capture")
-        run_together(
-            lambda: R.capture_matrix(zc, ev.cells).write.mode("overwrite").parquet(
-                f"{bucket_dir}/capture_matrix"),
-            lambda: R.share_report(zc, ev.cells).write.mode("overwrite").parquet(
-                f"{bucket_dir}/share_report"),
-        )
-
-    run_in_buckets(spark, run_dir, buckets, step)
-    ids = cells.select(SID)
-    weights = read_buckets(spark, run_dir, "weights", SCHEMAS["weights"])
-    VersionedTable(spark, f"{out_root}/tables/weights", SCHEMAS["weights"]).replace_scenarios(
-        weights, ids)
-    return run_dir
+    run.finish()
+    return run
 
 
 def site_evaluation(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Full evaluation job; returns the share report of every evaluated scenario."""
-    out_root = out_root or run_folder(spark, "site_evaluation")
-    run_dir = run_evaluation(spark, root, out_root)
-    return _report_cols(spark.read.parquet(f"{run_dir}/bucket=*/share_report"))
+    run = run_evaluation(spark, root, out_root or run_folder(spark, "site_evaluation"))
+    return _report_cols(spark.read.parquet(f"{run.folder}/share_report"))
+
+
+def sheet_weights(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write every scenario's wide sheet with its header table, and read the weights back from them.
+
+    A sheet has a line for each zone row and a cell for each column, in column order; the header
+    table names each column's store. That keeps any store name and any number of columns.
+    """
+    out_root = out_root or run_folder(spark, "sheet_weights")
+    lines, headers = wide_sheets(Inputs(spark, root).matrix_cells)
+    headers.write.mode("overwrite").parquet(f"{out_root}/headers")
+    lines.write.mode("overwrite").parquet(f"{out_root}/sheets")
+    cells = sheet_cells(spark.read.parquet(f"{out_root}/sheets"), spark.read.parquet(f"{out_root}/headers"))
+    return W.prepare_weights(cells)

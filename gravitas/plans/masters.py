@@ -17,13 +17,16 @@ from ..sources.tables import Inputs
 def scan_masters(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Read the three masters with their schemas; quarantine conflicting store names.
 
-    Returns the clean store master. Blocks and links are read with their
-    declared schemas so a malformed file fails here, before any job uses it.
+    Returns the clean store master. All rows and columns of the masters are read
+    with their declared schemas and counted in a profile table, so a malformed
+    file anywhere in a master fails here, before any job uses it.
     """
     out_root = out_root or run_folder(spark, "scan_masters")
     t = Inputs(spark, root)
-    for table in (t.blocks, t.store_zones):
-        table.limit(1).collect()  # a type mismatch against the schema fails here
+    profiles = [M.profile(table, name) for name, table in
+                (("blocks", t.blocks), ("stores", t.stores), ("store_zones", t.store_zones))]
+    profiles[0].unionByName(profiles[1]).unionByName(profiles[2]).write.mode("overwrite").parquet(
+        f"{out_root}/master_profile")
     M.conflicting_stores(t.stores).write.mode("overwrite").parquet(f"{out_root}/store_quarantine")
     M.store_master(t.stores).write.mode("overwrite").parquet(f"{out_root}/store_master")
     return spark.read.parquet(f"{out_root}/store_master")

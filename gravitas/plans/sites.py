@@ -31,7 +31,7 @@ def site_request_merge(spark: SparkSession, root: str, out_root: str | None = No
 def sites_as_of(spark: SparkSession, root: str, instant: datetime | str = AS_OF) -> DataFrame:
     t = Inputs(spark, root)
     if isinstance(instant, datetime):
-        instant = instant.astimezone(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+        instant = instant.astimezone(timezone.utc).strftime("%Y-%m-%d %H:%M:%S+00:00")
     return S.sites_as_of(t.sites, t.site_requests, instant)
 
 

@@ -1,16 +1,15 @@
 """Writing scenario tables: per-scenario replace, versioned snapshots, resumable runs.
 
-Plain Parquet has no UPDATE or DELETE, and a job cannot safely overwrite the
-path it reads. Long-lived tables are therefore kept as versions: each change
-writes ``{root}/v=<n>`` and readers take the newest complete version. A run
-that writes many scenarios splits them into hash buckets; each bucket is
-committed on its own, so a restarted run skips finished buckets and redoes the
-rest without duplicating or losing scenarios.
+Plain Parquet has no UPDATE or DELETE, and a job cannot safely overwrite the path it
+reads. Long-lived tables are therefore kept as versions in folders of their own, and a
+commit record beside them says which version holds: a version counts once its record is
+written, one without rows included. Long jobs record their finished steps in the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,39 +17,21 @@ from pyspark.sql import types as T
 
 SID = "scenario_id"
 VERSION = "v"
+BUCKET = "bucket"
 
 
-def latest_version(spark: SparkSession, root: str, schema: T.StructType,
-                   before: int | None = None) -> DataFrame:
-    """Rows of the newest version under ``root`` (optionally older than ``before``)."""
-    full = T.StructType(list(schema.fields) + [T.StructField(VERSION, T.LongType())])
+def read_records(spark: SparkSession, path: str, schema: str) -> list:
+    """All records written to ``path`` by :func:`add_records`; none if there is no such folder."""
     try:
-        rows = spark.read.schema(full).parquet(root)
+        return spark.read.schema(schema).json(path).collect()
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-        return spark.createDataFrame([], schema)
-    if before is not None:
-        rows = rows.filter(F.col(VERSION) < before)
-    newest = rows.select(F.max(VERSION)).scalar()
-    return rows.filter(F.col(VERSION) == newest).drop(VERSION)
-
-
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    (df.withColumn(VERSION, F.lit(version).cast("long"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(VERSION).parquet(root))
+        return []
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` can be listed (used for commit markers)."""
-    try:
-        spark.read.format("text").load(path).limit(0).collect()
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return False
-        raise
+def add_records(spark: SparkSession, path: str, schema: str, rows: list[tuple]) -> None:
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").json(path)
 
 
 def replace_scenario_rows(old: DataFrame, rows: DataFrame, scenario_ids: DataFrame) -> DataFrame:
@@ -64,17 +45,6 @@ def replace_if_nonempty(old: DataFrame, rows: DataFrame) -> DataFrame:
     return replace_scenario_rows(old, rows, rows.select(SID))
 
 
-def next_version(spark: SparkSession, root: str, schema: T.StructType) -> int:
-    full = T.StructType(list(schema.fields) + [T.StructField(VERSION, T.LongType())])
-    try:
-        newest = spark.read.schema(full).parquet(root).select(F.max(VERSION)).first()[0]
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        newest = None
-    return 0 if newest is None else int(newest) + 1
-
-
 class VersionedTable:
     """A table kept as numbered snapshots under one root."""
 
@@ -83,27 +53,67 @@ class VersionedTable:
         self.root = root
         self.schema = schema
 
+    def newest(self) -> int | None:
+        versions = read_records(self.spark, f"{self.root}/commits", "v long")
+        return max((r[VERSION] for r in versions), default=None)
+
     def read(self) -> DataFrame:
-        return latest_version(self.spark, self.root, self.schema)
+        v = self.newest()
+        if v is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/version-{v}")
 
     def publish(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and return its number."""
-        v = next_version(self.spark, self.root, self.schema)
-        write_version(df.select(*[f.name for f in self.schema.fields]), self.root, v)
+        last = self.newest()
+        v = 0 if last is None else last + 1
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
+            f"{self.root}/version-{v}")
+        add_records(self.spark, f"{self.root}/commits", "v long", [(v,)])
         return v
 
     def replace_scenarios(self, rows: DataFrame, scenario_ids: DataFrame) -> int:
         return self.publish(replace_scenario_rows(self.read(), rows, scenario_ids))
 
 
-# Scenarios per resumable bucket of a discovery or evaluation run.
-SCENARIOS_PER_BUCKET = 2000
+class Run:
+    """The steps of a long job under one folder.
 
+    Each step writes a table for all scenarios at once. A run that was stopped goes on after
+    its last finished step; after a finished run, the next one starts afresh in a new folder.
+    """
 
-def bucket_count(scenario_ids: DataFrame, per_bucket: int = SCENARIOS_PER_BUCKET) -> int:
-    """Buckets for a run over these scenarios: enough to keep each under ``per_bucket``."""
-    n = scenario_ids.count()
-    return max(1, -(-n // per_bucket))
+    END = "end of the run"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.log = f"{root}/steps"
+        steps = read_records(spark, self.log, "run long, step string")
+        last = max((r["run"] for r in steps), default=0)
+        self.done = {r["step"] for r in steps if r["run"] == last}
+        if not steps or self.END in self.done:
+            last, self.done = last + 1, set()
+        self.number = last
+        self.lock = Lock()
+        self.folder = f"{root}/run-{last}"
+
+    def step(self, name: str, action: Callable[[], object]) -> None:
+        """Do ``action`` unless this run has finished it before."""
+        if name not in self.done:
+            action()
+            # Steps may run side by side, but their records share one folder.
+            with self.lock:
+                add_records(self.spark, self.log, "run long, step string", [(self.number, name)])
+                self.done.add(name)
+
+    def table(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """Write the table that ``make`` returns, unless this run has it, and read it."""
+        path = f"{self.folder}/{name}"
+        self.step(name, lambda: make().write.mode("overwrite").parquet(path))
+        return self.spark.read.parquet(path)
+
+    def finish(self) -> None:
+        self.step(self.END, lambda: None)
 
 
 def scenario_bucket(buckets: int) -> Column:
@@ -111,27 +121,6 @@ def scenario_bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(SID)), F.lit(buckets)).cast("int")
 
 
-def run_in_buckets(spark: SparkSession, run_dir: str, buckets: int,
-                   step: Callable[[int, str], None]) -> None:
-    """Run ``step(bucket, bucket_dir)`` for every bucket not yet committed.
-
-    ``step`` writes its tables under ``bucket_dir`` with overwrite; the bucket
-    counts as done once its ``_DONE`` marker is written last.
-    """
-    for k in range(buckets):
-        bucket_dir = f"{run_dir}/bucket={k}"
-        marker = f"{bucket_dir}/_DONE"
-        if path_exists(spark, marker):
-            continue
-        step(k, bucket_dir)
-        spark.createDataFrame([(k,)], "bucket int").write.mode("overwrite").json(marker)
-
-
-def read_buckets(spark: SparkSession, run_dir: str, table: str, schema: T.StructType) -> DataFrame:
-    """Union of one table over all committed buckets of a run."""
-    return spark.read.schema(schema).parquet(f"{run_dir}/bucket=*/{table}")
-
-
 def export(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a result for analysts: Parquet, or CSV with a header; one folder per
     scenario when the result has a scenario column."""
@@ -144,58 +133,54 @@ def export(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         writer.parquet(path)
 
 
-BUCKET = "bucket"
-
-
 def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, scenario_bucket(buckets))
 
 
-def write_bucket_versions(df: DataFrame, root: str, version: int, buckets: int) -> None:
-    """Write ``df`` as version ``version`` of the scenario buckets it holds rows for.
+class BucketedTable:
+    """A table kept by scenario hash bucket, of which a change rewrites only the buckets it touches."""
 
-    Layout ``{root}/bucket=<k>/v=<n>``; only the (bucket, version) folders present
-    in ``df`` are replaced, so rewriting a few buckets leaves the rest alone and
-    replaying the same version is idempotent.
-    """
-    (with_bucket(df, buckets).withColumn(VERSION, F.lit(version).cast("long"))
-        .repartition(BUCKET)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET, VERSION).parquet(root))
-
-
-def latest_bucket_versions(spark: SparkSession, root: str, schema: T.StructType,
-                           before: int | None = None) -> DataFrame:
-    """Rows of each bucket's newest version (optionally older than ``before``).
-
-    Returns the rows with their ``bucket`` column; buckets never written are absent.
-    """
-    full = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType()),
-                                               T.StructField(VERSION, T.LongType())])
-    try:
-        rows = spark.read.schema(full).parquet(root)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], T.StructType(
-            list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())]))
-    if before is not None:
-        rows = rows.filter(F.col(VERSION) < before)
-    newest = rows.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
-    return rows.join(newest, [BUCKET, VERSION], "left_semi").drop(VERSION)
-
-
-# Scenario hash buckets of the per-scenario result tables.
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, buckets: int):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+        self.buckets = buckets
+
+    def write(self, df: DataFrame, version: int) -> None:
+        """Write ``df`` as this version of the buckets it holds rows for; doing so again changes nothing."""
+        path = f"{self.root}/version-{version}"
+        with_bucket(df, self.buckets).hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        held = with_bucket(self.spark.read.schema(self.schema).parquet(path), self.buckets).select(BUCKET).distinct().collect()
+        if held:
+            add_records(self.spark, f"{self.root}/commits", "bucket int, v long", [(r[BUCKET], version) for r in held])
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """Each bucket's newest rows (of versions under ``before``), with their ``bucket``.
+
+        Only the folders that hold are read, not the versions they replaced.
+        """
+        newest: dict[int, int] = {}
+        for r in read_records(self.spark, f"{self.root}/commits", "bucket int, v long"):
+            if before is None or r[VERSION] < before:
+                newest[r[BUCKET]] = max(r[VERSION], newest.get(r[BUCKET], 0))
+        if not newest:
+            return with_bucket(self.spark.createDataFrame([], self.schema), self.buckets)
+        return with_bucket(self.spark.read.schema(self.schema).parquet(
+            *[f"{self.root}/version-{v}/{BUCKET}={b}" for b, v in sorted(newest.items())]), self.buckets)
+
+
+# Scenario hash folders of the per-scenario result tables.
 RESULT_BUCKETS = 64
 
 
 def write_by_scenario(df: DataFrame, path: str, buckets: int = RESULT_BUCKETS) -> None:
-    """Write a per-scenario result: one folder per scenario hash bucket, rows sorted by
-    scenario inside, so reading one scenario touches one folder.
+    """Write a per-scenario result: one folder per scenario hash bucket, so that reading one
+    scenario touches one folder.
 
-    A folder per scenario would mean millions of folders for millions of scenarios.
+    A folder per scenario would mean millions of folders for millions of scenarios. Spark
+    splits a large bucket, or a large scenario, over as many tasks as its size asks for.
     """
-    (with_bucket(df, buckets).repartition(BUCKET).sortWithinPartitions(SID)
+    (with_bucket(df, buckets).hint("rebalance", BUCKET)
         .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
 
 

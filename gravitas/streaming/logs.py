@@ -2,10 +2,9 @@
 
 Both jobs follow one pattern. A file stream delivers new log rows in
 micro-batches; ``foreachBatch`` merges each batch into a small state table and
-writes the result as a new version of the scenario buckets the batch touches
-(``bucket=<k>/v=<batch id>`` folders, replaced idempotently, so a batch replayed
-after a failure rewrites the same version). Readers take each bucket's newest
-version. Progress lives in the stream checkpoint, so a restart neither loses nor
+writes the result as a new version of the scenario buckets the batch touches; a
+batch replayed after a failure rewrites the same version. Readers take each
+bucket's newest version and never open the ones it replaced. Progress lives in the stream checkpoint, so a restart neither loses nor
 re-applies rows. Both merges are order-independent: a late row lands in its
 place, and a redelivered row changes nothing.
 """
@@ -20,7 +19,7 @@ from pyspark.sql import types as T
 from ..operators.sites import (SITE_COLS, STATE_COLS, apply_summaries, merge_summaries,
                                request_summaries)
 from ..operators.uploads import latest_upload
-from ..sources.sinks import BUCKET, latest_bucket_versions, with_bucket, write_bucket_versions
+from ..sources.sinks import BUCKET, BucketedTable, with_bucket
 from ..sources.tables import SCHEMAS
 
 # Scenario hash buckets of the stream-maintained tables.
@@ -66,22 +65,22 @@ def site_request_stream(spark: SparkSession, sites: DataFrame, requests_path: st
     upserted table). Both tables are kept per scenario hash bucket; a batch
     rewrites only the buckets its requests touch. Returns the current sites.
     """
-    state_root = f"{out_root}/state"
-    sites_root = f"{out_root}/sites"
+    states = BucketedTable(spark, f"{out_root}/state", STATE_SCHEMA, buckets)
+    current_sites = BucketedTable(spark, f"{out_root}/sites", SCHEMAS["sites"], buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = request_summaries(batch)
         touched = with_bucket(fresh, buckets).select(BUCKET).distinct()
-        prev = latest_bucket_versions(spark, state_root, STATE_SCHEMA, before=batch_id)
+        prev = states.read(before=batch_id)
         prev_touched = prev.join(touched, BUCKET, "left_semi").drop(BUCKET)
         state = merge_summaries(prev_touched, fresh).select(*STATE_COLS)
-        write_bucket_versions(state, state_root, batch_id, buckets)
+        states.write(state, batch_id)
         # Read the state just written back, so the sites step does not redo the merge.
-        current = latest_bucket_versions(spark, state_root, STATE_SCHEMA, before=batch_id + 1)
+        current = states.read(before=batch_id + 1)
         current = current.join(touched, BUCKET, "left_semi").drop(BUCKET)
         mine = with_bucket(sites.select(*SITE_COLS), buckets).join(
             touched, BUCKET, "left_semi").drop(BUCKET)
-        write_bucket_versions(apply_summaries(mine, current), sites_root, batch_id, buckets)
+        current_sites.write(apply_summaries(mine, current), batch_id)
 
     stream = (
         spark.readStream.schema(SCHEMAS["site_requests"])
@@ -89,7 +88,7 @@ def site_request_stream(spark: SparkSession, sites: DataFrame, requests_path: st
     )
     _run(stream, handle, f"{out_root}/_checkpoint", "site_requests")
     # Buckets no request has touched yet are the snapshot as it stands.
-    written = latest_bucket_versions(spark, sites_root, SCHEMAS["sites"])
+    written = current_sites.read()
     untouched = with_bucket(sites.select(*SITE_COLS), buckets).join(
         written.select(BUCKET).distinct(), BUCKET, "left_anti").drop(BUCKET)
     return written.drop(BUCKET).unionByName(untouched)
@@ -111,19 +110,18 @@ def block_filter_stream(spark: SparkSession, uploads_path: str, out_root: str, *
     bucket: only the scenario buckets a batch touches are rewritten. An older
     upload arriving late never replaces a newer one.
     """
-    table_root = f"{out_root}/filter"
+    table = BucketedTable(spark, f"{out_root}/filter", FILTER_SCHEMA, buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("scenario_id", "block_id", "uploaded_at")
         touched = with_bucket(rows, buckets).select(BUCKET).distinct()
-        prev = latest_bucket_versions(spark, table_root, FILTER_SCHEMA, before=batch_id)
+        prev = table.read(before=batch_id)
         prev_touched = prev.join(touched, BUCKET, "left_semi").drop(BUCKET)
-        write_bucket_versions(latest_upload(prev_touched.unionByName(rows), "block_id"),
-                              table_root, batch_id, buckets)
+        table.write(latest_upload(prev_touched.unionByName(rows), "block_id"), batch_id)
 
     stream = (
         spark.readStream.schema(SCHEMAS["block_filter"])
         .option("maxFilesPerTrigger", files_per_batch).parquet(uploads_path)
     )
     _run(stream, handle, f"{out_root}/_checkpoint", "block_filter")
-    return latest_bucket_versions(spark, table_root, FILTER_SCHEMA).drop(BUCKET)
+    return table.read().drop(BUCKET)

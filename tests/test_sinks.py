@@ -1,9 +1,12 @@
-"""Per-scenario replace, versioned tables and resumable bucketed runs."""
+"""Per-scenario replace, versioned tables and resumable runs."""
 
 from __future__ import annotations
 
-from gravitas.sources.sinks import (VersionedTable, export, read_scenario, replace_if_nonempty,
-                                    replace_scenario_rows, run_in_buckets, write_by_scenario)
+import pytest
+from pyspark.sql import functions as F
+
+from gravitas.sources.sinks import (BucketedTable, Run, VersionedTable, export, read_scenario,
+                                    replace_if_nonempty, replace_scenario_rows, write_by_scenario)
 from gravitas.sources.tables import WEIGHTS, load_upload
 
 OLD = [("a", "z1", "s1", 1.0), ("b", "z1", "s1", 1.0), ("c", "z9", "s9", 0.5)]
@@ -34,23 +37,54 @@ def test_versioned_table_round_trip(spark, scratch):
     assert got == [("a", "z1", "s1", 1.0), ("b", "z3", "s3", 2.0), ("c", "z9", "s9", 0.5)]
 
 
-def test_restarted_run_skips_committed_buckets(spark, scratch):
+def test_a_table_can_become_empty(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/weights", WEIGHTS)
+    table.publish(spark.createDataFrame(OLD[:1], WEIGHTS))
+    table.replace_scenarios(spark.createDataFrame([], WEIGHTS), spark.createDataFrame([("a",)], "scenario_id string"))
+    assert table.read().collect() == []
+
+
+def test_restarted_run_skips_finished_steps_and_the_next_run_starts_afresh(spark, scratch):
     calls = []
 
-    def step(k, bucket_dir):
-        calls.append(k)
-        if k == 2 and calls.count(2) == 1:
+    def make(n, fail=False):
+        calls.append(n)
+        if fail:
             raise RuntimeError("stopped")
-        spark.createDataFrame([(k,)], "k int").write.mode("overwrite").parquet(f"{bucket_dir}/t")
-
+        return spark.createDataFrame([(n,)], "n int")
+
+    run = Run(spark, f"{scratch}/run")
+    run.table("one", lambda: make(1))
+    with pytest.raises(RuntimeError):
+        run.table("two", lambda: make(2, fail=True))
+    run = Run(spark, f"{scratch}/run")
+    assert [run.table("one", lambda: make(10)).first().n, run.table("two", lambda: make(2)).first().n] == [1, 2]
+    run.finish()
+    assert Run(spark, f"{scratch}/run").table("one", lambda: make(3)).first().n == 3
+    assert calls == [1, 2, 2, 3]
+
+
+def test_bucketed_table_reads_only_what_holds(spark, scratch):
+    table = BucketedTable(spark, f"{scratch}/t", WEIGHTS, buckets=4)
+    table.write(spark.createDataFrame(OLD, WEIGHTS), 0)
+    table.write(spark.createDataFrame([("a", "z5", "s5", 5.0)], WEIGHTS), 1)
+    rows = table.read().drop("bucket").collect()
+    assert ("a", "z5", "s5", 5.0) in map(tuple, rows) and ("a", "z1", "s1", 1.0) not in map(tuple, rows)
+    assert len({f for f in table.read().inputFiles() if "version-0/bucket=" in f}) < 4
+    assert table.read(before=1).count() == 3
+
+
+def test_one_large_scenario_is_written_by_several_tasks(spark, scratch):
+    rows = spark.range(400_000).select(F.lit("big").alias("scenario_id"), F.sha2(F.col("id").cast("string"), 256).alias("zone_id"),
+                                       F.lit("s").alias("store"), F.lit(1.0).alias("weight"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1m")
     try:
-        run_in_buckets(spark, f"{scratch}/run", 4, step)
-    except RuntimeError:
-        pass
-    run_in_buckets(spark, f"{scratch}/run", 4, step)
-    assert calls == [0, 1, 2, 2, 3]
-    got = sorted(r.k for r in spark.read.parquet(f"{scratch}/run/bucket=*/t").collect())
-    assert got == [0, 1, 2, 3]
+        write_by_scenario(rows.repartition(8), f"{scratch}/t")
+    finally:
+        spark.conf.set(size, before)
+    assert len(spark.read.parquet(f"{scratch}/t").inputFiles()) > 1
 
 
 def test_csv_upload_is_tagged_and_typed(spark, scratch):
