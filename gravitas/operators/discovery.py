@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import DEFAULT_CELL_DEG, distance_m, truncate_places
 from ..functions.ranking import row_number_by_distance
-from ..session import materialize
 from .masters import store_master
 from .spatial import within_distance
 from .uploads import format_selection_in_force
@@ -67,15 +66,8 @@ class Discovery:
     def __init__(self, blocks: DataFrame, stores: DataFrame, store_zones: DataFrame,
                  sites: DataFrame, format_selection: DataFrame, *,
                  proximity_m: float = PROXIMITY_M, cell_deg: float = DEFAULT_CELL_DEG,
-                 catchment: DataFrame | None = None, competitors: DataFrame | None = None,
-                 stage: bool = False):
-        """``catchment`` and ``competitors`` may be given as already written tables.
-
-        ``stage`` writes the small tables that many branches read (store
-        master, catchment, competitors) once under the checkpoint dir, so the
-        distance joins behind them run once.
-        """
-        self._stage = stage
+                 catchment: DataFrame | None = None, competitors: DataFrame | None = None):
+        """``catchment`` and ``competitors`` may be given as already written tables."""
         self._catchment = catchment
         self._competitors = competitors
         self.blocks = blocks
@@ -86,12 +78,9 @@ class Discovery:
         self.proximity_m = proximity_m
         self.cell_deg = cell_deg
 
-    def _small(self, df: DataFrame, name: str) -> DataFrame:
-        return materialize(df, name) if self._stage else df
-
     @cached_property
     def master(self) -> DataFrame:
-        return self._small(store_master(self.stores), "store_master")
+        return store_master(self.stores)
 
     @cached_property
     def site_points(self) -> DataFrame:
@@ -154,7 +143,7 @@ class Discovery:
         if self._catchment is not None:
             return self._catchment
         ranked = row_number_by_distance(self.catchment, SID, "distance_m", "zone_id", "zone_ord")
-        return self._small(ranked.select(SID, "zone_id", "distance_m", "zone_ord"), "catchment")
+        return ranked.select(SID, "zone_id", "distance_m", "zone_ord")
 
     @cached_property
     def catchment_blocks(self) -> DataFrame:
@@ -230,7 +219,7 @@ class Discovery:
         )
         ranked = row_number_by_distance(rows, SID, "distance_m", "store", "store_ord",
                                         nulls_first=True)
-        return self._small(ranked.select(SID, "store", "distance_m", "store_ord"), "competitors")
+        return ranked.select(SID, "store", "distance_m", "store_ord")
 
     @cached_property
     def factor_sheet(self) -> DataFrame:

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import cents, distance_m, from_cents, round_half_up
-from ..session import materialize
 from ..sources.tables import BLOCK_COLS
 from .masters import store_master
 from .uploads import block_filter_in_force
@@ -64,14 +63,10 @@ class Evaluation:
 
     def __init__(self, blocks: DataFrame, stores: DataFrame, sites: DataFrame,
                  cells: DataFrame, factors: DataFrame, block_filter: DataFrame, *,
-                 weights: DataFrame | None = None, stage: bool = False,
-                 min_distance_m: float | None = None):
-        """``stage`` writes the small per-scenario tables (weights, candidates,
-        filter in force, scenario stores) once under the checkpoint dir, so the
-        many branches that read them do not each re-derive them.
-        ``min_distance_m`` (off by default) raises shorter block-store distances to
-        that floor instead of failing on a 0 m distance."""
-        self._stage = stage
+                 weights: DataFrame | None = None, min_distance_m: float | None = None):
+        """``weights`` may be given as an already written table. ``min_distance_m`` (off by
+        default) raises shorter block-store distances to that floor instead of failing on
+        a 0 m distance."""
         self.min_distance_m = min_distance_m
         self.blocks = blocks
         self.stores = stores
@@ -81,9 +76,6 @@ class Evaluation:
         self.block_filter = block_filter
         self._weights = weights
 
-    def _small(self, df: DataFrame, name: str) -> DataFrame:
-        return materialize(df, name) if self._stage else df
-
     # ---- inputs -----------------------------------------------------------------
 
     @cached_property
@@ -95,14 +87,12 @@ class Evaluation:
         """Positive weights of the zones each candidate serves."""
         if self._weights is not None:
             return self._weights
-        return self._small(prepare_weights(self.cells), "weights")
+        return prepare_weights(self.cells)
 
     @cached_property
     def candidates(self) -> DataFrame:
         """Candidate name of each scenario that has weights."""
-        return self._small(
-            candidates(self.cells).join(self.weights.select(SID).distinct(), SID, "left_semi"),
-            "candidates")
+        return candidates(self.cells).join(self.weights.select(SID).distinct(), SID, "left_semi")
 
     @cached_property
     def scenario_zones(self) -> DataFrame:
@@ -110,7 +100,7 @@ class Evaluation:
 
     @cached_property
     def filter_in_force(self) -> DataFrame:
-        return self._small(block_filter_in_force(self.block_filter), "filter_in_force")
+        return block_filter_in_force(self.block_filter)
 
     @cached_property
     def zone_blocks(self) -> DataFrame:
@@ -123,8 +113,7 @@ class Evaluation:
         zone_ids = self.scenario_zones.select("zone_id").distinct()
         # An explicit count: the rows are few but each fans out to every weighted
         # store downstream, so adaptive coalescing must not fold them into one task.
-        setting = self.blocks.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-        parts = int(setting) if str(setting).isdigit() else 200
+        parts = int(self.blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return (
             self.blocks.join(zone_ids, "zone_id", "left_semi")
             .select(*BLOCK_COLS)
@@ -183,11 +172,11 @@ class Evaluation:
             SID, F.col("candidate").alias("store"), "lon", "lat", "sales_area",
             F.lit(True).alias("is_candidate"),
         )
-        return self._small(
+        return (
             incumbents.unionByName(cand)
             .join(scenario_factors(self.factors), [SID, "store"], "left")
-            .select(SID, "store", "lon", "lat", "sales_area", "factor", "is_candidate"),
-            "scenario_stores")
+            .select(SID, "store", "lon", "lat", "sales_area", "factor", "is_candidate")
+        )
 
     # ---- the model ----------------------------------------------------------------
 
