@@ -27,29 +27,29 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE), "")
 
 
-def repeated_words(words: Column) -> Column:
+def runs_of_three(words: Column) -> Column:
+    """Hash of the three words that begin at each place."""
+    return F.when(F.size(words) < 3, F.array().cast("array<bigint>")).otherwise(F.transform(
+        F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.xxhash64(words[i], words[i + 1], words[i + 2])))
+
+
+def repeated_words(runs: Column) -> Column:
     """Words that lie in a run of three words found more than once in the text.
 
     Runs are sorted with their places; equal neighbours repeat. Their places, sorted again,
-    each cover up to three words.
+    each cover up to three words. Most texts repeat no run and need no sorting.
     """
-    grams = F.transform(F.sequence(F.lit(0), F.size(words) - 3),
-                        lambda i: F.xxhash64(words[i], words[i + 1], words[i + 2]))
-
-    def places(runs: Column) -> Column:
-        same = lambda x, i: (x["gram"] == F.get(runs, i - 1)["gram"]) | (x["gram"] == F.get(runs, i + 1)["gram"])
-        return F.array_sort(F.transform(F.filter(runs, lambda x, i: F.coalesce(same(x, i), F.lit(False))), lambda x: x["place"]))
+    def places(order: Column) -> Column:
+        same = lambda x, i: (x["run"] == F.get(order, i - 1)["run"]) | (x["run"] == F.get(order, i + 1)["run"])
+        return F.sort_array(F.transform(F.filter(order, lambda x, i: F.coalesce(same(x, i), F.lit(False))), lambda x: x["place"]))
 
     def covered(at: Column) -> Column:
         return F.aggregate(F.transform(at, lambda x, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - x, F.lit(3)))),
                            F.lit(0).cast("long"), lambda s, x: s + x)
 
-    def count(g: Column) -> Column:
-        runs = F.sort_array(F.transform(g, lambda x, i: F.struct(x.alias("gram"), i.alias("place"))))
-        return F.when(F.size(F.array_distinct(g)) == F.size(g), F.lit(0).cast("long")).otherwise(
-            _let(_let(runs, places), covered))
-
-    return F.when(F.size(words) < 4, F.lit(0).cast("long")).otherwise(_let(grams, count))
+    order = F.sort_array(F.transform(runs, lambda x, i: F.struct(x.alias("run"), i.alias("place"))))
+    return F.when(F.size(F.array_distinct(runs)) == F.size(runs), F.lit(0).cast("long")).otherwise(
+        _let(_let(order, places), covered))
 
 
 def _let(value: Column, use) -> Column:
@@ -84,23 +84,18 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(_sum(both) / 2, F.lit(0.0)))
 
 
-def language_references(measured: DataFrame) -> DataFrame:
-    """A row for each lang: its common words, their counts with that of all others, and its classes.
+def common_words(docs: DataFrame) -> DataFrame:
+    """A row for each lang: its most common words, and their counts followed by that of all others.
 
-    ``measured`` has lang, words and classes. The common words come from a sketch of bounded size
-    over all words; their counts are the sketch's.
+    The words and their counts come from a sketch of bounded size over all words.
     """
-    classes = measured.groupBy("lang").agg(
-        F.array(*[F.sum(F.col("classes")[i]) for i in range(6)]).alias("all_classes"),
-        F.sum(F.size("words")).cast("double").alias("all_words"))
-    top = measured.select("lang", F.explode("words").alias("word")).groupBy("lang").agg(
-        F.expr(f"approx_top_k(word, {COMMON}, 4096)").alias("top"))
-    joined = classes.join(top.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of")), "left").drop("of")
+    words = docs.select("lang", F.explode(F.split("text", WHITE)).alias("word")).filter("word <> ''")
+    top = words.groupBy("lang").agg(F.expr(f"approx_top_k(word, {COMMON}, 4096)").alias("top"),
+                                    F.count("*").cast("double").alias("all"))
     counts = F.transform("top", lambda x: x["count"].cast("double"))
-    return joined.select("lang", F.coalesce(F.transform("top", lambda x: x["item"]), F.array().cast("array<string>")).alias("common"),
-                         F.coalesce(F.concat(counts, F.array(F.col("all_words") - _sum(counts))), F.array(F.lit(0.0))).alias("all_common"),
-                         F.coalesce(F.array_max(F.transform("top", lambda x: F.octet_length(x["item"]))), F.lit(0)).alias("longest"),
-                         "all_classes")
+    return top.select(F.col("lang").alias("of"), F.transform("top", lambda x: x["item"]).alias("common"),
+                      F.concat(counts, F.array(F.greatest(F.col("all") - _sum(counts), F.lit(0.0)))).alias("all_common"),
+                      F.array_max(F.transform("top", lambda x: F.octet_length(x["item"]))).alias("longest"))
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -108,31 +103,32 @@ def judge(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs doc_id, text and lang; a null lang is a language of its own. Returns a row per
     input row: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed
-    (under 50 words, or over half of them in repeated runs), class_distance, word_distance and
-    kept. A null text has no words and fails.
+    (under 50 words, or over half of them in repeated runs), kept, class_distance and
+    word_distance. A null text has no words and fails.
     """
-    text = F.coalesce("text", F.lit(""))
-    measured = docs.select("doc_id", "lang", text.alias("text"), words_of(F.col("text")).alias("words"),
-                           character_classes(text).alias("classes"))
-    references = materialize(language_references(measured), "language-references").withColumnRenamed("lang", "of")
-    lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    words, common = F.col("words"), F.col("common")
+    docs = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
+    common = materialize(common_words(docs), "common-words")
+    words, frequent = F.col("words"), F.col("common")
     # Most words are longer than any common one, which is quicker to tell.
-    known = F.filter(words, lambda w: (F.octet_length(w) <= F.col("longest")) & F.array_contains(common, w))
+    known = F.filter(words, lambda w: (F.octet_length(w) <= F.col("longest")) & F.array_contains(frequent, w))
     own = _let(known, lambda k: F.concat(
-        F.transform(common, lambda c: F.size(F.filter(k, lambda w: w == c)).cast("double")),
+        F.transform(frequent, lambda c: (F.size(k) - F.size(F.array_remove(k, c))).cast("double")),
         F.array((F.size(words) - F.size(k)).cast("double"))))
-    n = F.size(words)
-    found = measured.join(references, F.col("lang").eqNullSafe(F.col("of"))).select(
-        "doc_id", n.cast("long").alias("n_words"),
-        (F.length("text") - F.col("classes")[1]).cast("long").alias("word_chars"),
+    lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    split = docs.withColumn("words", words_of(F.col("text"))).withColumn("runs", runs_of_three(words))
+    measured = materialize(split.join(common, F.col("lang").eqNullSafe(F.col("of")), "left").select(
+        "doc_id", "lang", F.size(words).cast("long").alias("n_words"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        repeated_words(words).alias("n_repeat_words"),
-        jensen_shannon(F.col("classes"), F.col("all_classes")).alias("class_distance"),
-        jensen_shannon(own, F.col("all_common")).alias("word_distance"))
+        repeated_words(F.col("runs")).alias("n_repeat_words"), character_classes(F.col("text")).alias("classes"),
+        F.coalesce(jensen_shannon(own, F.col("all_common")), F.lit(0.0)).alias("word_distance")), "measures")
+
+    of_lang = measured.groupBy(F.col("lang").alias("of")).agg(F.array(*[F.sum(F.col("classes")[i]) for i in range(6)]).alias("all_classes"))
+    found = measured.join(materialize(of_lang, "classes"), F.col("lang").eqNullSafe(F.col("of"))).withColumn(
+        "class_distance", jensen_shannon(F.col("classes"), F.col("all_classes")))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     odd = (F.col("n_words") >= LEAST_WORDS) & (
         (F.col("class_distance") > MOST_CLASS_DISTANCE) | (F.col("word_distance") > MOST_WORD_DISTANCE))
-    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    characters = _sum("classes") - F.col("classes")[1]
+    return found.select("doc_id", "n_words", characters.cast("long").alias("word_chars"), "n_symbols", "n_dup_lines", "n_repeat_words",
                         failed.alias("base_failed"), (~failed & ~odd).alias("kept"), "class_distance", "word_distance")
