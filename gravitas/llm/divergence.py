@@ -57,11 +57,19 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def character_classes(text: Column) -> Column:
-    """Characters by class: lower a-z, white space, upper A-Z, digits, other letters, the rest."""
-    sizes, rest = [], text
-    left = F.length(text)
-    for pattern in ("[a-z]+", WHITE, "[A-Z]+", "[0-9]+", r"[\p{L}\p{M}]+"):
+def without_lower(text: Column) -> Column:
+    """A text without a-z, which make up most of it."""
+    return F.regexp_replace(text, "[a-z]+", "")
+
+
+def character_classes(text: Column, bare: Column) -> Column:
+    """Characters by class: lower a-z, white space, upper A-Z, digits, other letters, the rest.
+
+    ``bare`` is the text without a-z.
+    """
+    rest, left = bare, F.length(bare)
+    sizes = [F.length(text) - left]
+    for pattern in (WHITE, "[A-Z]+", "[0-9]+", r"[\p{L}\p{M}]+"):
         rest = F.regexp_replace(rest, pattern, "")
         sizes.append(left - F.length(rest))
         left = F.length(rest)
@@ -115,12 +123,13 @@ def judge(docs: DataFrame) -> DataFrame:
         F.transform(frequent, lambda c: (F.size(k) - F.size(F.array_remove(k, c))).cast("double")),
         F.array((F.size(words) - F.size(k)).cast("double"))))
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    split = docs.withColumn("words", words_of(F.col("text"))).withColumn("runs", runs_of_three(words))
+    split = docs.withColumn("words", words_of(F.col("text"))).withColumn(
+        "runs", runs_of_three(words)).withColumn("bare", without_lower(F.col("text")))
     measured = materialize(split.join(common, F.col("lang").eqNullSafe(F.col("of")), "left").select(
         "doc_id", "lang", F.size(words).cast("long").alias("n_words"),
-        F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        F.regexp_count("bare", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("runs")).alias("n_repeat_words"), character_classes(F.col("text")).alias("classes"),
+        repeated_words(F.col("runs")).alias("n_repeat_words"), character_classes(F.col("text"), F.col("bare")).alias("classes"),
         F.coalesce(jensen_shannon(own, F.col("all_common")), F.lit(0.0)).alias("word_distance")), "measures")
 
     of_lang = measured.groupBy(F.col("lang").alias("of")).agg(F.array(*[F.sum(F.col("classes")[i]) for i in range(6)]).alias("all_classes"))
