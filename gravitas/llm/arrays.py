@@ -115,6 +115,13 @@ def shingle_sets(texts: list[bytes], size: int, lower: bool = True) -> Iterator[
         yield s[np.append(True, s[1:] != s[:-1])] if len(s) else s
 
 
+def parity(hashes: np.ndarray, words: int) -> np.ndarray:
+    """64 * ``words`` bits, of which each hash of a set flips one; ``words`` is a power of two."""
+    shift = np.uint64(64 - (64 * words).bit_length() + 1)
+    odd = np.bincount((hashes >> shift).astype(np.int64), minlength=64 * words).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64)
+
+
 def signed(h: np.ndarray) -> np.ndarray:
     """The same bits as Spark's signed bigint."""
     return h.view(np.int64)

@@ -48,6 +48,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.select("id", F.col("root").alias("component"))
 
 
+def least_overlap(percent: int, n: Column, m: Column) -> Column:
+    """The fewest common members with which sets of sizes ``n`` and ``m`` are ``percent`` % similar."""
+    return F.ceil(F.lit(percent) * (n + m) / F.lit(100.0 + percent) - F.lit(1e-6))
+
+
+def may_be_similar(percent: int, x: Column, y: Column, words: int) -> Column:
+    """Whether two sets can be ``percent`` % similar, from their sizes ``n`` and parity ``bits``.
+
+    Each member of a set flips one of 64 * ``words`` bits, so two sets differ in at least as many
+    members as their bits differ.
+    """
+    n, m = x["n"], y["n"]
+    apart = sum((F.bit_count(x["bits"][k].bitwiseXOR(y["bits"][k])) for k in range(words)), F.lit(0))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (apart <= n + m - 2 * least_overlap(percent, n, m))
+
+
 def link_groups(members: DataFrame, possible: Callable[[Column, Column], Column],
                 near: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(id, component) of the ids that ``near`` links inside the groups of ``members``.

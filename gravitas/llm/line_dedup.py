@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gravitas.llm import arrays
 from gravitas.llm.bpe import Batches
-from gravitas.llm.components import link_groups
+from gravitas.llm.components import link_groups, may_be_similar
 from gravitas.session import materialize
 
 #: Length of the character shingles. Shorter ones are common to unrelated lines of a language.
@@ -27,6 +27,8 @@ BANDS, ROWS = 12, 4
 #: Lines with fewer words are left alone: short sentences and headings repeat by nature.
 LEAST_WORDS = 5
 
+#: Size of the parity bits that bound how far two lines are apart, in 64-bit words.
+WORDS = 16
 #: Bits of the filter that holds which lines are wanted: 8 MB at any input size.
 FILTER_BITS = 1 << 26
 
@@ -137,7 +139,7 @@ def _wanted_bits(wanted: DataFrame) -> np.ndarray:
             bits[_slots(batch.column(0).to_numpy())] = True
         yield pa.RecordBatch.from_pydict({"bits": [np.packbits(bits).tobytes()]})
 
-    parts = wanted.mapInArrow(mark, "bits binary").rdd.map(lambda r: np.frombuffer(r[0], dtype=np.uint8))
+    parts = wanted.select("id").mapInArrow(mark, "bits binary").rdd.map(lambda r: np.frombuffer(r[0], dtype=np.uint8))
     return parts.treeAggregate(np.zeros(FILTER_BITS // 8, dtype=np.uint8), np.bitwise_or, np.bitwise_or, depth=3)
 
 
@@ -154,6 +156,20 @@ def _list_texts(least_words: int, bits):
     return run
 
 
+def _describe(batches: Batches) -> Batches:
+    """Adds the number of distinct shingles and their parity bits to lines (id, line)."""
+    for batch in batches:
+        lines, n, bits = batch.column(1).to_pylist(), [], []
+        for k in range(0, len(lines), 1000):
+            h, bounds = _shingles(lines[k : k + 1000])
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                own = np.unique(h[a:b])
+                n.append(len(own))
+                bits.append(arrays.parity(own, WORDS))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(n, pa.int32()), pa.array(bits, pa.list_(pa.int64()))],
+                                         names=["id", "line", "n", "bits"])
+
+
 def _compare(percent: int):
     def run(batches: Batches) -> Batches:
         for batch in batches:
@@ -180,12 +196,14 @@ def line_components(docs: DataFrame, percent: int = 80, least_words: int = LEAST
     # The line whose bands hold the most lines is the most typical of a group of near copies.
     crowd = shared.join(shared.groupBy("key").agg(F.count("*").alias("size")), "key")
     ranks = crowd.groupBy("id").agg((-F.sum("size")).alias("rank"))
-    members = materialize(shared.join(ranks, "id").select("key", "id", "rank", F.lit(0).alias("info")), "members")
 
-    wanted = materialize(members.select("id").distinct(), "wanted")
+    wanted = materialize(ranks, "wanted")
     bits = docs.sparkSession.sparkContext.broadcast(_wanted_bits(wanted))
     lines = docs.select("text").mapInArrow(_list_texts(least_words, bits), "id long, line binary")
-    texts = materialize(lines.join(wanted, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")), "line-texts")
+    texts = materialize(lines.join(wanted, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line"))
+                        .mapInArrow(_describe, "id long, line binary, n int, bits array<long>"), "line-texts")
+    sets = texts.select("id", F.struct("n", "bits").alias("info"))
+    members = materialize(shared.join(wanted, "id").join(sets, "id").select("key", "id", "rank", "info"), "members")
 
     def near(pairs: DataFrame) -> DataFrame:
         once = pairs.select("a", "b").distinct()
@@ -193,7 +211,7 @@ def line_components(docs: DataFrame, percent: int = 80, least_words: int = LEAST
             once = once.join(texts.select(F.col("id").alias(c), F.col("line").alias(f"{c}_line")), c)
         return once.select("a", "b", "a_line", "b_line").mapInArrow(_compare(percent), "a long, b long")
 
-    return link_groups(members, lambda x, y: F.lit(True), near)
+    return link_groups(members, lambda x, y: may_be_similar(percent, x, y, WORDS), near)
 
 
 def dedup_lines(docs: DataFrame, percent: int = 80, least_words: int = LEAST_WORDS) -> DataFrame:

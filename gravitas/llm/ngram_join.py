@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gravitas.llm import arrays
-from gravitas.llm.components import link_groups
+from gravitas.llm.components import least_overlap, link_groups, may_be_similar
 from gravitas.session import materialize
 
 # Counters for the frequency of n-grams. Their number is fixed (4 MB), so the table can go to
@@ -26,8 +26,7 @@ from gravitas.session import materialize
 COUNTERS = 1 << 20
 # Class keys that a task remembers, so that it sends the prefix of repeated texts once.
 REMEMBERED = 1 << 20
-# Each n-gram of a set flips one of 64 * WORDS bits. Two sets differ in at least as many n-grams
-# as their bits differ, which bounds their distance without their suffixes.
+# Size of the parity bits that bound how far two sets are apart, in 64-bit words.
 WORDS = 4
 
 
@@ -63,8 +62,7 @@ def _describe(size: int):
                     n.append(len(s))
                     key.append(arrays.mix(s).sum(dtype=np.uint64))
                     check.append(arrays.mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-                    odd = np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=64 * WORDS).astype(np.uint8) & 1
-                    bits.append(np.packbits(odd).view(np.int64))
+                    bits.append(arrays.parity(s, WORDS))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, len(texts)), pa.array(n, pa.int64()),
                     pa.array(arrays.signed(np.array(key, dtype=np.uint64))),
@@ -124,11 +122,6 @@ def _compare(size: int, percent: int):
     return run
 
 
-def _least_overlap(percent: int, a: Column, b: Column) -> Column:
-    """The fewest common n-grams with which sets of sizes ``a`` and ``b`` link."""
-    return F.ceil(F.lit(percent) * (a + b) / F.lit(100.0 + percent) - F.lit(1e-6))
-
-
 def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``size``-word n-grams are at least ``percent`` % similar.
 
@@ -165,13 +158,11 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     def possible(x: Column, y: Column) -> Column:
         """Filters on length, on position and on the distance of the sets."""
         n, m, i, j = x["n"], y["n"], x["place"], y["place"]
-        least = _least_overlap(percent, n, m)
-        apart = sum((F.bit_count(x["bits"][k].bitwiseXOR(y["bits"][k])) for k in range(WORDS)), F.lit(0))
-        return ((100 * F.least(n, m) >= percent * F.greatest(n, m))
-                & (F.least(i, j) + F.least(n - i, m - j) >= least) & (apart <= n + m - 2 * least))
+        return may_be_similar(percent, x, y, WORDS) & (
+            F.least(i, j) + F.least(n - i, m - j) >= least_overlap(percent, n, m))
 
     def near(pairs: DataFrame) -> DataFrame:
-        least = _least_overlap(percent, F.col("n"), F.col("m"))
+        least = least_overlap(percent, F.col("n"), F.col("m"))
         # The first common n-gram bounds what can follow it.
         once = (pairs.groupBy("a", "b").agg(
                     F.min("a_info.n").alias("n"), F.min("b_info.n").alias("m"),
