@@ -48,8 +48,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document and the text that they decode to."""
-    vocabulary = jobs.tokenizer()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.round_trip(docs, jobs.tokenizer()).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "text")
 
 

@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame
 
 from gravitas.llm import arrays
 
-# Distinct pieces whose ids a task remembers before it starts afresh.
-REMEMBERED = 1 << 20
+# Distinct pieces whose ids a task remembers before it starts afresh: about 100 bytes each.
+REMEMBERED = 1 << 19
+# Ids that are decoded at a time, which bounds a task's memory.
+GROUP_IDS = 500_000
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
 
@@ -161,7 +163,9 @@ def _spread(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nda
 class Encoder:
     """Encodes groups of texts and remembers the ids of their pieces."""
 
-    def __init__(self, vocabulary: Vocabulary, encode_pieces: Callable[[list[str]], list[list[int]]] | None = None):
+    def __init__(self, vocabulary: Vocabulary, encode_pieces: Callable[[list[str]], list[list[int]]] | None = None,
+                 remembered: int = REMEMBERED):
+        self.remembered = remembered
         self.special = vocabulary.special
         self.encode_pieces = encode_pieces or (lambda pieces: [vocabulary.merge(p.encode()) for p in pieces])
         self.forget()
@@ -207,7 +211,7 @@ class Encoder:
         hashes, where, which = np.unique(arrays.span_hashes(codes.astype(np.uint64) + np.uint64(1), starts, ends),
                                          return_index=True, return_inverse=True)
         keys = hashes.tolist()
-        if len(self.place) + len(keys) > REMEMBERED:
+        if len(self.place) + len(keys) > self.remembered:
             self.forget()
         new = [i for i, h in enumerate(keys) if h not in self.place]
         if new:
@@ -229,7 +233,7 @@ def encode_batches(vocabulary: Vocabulary, **how) -> Callable[[Batches], Batches
     def run(batches: Batches) -> Batches:
         encoder = Encoder(vocabulary, **how)
         for batch in batches:
-            for first, texts in arrays.groups(batch.column("text")):
+            for first, texts in arrays.groups(batch.column("text"), arrays.GROUP_BYTES // 2):
                 ids, bounds = encoder.encode(texts)
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.view(np.int32)))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(texts)), lists],
@@ -246,13 +250,19 @@ def decode_batches(vocabulary: Vocabulary) -> Callable[[Batches], Batches]:
         starts = np.cumsum(lengths) - lengths
         strings = np.frombuffer(b"".join(vocabulary.strings), dtype=np.uint8)
         for batch in batches:
-            lists = batch.column("ids").fill_null([])
-            ids = lists.flatten().to_numpy()
-            per_text = lists.value_lengths().to_numpy()
-            data = _spread(strings, starts[ids], lengths[ids]).tobytes()
-            ends = np.concatenate([[0], np.cumsum(lengths[ids])])[np.cumsum(per_text)].tolist()
-            texts = [data[a:b].decode("utf-8", "replace") for a, b in zip([0, *ends], ends)]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
+            sizes = np.cumsum(batch.column("ids").fill_null([]).value_lengths().to_numpy())
+            first = 0
+            while first < len(sizes):
+                # Rows of about GROUP_IDS ids, and one at least.
+                before = sizes[first - 1] if first else 0
+                stop = max(first + 1, int(np.searchsorted(sizes, before + GROUP_IDS)))
+                part = batch.slice(first, stop - first)
+                ids = part.column("ids").fill_null([]).flatten().to_numpy()
+                data = _spread(strings, starts[ids], lengths[ids]).tobytes()
+                ends = np.concatenate([[0], np.cumsum(lengths[ids])])[sizes[first:stop] - before].tolist()
+                texts = [data[a:b].decode("utf-8", "replace") for a, b in zip([0, *ends], ends)]
+                yield part.append_column("text", pa.array(texts, pa.string()))
+                first = stop
 
     return run
 
@@ -273,6 +283,14 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         decode_batches(vocabulary), f"doc_id {kind}, ids array<int>, text string")
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """doc_id, ids and the text decoded from them, in one pass over the texts."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: decode_batches(vocabulary)(encode_batches(vocabulary)(batches)),
+        f"doc_id {kind}, ids array<int>, text string")
+
+
 def round_trip_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encode and decode every text; return each row's token count and digests of both results.
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gravitas.llm import arrays
-from gravitas.llm.bpe import Batches, Encoder, Vocabulary
+from gravitas.llm.bpe import REMEMBERED, Batches, Encoder, Vocabulary
 from gravitas.session import materialize, run_folder
 
 LENGTH = 2048
@@ -43,7 +43,7 @@ def library_encoder(vocabulary: Vocabulary) -> Encoder:
         # One call for a run of pieces: the library's threads are left to Spark.
         return [tokenizer.encode(p, add_special_tokens=False).ids for p in pieces]
 
-    return Encoder(vocabulary, encode)
+    return Encoder(vocabulary, encode, remembered=2 * REMEMBERED)
 
 
 def _schema(vocabulary: Vocabulary, length: int) -> pa.Schema:

@@ -41,6 +41,7 @@ def test_texts_survive_the_round_trip(docs, vocabulary, library):
     got = bpe.decode(bpe.encode(docs, vocabulary), vocabulary).collect()
     text = lambda i: (i is None, i or 0)
     assert sorted((text(r["doc_id"]), r["text"]) for r in got) == sorted((text(r[0]), r[1] or "") for r in documents())
+    assert sorted(map(str, got)) == sorted(map(str, bpe.round_trip(docs, vocabulary).collect()))
     digests = {r["doc_id"]: r for r in bpe.round_trip_digests(docs, vocabulary).collect()}
     for r in (r for r in documents() if r[0] not in (None, 6)):
         ids = library.encode(r[1] or "", add_special_tokens=False).ids
