@@ -24,7 +24,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Take out repeated lines, and documents of which they leave no line of five words."""
     left = line_dedup.dedup_lines(docs)
     long_line = F.exists(F.split("text", "\n"), lambda x: F.size(F.array_remove(
-        F.split(x, r"[\x20\x09-\x0D]+"), "")) >= line_dedup.LEAST_WORDS)
+        F.split(x, r"[\x20\x09-\x0D]+"), "")) >= 5)
     return left.filter((F.col("n_removed") == 0) | long_line).select(
         *[F.length("text").cast("long").alias("n_chars") if c == "n_chars" else c for c in docs.columns])
 

@@ -24,8 +24,6 @@ from gravitas.session import materialize
 SHINGLE = 10
 #: BANDS bands of ROWS hashes: lines that are 80 % similar share one with a chance of 99.8 %.
 BANDS, ROWS = 12, 4
-#: Lines with fewer words are left alone: short sentences and headings repeat by nature.
-LEAST_WORDS = 5
 
 #: Size of the parity bits that bound how far two lines are apart, in 64-bit words.
 WORDS = 16
@@ -35,10 +33,9 @@ FILTER_BITS = 1 << 26
 _SALTS = (arrays.mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
 
-def _plain(line: bytes) -> tuple[int, bytes]:
-    """Number of words, and the line with single spaces and A-Z as a-z."""
-    words = line.lower().split()
-    return len(words), b" ".join(words)
+def _plain(line: bytes) -> bytes:
+    """The line with single spaces and A-Z as a-z; empty if it is blank."""
+    return b" ".join(line.lower().split())
 
 
 def _hash(line: bytes) -> int:
@@ -75,38 +72,32 @@ def band_keys(lines: list[bytes]) -> np.ndarray:
     return keys
 
 
-def _list_lines(least_words: int):
-    """(doc, doc_id, text) to a row for each line that counts."""
-
-    def run(batches: Batches) -> Batches:
-        for batch in batches:
-            for first, texts in arrays.groups(batch.column(2)):
-                of, number, hashes = [], [], []
-                for i, t in enumerate(texts):
-                    for k, line in enumerate(t.split(b"\n")):
-                        n, plain = _plain(line)
-                        if n >= least_words:
-                            of.append(first + i)
-                            number.append(k)
-                            hashes.append(_hash(plain))
-                rows = pa.array(of, pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(number, pa.int32()),
-                     pa.array(hashes, pa.int64())], names=["doc", "doc_id", "line", "hash"])
-
-    return run
+def _list_lines(batches: Batches) -> Batches:
+    """(doc, doc_id, text) to a row for each line that is not blank."""
+    for batch in batches:
+        for first, texts in arrays.groups(batch.column(2)):
+            of, number, hashes = [], [], []
+            for i, t in enumerate(texts):
+                for k, line in enumerate(t.split(b"\n")):
+                    if plain := _plain(line):
+                        of.append(first + i)
+                        number.append(k)
+                        hashes.append(_hash(plain))
+            rows = pa.array(of, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(number, pa.int32()),
+                 pa.array(hashes, pa.int64())], names=["doc", "doc_id", "line", "hash"])
 
 
-def _fresh(batches: Batches, least_words: int) -> Iterator[tuple[list[int], list[bytes]]]:
-    """Hashes and texts of the lines that count; those that a task remembers are left out."""
+def _fresh(batches: Batches) -> Iterator[tuple[list[int], list[bytes]]]:
+    """Hashes and texts of the lines that are not blank; those that a task remembers are left out."""
     seen: set[int] = set()
     for batch in batches:
         for _, texts in arrays.groups(batch.column(0)):
             hashes, lines = [], []
             for t in texts:
                 for line in t.split(b"\n"):
-                    n, plain = _plain(line)
-                    if n >= least_words and (h := _hash(plain)) not in seen:
+                    if (plain := _plain(line)) and (h := _hash(plain)) not in seen:
                         seen.add(h)
                         hashes.append(h)
                         lines.append(plain)
@@ -116,14 +107,11 @@ def _fresh(batches: Batches, least_words: int) -> Iterator[tuple[list[int], list
                 yield hashes, lines
 
 
-def _list_bands(least_words: int):
-    def run(batches: Batches) -> Batches:
-        for hashes, lines in _fresh(batches, least_words):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(arrays.signed(band_keys(lines).ravel())), pa.array(np.repeat(hashes, BANDS))],
-                names=["key", "id"])
-
-    return run
+def _list_bands(batches: Batches) -> Batches:
+    for hashes, lines in _fresh(batches):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(arrays.signed(band_keys(lines).ravel())), pa.array(np.repeat(hashes, BANDS))],
+            names=["key", "id"])
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -143,12 +131,12 @@ def _wanted_bits(wanted: DataFrame) -> np.ndarray:
     return parts.treeAggregate(np.zeros(FILTER_BITS // 8, dtype=np.uint8), np.bitwise_or, np.bitwise_or, depth=3)
 
 
-def _list_texts(least_words: int, bits):
+def _list_texts(bits):
     """The lines that may be wanted."""
 
     def run(batches: Batches) -> Batches:
         known = np.unpackbits(bits.value).view(bool)
-        for hashes, lines in _fresh(batches, least_words):
+        for hashes, lines in _fresh(batches):
             keep = pa.array(known[_slots(np.array(hashes))])
             yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(lines, pa.binary())],
                                              names=["id", "line"]).filter(keep)
@@ -186,9 +174,9 @@ def _compare(percent: int):
     return run
 
 
-def line_components(docs: DataFrame, percent: int = 80, least_words: int = LEAST_WORDS) -> DataFrame:
+def line_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(id, component) of the line hashes in ``docs`` (text) that have near copies."""
-    bands = docs.select("text").mapInArrow(_list_bands(least_words), "key long, id long")
+    bands = docs.select("text").mapInArrow(_list_bands, "key long, id long")
     group = Window.partitionBy("key")
     shared = materialize(
         bands.withColumn("low", F.min("id").over(group)).withColumn("high", F.max("id").over(group))
@@ -199,7 +187,7 @@ def line_components(docs: DataFrame, percent: int = 80, least_words: int = LEAST
 
     wanted = materialize(ranks, "wanted")
     bits = docs.sparkSession.sparkContext.broadcast(_wanted_bits(wanted))
-    lines = docs.select("text").mapInArrow(_list_texts(least_words, bits), "id long, line binary")
+    lines = docs.select("text").mapInArrow(_list_texts(bits), "id long, line binary")
     texts = materialize(lines.join(wanted, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line"))
                         .mapInArrow(_describe, "id long, line binary, n int, bits array<long>"), "line-texts")
     sets = texts.select("id", F.struct("n", "bits").alias("info"))
@@ -214,20 +202,21 @@ def line_components(docs: DataFrame, percent: int = 80, least_words: int = LEAST
     return link_groups(members, lambda x, y: may_be_similar(percent, x, y, WORDS), near)
 
 
-def dedup_lines(docs: DataFrame, percent: int = 80, least_words: int = LEAST_WORDS) -> DataFrame:
+def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, exactly or nearly.
 
     Lines are near copies when their sets of 10-character shingles are at least ``percent`` %
     similar; case and the width of white space don't count. Of all lines connected by such links
-    the first one stays, by doc_id (null first) and place in the text. Lines with fewer than
-    ``least_words`` words always stay. All columns are returned, with the remaining lines as
-    text, and with n_lines and n_removed (long; before and of the removal) added or replaced.
+    the first one stays, by doc_id (null first) and place in the text. Lines of fewer than 10
+    characters repeat only if they are equal; blank lines always stay. All columns are returned,
+    with the remaining lines as text, and with n_lines and n_removed (long; before and of the
+    removal) added or replaced.
     A null text stays null and has no lines. Rows equal in doc_id and text are treated alike.
     """
     docs = docs.drop("n_lines", "n_removed")
     lines = materialize(docs.select(F.xxhash64("doc_id", "text").alias("doc"), F.col("doc_id").cast("long"), "text").mapInArrow(
-        _list_lines(least_words), "doc long, doc_id long, line int, hash long"), "lines")
-    near = line_components(docs, percent, least_words)
+        _list_lines, "doc long, doc_id long, line int, hash long"), "lines")
+    near = line_components(docs, percent)
     lines = lines.join(near, lines.hash == near.id, "left").select(
         F.coalesce("component", "hash").alias("component"), F.struct("doc_id", "doc", "line").alias("at"))
     firsts = lines.groupBy("component").agg(F.min("at").alias("first"), F.max("at").alias("last")).filter(

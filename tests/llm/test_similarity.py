@@ -5,7 +5,7 @@ from __future__ import annotations
 from itertools import combinations
 
 from gravitas.llm.components import connected_components
-from gravitas.llm.line_dedup import LEAST_WORDS, dedup_lines
+from gravitas.llm.line_dedup import dedup_lines
 from gravitas.llm.ngram_join import ngram_components
 from tests.llm.rows import Groups, documents, lower, words
 
@@ -45,7 +45,7 @@ def line_shingles(line):
 def test_repeated_lines_match_all_pairs(docs):
     rows = sorted({(r[0], r[1]) for r in documents() if r[1] is not None and r[0] is not None})
     found = docs.filter("doc_id is not null").distinct()
-    lines = [(d, t, k, x) for d, t in rows for k, x in enumerate(t.split("\n")) if len(x.split()) >= LEAST_WORDS]
+    lines = [(d, t, k, x) for d, t in rows for k, x in enumerate(t.split("\n")) if words(x)]
     groups = Groups()
     for a, b in combinations(lines, 2):
         x, y = line_shingles(a[3]), line_shingles(b[3])
@@ -60,6 +60,14 @@ def test_repeated_lines_match_all_pairs(docs):
     assert removed[33] == 4 and removed[0] == 0
 
 
+def test_short_lines_and_lines_without_spaces_repeat_too(spark):
+    long = "昔々ある所にお爺さんとお婆さんが住んでいました。お爺さんは山へ柴刈りに行きました"
+    rows = [(1, f"All rights reserved.\nHome\n\n{long}。"), (2, f"all  rights reserved.\nHouse\n\n{long}！"), (3, "Home\nyes\nYes")]
+    got = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: (r["text"], r["n_removed"]) for r in got.collect()} == {
+        1: (rows[0][1], 0), 2: ("House\n", 2), 3: ("yes", 2)}
+
+
 def test_lines_of_odd_rows(docs, no_docs):
     got = dedup_lines(docs)
     assert got.count() == docs.count()
