@@ -21,11 +21,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out repeated lines, and documents of which they leave no line of five words."""
+    """Take out repeated lines, and documents of which they leave only blank lines or none."""
     left = line_dedup.dedup_lines(docs)
-    long_line = F.exists(F.split("text", "\n"), lambda x: F.size(F.array_remove(
-        F.split(x, r"[\x20\x09-\x0D]+"), "")) >= 5)
-    return left.filter((F.col("n_removed") == 0) | long_line).select(
+    return left.filter((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(
         *[F.length("text").cast("long").alias("n_chars") if c == "n_chars" else c for c in docs.columns])
 
 
