@@ -92,6 +92,28 @@ def test_licence_notices_are_found_in_any_wording_near_enough(spark, docs):
     assert licenses.find_notices(docs).collect() == []
 
 
+def test_licence_notices_tell_names_and_versions(spark):
+    header = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation{} of the License, or (at your option) any later version."
+    texts = {
+        "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2",
+                    header.format("General Public License", "; either version 2"),
+                    "under the terms of version 2 of the GNU General Public License as published by the Free Software Foundation"],
+        "GPL-3.0": [header.format("General Public License", ", either version 3")],
+        "LGPL-2.1": [header.format("Lesser General Public License", "; either version 2.1")],
+        "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License v3.0"],
+        "AGPL-3.0": [header.format("Affero General Public License", ", either version 3")],
+        "GPL": ["It is licensed under the GNU General Public License."],
+        "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0"],
+        "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1"],
+        "ISC": ["Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+                "granted, provided that the above copyright notice and this permission notice appear in all copies."],
+        "Unlicense": ["This is free and unencumbered software released into the public domain."],
+        "CC-BY-SA-3.0": ["Licensed under CC BY-SA 3.0"]}
+    rows = [(i, t, name) for i, (name, t) in enumerate((n, t) for n, ts in texts.items() for t in ts)]
+    got = licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string, name string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in got) == [(i, name) for i, _, name in rows]
+
+
 def test_sketches_merge_and_tell_containment(docs):
     s = sketch.sketch
     left, right = F.lit("alpha beta gamma delta epsilon zeta eta theta"), F.col("text")
