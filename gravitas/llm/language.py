@@ -95,7 +95,7 @@ def _clusters(x: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE, clusters: int = CLUSTERS) -> LanguageModel:
-    """Fit on at most ``sample`` texts of each language in ``labelled`` (text, lang).
+    """Fit on at most ``sample`` distinct texts of each language in ``labelled`` (text, lang).
 
     Rows with a null text or lang, or without letters, teach nothing. The sample is the same in
     every run: the texts of the lowest hashes. Only feature counts of the sample reach the driver.
@@ -103,8 +103,8 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, clusters: int = CLUSTERS) ->
     hashed = labelled.select("lang", F.xxhash64("text").alias("pick"), "text").filter(
         "lang is not null and text is not null")
     order = Window.partitionBy("lang").orderBy("pick")
-    picks = (hashed.select("lang", "pick").withColumn("rank", F.row_number().over(order))
-             .filter(F.col("rank") <= sample).select("lang", "pick").distinct())
+    picks = (hashed.select("lang", "pick").distinct().withColumn("rank", F.row_number().over(order))
+             .filter(F.col("rank") <= sample).select("lang", "pick"))
     # Languages times sample rows of a name and a number: small at any input size.
     chosen = hashed.join(F.broadcast(picks), ["lang", "pick"]).select("lang", "pick", "text")
 

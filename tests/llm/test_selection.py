@@ -28,6 +28,12 @@ def test_languages_of_odd_rows(docs, no_docs):
     assert [r[0] for r in unknown] == ["und"]
 
 
+def test_copies_of_a_text_take_no_places_in_the_sample(spark):
+    rows = [(r[1], ("en", "de")[i % 2]) for i, r in enumerate(documents()[:20])]
+    once, often = (language.fit(spark.createDataFrame(rows * n, "text string, lang string"), sample=5) for n in (1, 5))
+    assert [*once.owners] == [*often.owners] and once.least == pytest.approx(often.least, abs=1e-3)
+
+
 def base(text):
     w, lines = words(text), [x for x in (text or "").split("\n") if words(x)]
     runs = Counter(zip(w, w[1:], w[2:]))
