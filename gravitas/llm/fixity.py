@@ -23,14 +23,16 @@ def _digest(parts: Column) -> Column:
 def record_digests(records: DataFrame) -> DataFrame:
     """(file, offset, length, digest) of each record; ``records`` has file, offset and content.
 
-    Rows that repeat an offset make one entry, which tells their number and two of their digests.
+    Rows that repeat an offset make one entry, which tells their number, two of their digests and a sum over all.
     A null content counts as empty, with a digest of its own.
     """
     one = records.select("file", F.col("offset").cast("long"), F.coalesce(F.octet_length("content"), F.lit(0)).cast("long").alias("length"),
                          F.coalesce(F.sha2(F.col("content").cast("binary"), 256), F.lit("null")).alias("digest"))
     return one.groupBy("file", "offset").agg(
         F.max("length").alias("length"),
-        F.when(F.count("*") == 1, F.min("digest")).otherwise(F.concat_ws(" ", F.min("digest"), F.max("digest"), F.count("*").cast("string"))).alias("digest"))
+        F.when(F.count("*") == 1, F.min("digest")).otherwise(F.concat_ws(
+            " ", F.min("digest"), F.max("digest"), F.count("*").cast("string"),
+            F.sum(F.xxhash64("digest").cast("decimal(20,0)")).cast("string"))).alias("digest"))
 
 
 def _up(nodes: DataFrame, size: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,3 +145,10 @@ def test_audit_finds_every_difference(spark):
     assert got == {(*place(17), "changed"), (*place(101), "missing"), (*place(150), "missing"), (place(150)[0], place(150)[1] + 1, "extra")}
     assert fixity.audit(a, a).collect() == []
     assert fixity.audit(a.limit(0), a.limit(0)).collect() == []
+
+
+def test_audit_sees_a_change_in_any_row_of_an_offset(spark):
+    low, one, other, high = sorted("abcd", key=lambda x: sha256(x.encode()).hexdigest())
+    a, b = (spark.createDataFrame([("f", 0, x) for x in (low, middle, high)], "file string, offset long, content string") for middle in (one, other))
+    assert [(r["offset"], r["problem"]) for r in fixity.audit(a, b).collect()] == [(0, "changed")]
+    assert fixity.audit(a, a.orderBy("content")).collect() == []
