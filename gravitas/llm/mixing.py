@@ -31,7 +31,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
     """A row for each source: source, source_size and target.
 
     Sources in code point order, null last, weigh ``weights`` in turn and share the total size.
-    No target passes ``most`` times its source; what is over is shared again by weight.
+    No target passes ``most`` times its source; what is over is shared again by weight. Sources
+    that reach their caps at the same share count alike, in any order.
     """
     turn = F.lit(list(map(float, weights)))
     order = Window.orderBy(F.col("source").asc_nulls_last())  # one row for each source
@@ -45,7 +46,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
         F.sum("cap").over(fill.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     share = left / F.sum("weight").over(fill.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     sources = sources.withColumn("per_cap", F.col("cap") / F.col("weight")).withColumn("share", share)
-    level = F.min(F.when(F.col("per_cap") >= F.col("share"), F.struct("per_cap", "share"))).over(every)["share"]
+    # The share falls from the first source that its cap leaves room for, so the largest one holds for all of them.
+    level = F.max(F.when(F.col("per_cap") >= F.col("share"), F.col("share"))).over(every)
     return sources.select("source", "source_size", F.least("cap", F.coalesce(level * F.col("weight"), "cap")).alias("target"))
 
 

@@ -59,6 +59,25 @@ def test_texts_unlike_their_language_go(spark):
     assert {r["doc_id"] for r in got.filter("not kept").collect()} == {90, 91}
 
 
+def plain_targets(sizes, weights, most):
+    """Targets of sources in order: share by weight, fix those over their caps, share the rest again."""
+    want, total = {}, sum(sizes)
+    while True:
+        free = [i for i in range(len(sizes)) if i not in want]
+        share = (total - sum(want.values())) / max(1, sum(weights[i % len(weights)] for i in free))
+        over = {i: most * sizes[i] for i in free if share * weights[i % len(weights)] > most * sizes[i]}
+        if not over:
+            return [want.get(i, share * weights[i % len(weights)]) for i in range(len(sizes))]
+        want |= over
+
+
+@pytest.mark.parametrize("sizes", [[600] * 6, [600, 1200], [600, 1200, 1800, 10], [0, 0], [5], [1, 1, 1, 900, 7, 0]])
+def test_targets_of_sources_that_tie(spark, sizes):
+    rows = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)], "source string, size long")
+    got = {r["source"]: r["target"] for r in mixing.source_targets(rows, (1, 2, 3), 3).collect()}
+    assert [got[f"s{i}"] for i in range(len(sizes))] == pytest.approx(plain_targets(sizes, (1, 2, 3), 3))
+
+
 def test_mix_comes_near_its_targets(docs, no_docs):
     got = mixing.mix_sources(docs).collect()
     sizes, taken, largest = defaultdict(int), defaultdict(int), defaultdict(int)
