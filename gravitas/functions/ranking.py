@@ -10,9 +10,13 @@ size is fixed by the parameter, not by the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 
 def rank_desc(df: DataFrame, value: str, name: str = "rank", buckets: int = 256) -> DataFrame:
     """Add ``name`` = 1 + the number of rows whose ``value`` is larger (ties share a rank).
@@ -88,3 +92,25 @@ def row_number_by_distance(df: DataFrame, group: str, distance: str, tie: str, n
         .withColumn(name, (F.row_number().over(inside) + F.col("_before")).cast("int"))
         .drop("_band", "_before")
     )
+
+
+def number_in_order(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
+    """Add ``name`` = position of the row in its group by ``order``, from 1; the table is written sorted.
+
+    Equivalent to ``row_number()`` over the group, for groups of any size: Spark sorts all rows by
+    group and ``order`` over ranges that it fits to the data, and each range's first rows go on
+    with the count of their group's rows in the ranges before. Rows that ``order`` leaves equal
+    come in any order. A NULL group is a group of its own.
+    """
+    place = F.monotonically_increasing_id()  # the number of the range, then that of the row in it
+    rows = materialize(df.sort(*group, *order).withColumn("_place", place), "sorted").withColumn(
+        "_range", F.shiftright("_place", 33))
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each range and each group that begins in it.
+    ranges = rows.groupBy(*group, "_range").agg(F.min("_place").alias("_first"), F.count("*").alias("_rows")).select(
+        F.col("_range").alias("_of"), *[F.col(g).alias(f"_of_{g}") for g in group],
+        (F.coalesce(F.sum("_rows").over(before), F.lit(0)) + 1 - F.col("_first")).alias("_add"))
+    same = F.col("_range") == F.col("_of")
+    for g in group:
+        same &= F.col(g).eqNullSafe(F.col(f"_of_{g}"))
+    return rows.join(ranges, same).select(*df.columns, (F.col("_place") + F.col("_add")).alias(name))
