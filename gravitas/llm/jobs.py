@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gravitas.llm import bpe, divergence, language, licenses, line_dedup, mixing, ngram_join, token_files
+from gravitas.llm import bpe, divergence, language, licenses, line_dedup, mixing, ngram_join, token_files, toxicity, vector_codes
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -65,3 +66,20 @@ def text_quality(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices found in all documents."""
     return licenses.find_notices(documents(spark, root))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of each document to be toxic, by a model fitted on two thirds of the labelled ones."""
+    docs = documents(spark, root).select("doc_id", "text").withColumn("held_out", toxicity.held_out(F.col("doc_id")))
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
+    model = toxicity.fit(docs.filter("not held_out").join(labels, "doc_id"))
+    return toxicity.score(docs, model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def vector_compression(spark: SparkSession, root: str) -> DataFrame:
+    """Codes of all embeddings with their errors, and a digest of the codebooks."""
+    codes, books = vector_codes.compress(spark.read.parquet(f"{root}/embeddings.parquet").select("vec_id", "embedding", "label"))
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return vector_codes.with_label_errors(codes.drop("embedding")).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
