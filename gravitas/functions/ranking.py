@@ -94,6 +94,27 @@ def row_number_by_distance(df: DataFrame, group: str, distance: str, tie: str, n
     )
 
 
+def _sorted_ranges(df: DataFrame, group: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """``df``, written in order of group and ``order``, with each row's range of the sort and its place in it."""
+    place = F.monotonically_increasing_id()  # the number of the range, then that of the row in it
+    return materialize(df.sort(*group, *order).withColumn("_place", place), "sorted").withColumn(
+        "_range", F.shiftright("_place", 33))
+
+
+def _with_total_before(rows: DataFrame, group: Sequence[str], value: Column) -> DataFrame:
+    """``rows`` with _first, the first place of the row's group in its range, and _before, the
+    group's total of ``value`` in all ranges before."""
+    before = Window.partitionBy(*[f"_of_{g}" for g in group]).orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each range and each group that begins in it.
+    ranges = rows.groupBy(F.col("_range").alias("_of"), *[F.col(g).alias(f"_of_{g}") for g in group]).agg(
+        F.min("_place").alias("_first"), F.sum(value).alias("_total")).withColumn(
+        "_before", F.coalesce(F.sum("_total").over(before), F.lit(0)))
+    same = F.col("_range") == F.col("_of")
+    for g in group:
+        same &= F.col(g).eqNullSafe(F.col(f"_of_{g}"))
+    return rows.join(ranges, same)
+
+
 def number_in_order(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
     """Add ``name`` = position of the row in its group by ``order``, from 1; the table is written sorted.
 
@@ -102,15 +123,15 @@ def number_in_order(df: DataFrame, group: Sequence[str], order: Sequence[str | C
     with the count of their group's rows in the ranges before. Rows that ``order`` leaves equal
     come in any order. A NULL group is a group of its own.
     """
-    place = F.monotonically_increasing_id()  # the number of the range, then that of the row in it
-    rows = materialize(df.sort(*group, *order).withColumn("_place", place), "sorted").withColumn(
-        "_range", F.shiftright("_place", 33))
-    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    # One row for each range and each group that begins in it.
-    ranges = rows.groupBy(*group, "_range").agg(F.min("_place").alias("_first"), F.count("*").alias("_rows")).select(
-        F.col("_range").alias("_of"), *[F.col(g).alias(f"_of_{g}") for g in group],
-        (F.coalesce(F.sum("_rows").over(before), F.lit(0)) + 1 - F.col("_first")).alias("_add"))
-    same = F.col("_range") == F.col("_of")
-    for g in group:
-        same &= F.col(g).eqNullSafe(F.col(f"_of_{g}"))
-    return rows.join(ranges, same).select(*df.columns, (F.col("_place") + F.col("_add")).alias(name))
+    rows = _with_total_before(_sorted_ranges(df, group, order), group, F.lit(1))
+    return rows.select(*df.columns, (F.col("_place") - F.col("_first") + F.col("_before") + 1).alias(name))
+
+
+def running_total(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], value: str, name: str) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over the row and all before it in its group by ``order``.
+
+    As :func:`number_in_order`, no group is ever sorted or summed in one task.
+    """
+    rows = _with_total_before(_sorted_ranges(df, group, order), group, F.col(value))
+    inside = Window.partitionBy("_range", *group).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.select(*df.columns, (F.sum(value).over(inside) + F.col("_before")).alias(name))

@@ -32,6 +32,8 @@ ALL_FORMATS = "--todos--"
 PROXIMITY_M = 500.0
 # Salts spreading one scenario's zone x competitor product over several join keys.
 INCIDENCE_SALTS = 16
+# Sites of a shared zone that meet in one join key.
+OVERLAP_SLICE = 1000
 # Radii in km of the catchment sweep.
 SWEEP_RADII_KM = (0.5, 1.0, 1.5, 2.0, 3.0)
 
@@ -286,18 +288,10 @@ class Discovery:
 
     @cached_property
     def catchment_overlap(self) -> DataFrame:
-        """Pairs of scenarios with common catchment zones: their number and spend.
-
-        The pairs are the result asked for; each zone adds to them in partial sums.
-        """
+        """Pairs of scenarios with common catchment zones: their number and spend."""
         spend = (self.zone_blocks.drop("polygon").distinct().groupBy("zone_id")
                  .agg(F.coalesce(F.sum("spend"), F.lit(0.0)).alias("spend")))
-        zones = self.catchment.select(SID, "zone_id").distinct()
-        a = zones.withColumnRenamed(SID, "scenario_a").join(spend, "zone_id")
-        b = zones.withColumnRenamed(SID, "scenario_b")
-        return (a.join(b, "zone_id").filter("scenario_a < scenario_b")
-                .groupBy("scenario_a", "scenario_b")
-                .agg(F.count(F.lit(1)).alias("shared_zones"), F.sum("spend").alias("shared_spend")))
+        return shared_zones(self.catchment.select(SID, "zone_id").distinct(), spend)
 
     def radius_sweep(self, radii_km: Sequence[float] = SWEEP_RADII_KM) -> DataFrame:
         """Catchment zones, blocks and spend within each radius of a fixed list.
@@ -331,6 +325,33 @@ class Discovery:
         )
 
 
+def shared_zones(zones: DataFrame, spend: DataFrame, slice_sites: int = OVERLAP_SLICE) -> DataFrame:
+    """Pairs of scenarios that have zones in common, with the number and the spend of those zones.
+
+    ``zones`` are distinct scenario-zone rows, ``spend`` has zone_id and spend. Zones in the
+    catchments of the same sites make the same pairs, so these are made once for all of them.
+    The sites of a zone are cut into slices of about ``slice_sites``, and each pair of slices
+    meets under a key of its own: a zone that many sites share is spread over many tasks.
+    """
+    site = F.xxhash64(SID)
+    # The number of sites and two sums over their hashes tell whether zones have the same sites.
+    alike = ["sites", "mark", "sum"]
+    sets = zones.groupBy("zone_id").agg(
+        F.count("*").alias("sites"), F.bit_xor(F.xxhash64(F.lit("mark"), SID)).alias("mark"),
+        F.sum(site.cast("decimal(20,0)")).alias("sum")).filter("sites > 1")
+    sets = sets.join(spend, "zone_id", "left").groupBy(*alike).agg(
+        F.min("zone_id").alias("zone_id"), F.count("*").alias("n"), F.sum("spend").alias("spend"))
+    slices = F.ceil(F.col("sites") / slice_sites)
+    members = zones.join(sets.select("zone_id", "n", "spend", slices.alias("slices")), "zone_id").withColumn(
+        "slice", F.pmod(site, "slices"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))
+    a = members.select("zone_id", F.col("slice").alias("slice_a"), every.alias("slice_b"), F.col(SID).alias("scenario_a"), "n", "spend")
+    b = members.select("zone_id", every.alias("slice_a"), F.col("slice").alias("slice_b"), F.col(SID).alias("scenario_b"))
+    return (a.join(b, ["zone_id", "slice_a", "slice_b"]).filter("scenario_a < scenario_b")
+            .groupBy("scenario_a", "scenario_b")
+            .agg(F.sum("n").alias("shared_zones"), F.coalesce(F.sum("spend"), F.lit(0.0)).alias("shared_spend")))
+
+
 def zone_store_proximity(blocks: DataFrame, master: DataFrame, reach_m: float = PROXIMITY_M,
                          cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
     """Distinct ``(zone_id, store)`` with a block and a same-city store under ``reach_m``.

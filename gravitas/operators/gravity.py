@@ -58,6 +58,21 @@ def allocated(total: str) -> F.Column:
     return round_half_up(F.col("spend") * F.col("utility") / divisor, 2)
 
 
+def with_utility(pairs: DataFrame) -> DataFrame:
+    """Block-store pairs with their utility; a 0 m distance raises an error."""
+    utility = F.when(F.col("distance_m") == 0.0, zero_distance_error()).otherwise(
+        F.col("factor") * F.col("weight") / F.col("distance_m")
+    )
+    return pairs.withColumn("utility", utility.cast("double"))
+
+
+def split_spend(pairs: DataFrame) -> DataFrame:
+    """Each pair's capture: its utility's part of the block's spend in the scenario."""
+    total = F.sum("utility").over(Window.partitionBy(SID, "block_id"))
+    return with_utility(pairs).withColumn("total_utility", total).withColumn(
+        "capture", allocated("total_utility"))
+
+
 class Evaluation:
     """Lazy DataFrames of the evaluation step for every scenario with matrix cells."""
 
@@ -200,16 +215,11 @@ class Evaluation:
     @cached_property
     def pairs(self) -> DataFrame:
         """:attr:`pair_distances` with the utility; a 0 m distance raises an error."""
-        utility = F.when(F.col("distance_m") == 0.0, zero_distance_error()).otherwise(
-            F.col("factor") * F.col("weight") / F.col("distance_m")
-        )
-        return self.pair_distances.withColumn("utility", utility.cast("double"))
+        return with_utility(self.pair_distances)
 
     @cached_property
     def block_capture(self) -> DataFrame:
-        total = F.sum("utility").over(Window.partitionBy(SID, "block_id"))
-        return self.pairs.withColumn("total_utility", total).withColumn(
-            "capture", allocated("total_utility"))
+        return split_spend(self.pair_distances)
 
     @cached_property
     def block_capture_both_ways(self) -> DataFrame:

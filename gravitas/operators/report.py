@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import cents, from_cents
-from ..functions.ranking import rank_desc
+from ..functions.ranking import number_in_order, rank_desc
 from .gravity import Evaluation
 
 SID = "scenario_id"
@@ -174,11 +174,10 @@ def select_scenario(df: DataFrame, scenario_id: str) -> DataFrame:
 
 
 def order_capture(zone_capture: DataFrame) -> DataFrame:
-    """Zone capture in reading order: by scenario, zone, distance (missing first), store.
-
-    A global sort: Spark range-partitions it, so no single task sorts everything.
-    """
-    return zone_capture.orderBy(SID, "zone_id", F.col("distance_km").asc_nulls_first(), "store")
+    """Zone capture with ``line``, the row's number in its scenario's reading order: by zone,
+    distance (missing first) and store."""
+    order = ["zone_id", F.col("distance_km").asc_nulls_first(), "store"]
+    return number_in_order(zone_capture, [SID], order, "line").withColumn("line", F.col("line").cast("int"))
 
 
 # Upper edges in metres of the distance rings of a trade-area breakdown.

@@ -60,21 +60,28 @@ def unpivot_sheet(wide: DataFrame, id_cols: Sequence[str], store_cols: Sequence[
 
 
 def wide_sheets(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Edited matrices as sheets: lines (scenario, zone_ord, zone_id, cells) and headers.
+    """Edited matrices as sheets of any width: lines (scenario, zone_ord, zone_id, cells) and headers.
 
-    A line's ``cells`` hold the column number and weight of each filled cell; the headers name
-    the column_number, store_ord and store of each scenario's columns. Sheets of any width fit.
+    A line's ``cells`` are one variant object with an entry for every column of the scenario's
+    sheet, named by the column's number; a blank cell is null. The headers tell the column_number,
+    store_ord and store of each scenario's columns.
     """
     columns = cells.select(SID, "store_ord", "store").distinct()
     number = F.row_number().over(Window.partitionBy(SID).orderBy("store_ord", "store"))
     headers = columns.withColumn("column_number", number)
-    lines = cells.join(headers, [SID, "store_ord", "store"]).groupBy(SID, "zone_ord", "zone_id").agg(
-        F.sort_array(F.collect_list(F.struct("column_number", "weight"))).alias("cells"))
-    return lines, headers
+    # A cell that comes twice holds its lowest weight above 0, if it has one.
+    weight = F.coalesce(F.min(F.when((F.col("weight") > 0) & ~F.isnan("weight"), F.col("weight"))), F.min("weight"))
+    filled = (cells.join(headers, [SID, "store_ord", "store"]).groupBy(SID, "zone_ord", "zone_id", "column_number").agg(weight.alias("weight"))
+              .groupBy(SID, "zone_ord", "zone_id").agg(F.map_from_entries(F.collect_list(F.struct("column_number", "weight"))).alias("filled")))
+    width = headers.groupBy(SID).agg(F.max("column_number").alias("width"))
+    entry = lambda k: F.struct(k.cast("string"), F.try_element_at("filled", k))
+    row = F.map_from_entries(F.transform(F.sequence(F.lit(1), F.col("width")), entry))
+    return filled.join(width, SID).select(SID, "zone_ord", "zone_id", F.to_variant_object(row).alias("cells")), headers
 
 
 def sheet_cells(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Sheets and headers back to one row per filled cell, as in the matrix table."""
-    return (lines.select(SID, "zone_ord", "zone_id", F.explode("cells").alias("cell"))
-            .select(SID, "zone_ord", "zone_id", "cell.*").join(headers, [SID, "column_number"])
-            .select(SID, "zone_id", "zone_ord", "store", "store_ord", "weight"))
+    """Sheets and headers back to one row per cell, as in the matrix table; blank cells have no weight."""
+    cell = lines.sparkSession.tvf.variant_explode(F.col("cells").outer())
+    return (lines.lateralJoin(cell).select(
+                SID, "zone_ord", "zone_id", F.col("key").cast("int").alias("column_number"), F.try_variant_get("value", "$", "double").alias("weight"))
+            .join(headers, [SID, "column_number"]).select(SID, "zone_id", "zone_ord", "store", "store_ord", "weight"))

@@ -6,14 +6,17 @@ over all scenarios of the sites table at once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import market as K
 from ..operators import masters as M
 from ..operators.discovery import Discovery, zone_store_proximity as _proximity
 from ..operators.reshape import position_column, wide_by_position
 from ..operators.uploads import format_selection_in_force as _selection_in_force
-from ..session import run_folder, run_together
+from ..session import materialize, run_folder, run_together
 from ..sources.sinks import SID, Run, VersionedTable, write_by_scenario
 from ..sources.tables import BLOCK_COLS, SCHEMAS, Inputs
 
@@ -88,31 +91,40 @@ def catchment_radius_sweep(spark: SparkSession, root: str) -> DataFrame:
     return discovery(spark, root).radius_sweep()
 
 
-def run_discovery(spark: SparkSession, root: str, out_root: str) -> Run:
-    """Discover every scenario of the sites table and publish the scenario tables.
+def find_sites(run: Run, t: Inputs, sites: DataFrame, *more: Callable[[DataFrame, DataFrame], object]) -> None:
+    """Write the discovery tables of all ``sites`` as steps of ``run``, each read by the next ones.
 
-    Each step runs once for all scenarios and writes its table; the next ones read it. A
-    stopped run goes on where it was, with the sites it began with. A run after a finished
-    one starts afresh. The catchment and competitor tables then hold what this run found: a
-    scenario whose site reaches no zone, or is gone, has no rows left.
+    ``more`` are further steps, done beside the last two with the catchment and the competitors.
     """
-    t = Inputs(spark, root)
-    run = Run(spark, f"{out_root}/runs/discovery")
-    sites = run.table("sites", lambda: t.sites)
-    inputs = (t.stores, t.store_zones, sites, t.format_selection)
+    kept = run.table("sites", lambda: sites)
+    inputs = (t.stores, t.store_zones, kept, t.format_selection)
     # One scan of the block master: every row of the zones in any scenario's catchment. A
     # block inside a radius belongs to such a zone, or has no zone and cannot admit one.
     blocks = run.table("zone_blocks", lambda: Discovery(t.blocks, *inputs).zone_blocks.select(*BLOCK_COLS))
     catch = run.table("catchment", lambda: Discovery(blocks, *inputs).catchment_zones)
     comp = run.table("competitors", lambda: Discovery(blocks, *inputs, catchment=catch).competitor_stores)
     found = Discovery(blocks, *inputs, catchment=catch, competitors=comp)
-    publish = lambda name, df: VersionedTable(spark, f"{out_root}/tables/{name}", SCHEMAS[name]).publish(df)
     run_together(
         lambda: run.table("factor_sheet", lambda: found.factor_sheet),
         lambda: run.table("incidence", lambda: found.incidence_matrix),
-        lambda: run.step("publish catchment", lambda: publish("catchment", catch)),
-        lambda: run.step("publish competitors", lambda: publish("competitors", comp)),
+        *[lambda step=step: step(catch, comp) for step in more],
     )
+
+
+def run_discovery(spark: SparkSession, root: str, out_root: str) -> Run:
+    """Discover every scenario of the sites table and publish the scenario tables.
+
+    Each step runs once for all scenarios and writes its table; the next ones read it. A
+    stopped run goes on where it was, with the sites it began with. A run after a finished
+    one starts afresh. The catchment and competitor tables then hold what this run found: a
+    scenario whose site reaches no zone, or is gone, has no rows left.
+    """
+    t = Inputs(spark, root)
+    run = Run(spark, f"{out_root}/runs/discovery")
+    publish = lambda name, df: VersionedTable(spark, f"{out_root}/tables/{name}", SCHEMAS[name]).publish(df)
+    find_sites(run, t, t.sites,
+               lambda catch, comp: run.step("publish catchment", lambda: publish("catchment", catch)),
+               lambda catch, comp: run.step("publish competitors", lambda: publish("competitors", comp)))
     run.finish()
     return run
 
@@ -136,3 +148,20 @@ def incidence_matrix_headers(spark: SparkSession, root: str) -> DataFrame:
 def catchment_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of sites whose catchments share zones, with the spend of those zones."""
     return discovery(spark, root).catchment_overlap
+
+
+def site_screening(spark: SparkSession, root: str) -> DataFrame:
+    """What a store at each site would capture from default weights and factors, before any edit."""
+    t = Inputs(spark, root)
+    inputs = (t.stores, t.store_zones, t.sites, t.format_selection)
+    blocks = materialize(Discovery(t.blocks, *inputs).zone_blocks.select(*BLOCK_COLS), "zone-blocks")
+    catch = materialize(Discovery(blocks, *inputs).catchment_zones, "catchment")
+    found = Discovery(blocks, *inputs, catchment=catch)
+    return K.site_screening(blocks, catch, found.scenario_links, found.master, t.sites)
+
+
+def market_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """What every store of the country captures in each zone today, and the zones that none serves."""
+    t = Inputs(spark, root)
+    master = M.store_master(t.stores)
+    return K.market_baseline(t.blocks, M.clean_store_zones(t.store_zones, master, t.blocks), master)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from .sql_parts import FORMAT_IN_FORCE, MASTER, dist
+from .sites_sql import SITE_REQUEST_MERGE
+from .sql_parts import FORMAT_IN_FORCE, MASTER, cents_sum, dist
 
 _NEAR = f"""
 sp AS (SELECT scenario_id, lon AS site_lon, lat AS site_lat, radius_km FROM sites),
@@ -174,3 +175,72 @@ FROM comp0 c
 LEFT JOIN per_store p ON p.store = c.store
 LEFT JOIN inside i ON i.scenario_id = c.scenario_id AND i.store = c.store
 """
+
+
+CATCHMENT_OVERLAP = f"""
+WITH {_CATCH},
+spend AS (
+  SELECT zone_id, coalesce(sum(spend), 0.0) AS spend
+  FROM (SELECT DISTINCT block_id, zone_id, city, lon, lat, spend FROM blocks) GROUP BY zone_id
+)
+SELECT a.scenario_id AS scenario_a, b.scenario_id AS scenario_b, count(*) AS shared_zones,
+       sum(s.spend) AS shared_spend
+FROM catch a JOIN catch b ON a.zone_id = b.zone_id AND a.scenario_id < b.scenario_id
+JOIN spend s ON s.zone_id = a.zone_id
+GROUP BY a.scenario_id, b.scenario_id
+"""
+
+# Block rows and the split of their spend among the weighted stores of a table ``w``.
+_BLOCK_ROWS = """
+b AS (SELECT DISTINCT block_id, zone_id, city, lon, lat, spend FROM blocks WHERE zone_id IS NOT NULL)"""
+
+_SPLIT = f"""
+p AS (
+  SELECT w.*, b.block_id, b.spend, w.factor / round({dist('b.lon', 'b.lat', 'w.s_lon', 'w.s_lat')}, 2) AS utility
+  FROM b JOIN w ON b.zone_id = w.zone_id
+),
+c AS (
+  SELECT *, round(spend * utility / sum(utility) OVER (PARTITION BY scenario_id, block_id), 2) AS capture
+  FROM p
+)"""
+
+_ATTRACTS = "m.lon IS NOT NULL AND m.lat IS NOT NULL AND m.factor > 0 AND NOT isnan(m.factor)"
+
+MARKET_BASELINE = f"""
+WITH {MASTER}, {_BLOCK_ROWS},
+w AS (
+  SELECT DISTINCT '' AS scenario_id, l.zone_id, l.store, m.lon AS s_lon, m.lat AS s_lat, m.factor
+  FROM store_zones l JOIN master m ON l.store = m.store WHERE {_ATTRACTS}
+), {_SPLIT},
+z AS (SELECT zone_id, store, {cents_sum('capture')} AS capture FROM c GROUP BY zone_id, store)
+SELECT s.zone_id, z.store, z.capture, s.zone_spend
+FROM (SELECT zone_id, coalesce(sum(spend), 0.0) AS zone_spend FROM b GROUP BY zone_id) s
+LEFT JOIN z ON z.zone_id = s.zone_id
+"""
+
+SITE_SCREENING = f"""
+WITH {COMPETITION_CTES}, {_BLOCK_ROWS},
+w AS (
+  SELECT i.scenario_id, i.zone_id, i.store, m.lon AS s_lon, m.lat AS s_lat, m.factor
+  FROM inc i JOIN master m ON i.store = m.store JOIN sites s ON s.scenario_id = i.scenario_id
+  WHERE i.linked = 1 AND i.store IS DISTINCT FROM s.candidate AND {_ATTRACTS}
+  UNION ALL
+  SELECT k.scenario_id, k.zone_id, NULL, s.lon, s.lat, 1.0 FROM catch k JOIN sites s ON s.scenario_id = k.scenario_id
+), {_SPLIT},
+t AS (
+  SELECT scenario_id, coalesce({cents_sum('CASE WHEN store IS NULL THEN capture END')}, 0.0) AS candidate_capture,
+         coalesce({cents_sum('capture')}, 0.0) AS total_capture
+  FROM c GROUP BY scenario_id
+)
+SELECT k.scenario_id, coalesce(t.candidate_capture, 0.0) AS candidate_capture, coalesce(t.total_capture, 0.0) AS total_capture,
+       CASE WHEN t.total_capture <> 0 THEN t.candidate_capture / t.total_capture END AS candidate_share, k.zones
+FROM (SELECT scenario_id, count(*) AS zones FROM catch GROUP BY scenario_id) k LEFT JOIN t ON t.scenario_id = k.scenario_id
+"""
+
+# The starting matrix over the sites after all requests, and which of them are new or have moved.
+SITE_REFRESH = f"""
+WITH after_log AS ({SITE_REQUEST_MERGE}), {COMPETITION_CTES.replace("FROM sites)", "FROM after_log)")}
+SELECT i.scenario_id, i.zone_id, i.zone_ord, i.store, i.store_ord, i.linked,
+       NOT coalesce(a.lon = s.lon AND a.lat = s.lat AND a.radius_km = s.radius_km, false) AS refreshed
+FROM inc i JOIN after_log a ON a.scenario_id = i.scenario_id LEFT JOIN sites s ON s.scenario_id = i.scenario_id
+"""

@@ -15,6 +15,7 @@ from ..operators import weights as W
 from ..operators.discovery import Discovery
 from ..operators.gravity import Evaluation, partial_zones as _partial_zones
 from ..operators.masters import conflicting_stores, store_master
+from ..operators.portfolio import choose_sites
 from ..operators.reshape import position_headers, sheet_cells, wide_by_position, wide_sheets
 from ..operators.uploads import block_filter_in_force as _filter_in_force
 from ..session import materialize, run_folder, run_together
@@ -284,3 +285,24 @@ def sheet_weights(spark: SparkSession, root: str, out_root: str | None = None) -
     lines.write.mode("overwrite").parquet(f"{out_root}/sheets")
     cells = sheet_cells(spark.read.parquet(f"{out_root}/sheets"), spark.read.parquet(f"{out_root}/headers"))
     return W.prepare_weights(cells)
+
+
+def capture_listing(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Each scenario's zone captures as a numbered list, zone by zone and nearest store first.
+
+    The list is written in that order: each file holds a range of lines, and reading the files by
+    name gives every scenario's lines one after the other.
+    """
+    out_root = out_root or run_folder(spark, "capture_listing")
+    R.order_capture(evaluation(spark, root).zone_capture).select(
+        SID, "line", "zone_label", "store", "capture", "distance_km", "sales_area", "effective_factor").sort(
+        SID, "line").write.mode("overwrite").parquet(f"{out_root}/capture_listing")
+    return spark.read.parquet(f"{out_root}/capture_listing")
+
+
+def site_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """Sites to open together: from the largest capture down, each that shares no zone with one chosen before."""
+    ev = evaluation(spark, root)
+    captures = R.candidate_capture_summary(ev.zone_capture).select(
+        SID, F.round("candidate_capture", 2).alias("candidate_capture"))
+    return choose_sites(captures, W.candidate_zones(ev.cells))

@@ -408,3 +408,35 @@ SELECT z.scenario_id, z.zone_id, s.zone_spend, z.candidate_capture,
        1.0 / z.stores AS fair_share
 FROM zz z JOIN sp s ON s.scenario_id = z.scenario_id AND s.zone_id = z.zone_id
 """
+
+
+CAPTURE_LISTING = f"""{MODEL}
+SELECT scenario_id,
+       CAST(row_number() OVER (PARTITION BY scenario_id
+                               ORDER BY zone_id, distance_km ASC NULLS FIRST, store) AS INTEGER) AS line,
+       zone_label, store, capture, distance_km, sales_area, effective_factor
+FROM zc
+"""
+
+# The sites one after the other, with the zones taken so far.
+SITE_PORTFOLIO = f"""{MODEL.replace("WITH", "WITH RECURSIVE", 1)}, {_SUMMARY},
+cand_zones AS ({CANDIDATE_ZONES}),
+turns AS (
+  SELECT s.scenario_id, round(s.candidate_capture, 2) AS candidate_capture,
+         (SELECT list(zone_id) FROM cand_zones z WHERE z.scenario_id = s.scenario_id) AS zones,
+         row_number() OVER (ORDER BY round(s.candidate_capture, 2) DESC, s.scenario_id) AS turn
+  FROM summary s WHERE round(s.candidate_capture, 2) > 0
+),
+choice AS (
+  SELECT CAST(0 AS BIGINT) AS turn, CAST([] AS VARCHAR[]) AS taken, false AS chosen
+  UNION ALL
+  SELECT t.turn, CASE WHEN list_has_any(c.taken, t.zones) THEN c.taken ELSE list_concat(c.taken, t.zones) END,
+         NOT list_has_any(c.taken, t.zones)
+  FROM choice c JOIN turns t ON t.turn = c.turn + 1
+)
+SELECT t.scenario_id, t.candidate_capture, c.chosen,
+       CASE WHEN NOT c.chosen THEN (
+         SELECT arg_min(o.scenario_id, o.turn) FROM turns o JOIN choice oc ON oc.turn = o.turn
+         WHERE oc.chosen AND list_has_any(o.zones, t.zones)) END AS blocked_by
+FROM turns t JOIN choice c ON c.turn = t.turn
+"""

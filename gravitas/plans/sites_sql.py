@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from .sql_parts import FILTER_IN_FORCE, FORMAT_IN_FORCE
+
 
 def _merge(where: str = "TRUE") -> str:
     return f"""
@@ -62,3 +64,11 @@ FROM r a JOIN r b
  AND b.received_at < a.received_at AND a.request_id <> b.request_id
 GROUP BY a.request_id, a.scenario_id, a.requested_at, a.received_at
 """
+
+UPLOAD_MERGE = f"""
+WITH {FILTER_IN_FORCE}, {FORMAT_IN_FORCE}
+SELECT 'block_filter' AS source, scenario_id, block_id AS value, uploaded_at,
+       uploaded_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AS is_new FROM bf
+UNION ALL
+SELECT 'format_selection', scenario_id, format, uploaded_at, uploaded_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00' FROM sel
+"""

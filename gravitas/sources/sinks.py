@@ -137,38 +137,6 @@ def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, scenario_bucket(buckets))
 
 
-class BucketedTable:
-    """A table kept by scenario hash bucket, of which a change rewrites only the buckets it touches."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, buckets: int):
-        self.spark = spark
-        self.root = root
-        self.schema = schema
-        self.buckets = buckets
-
-    def write(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as this version of the buckets it holds rows for; doing so again changes nothing."""
-        path = f"{self.root}/version-{version}"
-        with_bucket(df, self.buckets).hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-        held = with_bucket(self.spark.read.schema(self.schema).parquet(path), self.buckets).select(BUCKET).distinct().collect()
-        if held:
-            add_records(self.spark, f"{self.root}/commits", "bucket int, v long", [(r[BUCKET], version) for r in held])
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """Each bucket's newest rows (of versions under ``before``), with their ``bucket``.
-
-        Only the folders that hold are read, not the versions they replaced.
-        """
-        newest: dict[int, int] = {}
-        for r in read_records(self.spark, f"{self.root}/commits", "bucket int, v long"):
-            if before is None or r[VERSION] < before:
-                newest[r[BUCKET]] = max(r[VERSION], newest.get(r[BUCKET], 0))
-        if not newest:
-            return with_bucket(self.spark.createDataFrame([], self.schema), self.buckets)
-        return with_bucket(self.spark.read.schema(self.schema).parquet(
-            *[f"{self.root}/version-{v}/{BUCKET}={b}" for b, v in sorted(newest.items())]), self.buckets)
-
-
 # Scenario hash folders of the per-scenario result tables.
 RESULT_BUCKETS = 64
 
@@ -191,3 +159,13 @@ def read_scenario(spark: SparkSession, path: str, scenario_id: str,
     bucket = one.select(scenario_bucket(buckets)).first()[0]
     return (spark.read.parquet(path).filter(F.col(BUCKET) == bucket)
             .filter(F.col(SID) == scenario_id).drop(BUCKET))
+
+
+def overwrite_scenarios(rows: DataFrame, path: str) -> None:
+    """Replace the scenarios of ``rows`` in a table that keeps a folder for each scenario.
+
+    Spark overwrites only the folders that it has rows for; the files of all other scenarios
+    stay as they are. A scenario is cleared by a row that holds nothing but its id.
+    """
+    (rows.hint("rebalance", SID).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(SID).parquet(path))

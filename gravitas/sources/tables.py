@@ -61,6 +61,9 @@ FORMAT_SELECTION = _schema(("scenario_id", S), ("format", S), ("uploaded_at", TS
 # Derived scenario tables written by the discovery and evaluation jobs.
 WEIGHTS = _schema(("scenario_id", S), ("zone_id", S), ("store", S), ("weight", D))
 CATCHMENT = _schema(("scenario_id", S), ("zone_id", S), ("distance_m", D), ("zone_ord", I))
+FACTOR_SHEET = _schema(("scenario_id", S), ("store", S), ("factor", D), ("distance_m", D), ("store_ord", I))
+INCIDENCE = _schema(("scenario_id", S), ("zone_id", S), ("zone_ord", I), ("store", S), ("store_ord", I),
+                    ("linked", I))
 COMPETITORS = _schema(("scenario_id", S), ("store", S), ("distance_m", D), ("store_ord", I))
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -76,6 +79,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "weights": WEIGHTS,
     "catchment": CATCHMENT,
     "competitors": COMPETITORS,
+    "factor_sheet": FACTOR_SHEET,
+    "incidence": INCIDENCE,
 }
 
 # Columns of a block row that identify it; the outline is left out of every distinct.

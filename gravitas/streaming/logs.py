@@ -1,127 +1,65 @@
 """Structured Streaming jobs that keep scenario tables current from their logs.
 
-Both jobs follow one pattern. A file stream delivers new log rows in
-micro-batches; ``foreachBatch`` merges each batch into a small state table and
-writes the result as a new version of the scenario buckets the batch touches; a
-batch replayed after a failure rewrites the same version. Readers take each
-bucket's newest version and never open the ones it replaced. Progress lives in the stream checkpoint, so a restart neither loses nor
-re-applies rows. Both merges are order-independent: a late row lands in its
-place, and a redelivered row changes nothing.
+Both jobs are streaming aggregations. Spark keeps their state and progress in the stream's
+checkpoint, so a restart neither loses nor re-applies rows. The aggregates are minima and
+maxima: the order of the log does not matter, a late row lands in its place, and a redelivered
+row changes nothing. Each micro-batch writes the groups that it changed to a folder of its own;
+a batch that runs again after a failure replaces its folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
-from ..operators.sites import (SITE_COLS, STATE_COLS, apply_summaries, merge_summaries,
-                               request_summaries)
+from ..operators.sites import apply_summaries, request_summaries
 from ..operators.uploads import latest_upload
-from ..sources.sinks import BUCKET, BucketedTable, with_bucket
 from ..sources.tables import SCHEMAS
 
-# Scenario hash buckets of the stream-maintained tables.
-STATE_BUCKETS = 64
-
-
-def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-         name: str) -> None:
-    query = (
-        stream.writeStream.queryName(name)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(handler)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("scenario_id", T.StringType()),
-    T.StructField("first_reg_key", T.StructType([T.StructField("at", T.TimestampType()),
-                                                T.StructField("id", T.LongType())])),
-    T.StructField("last_reg_key", T.StructType([T.StructField("at", T.TimestampType()),
-                                               T.StructField("id", T.LongType())])),
-    T.StructField("last_reg", T.StructType([T.StructField("lon", T.DoubleType()),
-                                           T.StructField("lat", T.DoubleType()),
-                                           T.StructField("radius_km", T.DoubleType())])),
-    T.StructField("last_upd_key", T.StructType([T.StructField("at", T.TimestampType()),
-                                               T.StructField("id", T.LongType())])),
-    T.StructField("last_upd", T.StructType([T.StructField("candidate", T.StringType()),
-                                           T.StructField("sales_area", T.DoubleType())])),
-])
+SID = "scenario_id"
+BATCH = "batch"
+
+
+def _follow(spark: SparkSession, groups: DataFrame, out_root: str, name: str) -> DataFrame:
+    """Take in all that is new in the log and return every change of ``groups`` so far, with its batch."""
+    changes = f"{out_root}/{name}"
+
+    def write(batch: DataFrame, number: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{changes}/{BATCH}={number}")
+
+    # An empty log has no batches; the table of changes exists all the same.
+    write(spark.createDataFrame([], groups.schema), -1)
+    (groups.writeStream.queryName(name).outputMode("update").foreachBatch(write)
+        .option("checkpointLocation", f"{out_root}/_checkpoint").trigger(availableNow=True).start().awaitTermination())
+    return spark.read.schema(groups.schema.add(BATCH, "long")).parquet(changes)
+
+
+def _log(spark: SparkSession, table: str, path: str, files_per_batch: int) -> DataFrame:
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def site_request_stream(spark: SparkSession, sites: DataFrame, requests_path: str,
-                        out_root: str, *, files_per_batch: int = 1,
-                        buckets: int = STATE_BUCKETS) -> DataFrame:
+                        out_root: str, *, files_per_batch: int = 1) -> DataFrame:
     """Keep the sites table current from the request log read as a stream.
 
-    ``requests_path`` is the log (a parquet file, a folder or a glob); files are
-    taken in arrival order. Under ``out_root``: ``_checkpoint`` (stream
-    progress), ``state`` (per-scenario request summaries) and ``sites`` (the
-    upserted table). Both tables are kept per scenario hash bucket; a batch
-    rewrites only the buckets its requests touch. Returns the current sites.
+    ``requests_path`` is the log (a parquet file, a folder or a glob). The stream's state is each
+    scenario's request summary; the newest one is applied to the ``sites`` snapshot. Returns the
+    current sites, also written to ``sites`` under ``out_root``.
     """
-    states = BucketedTable(spark, f"{out_root}/state", STATE_SCHEMA, buckets)
-    current_sites = BucketedTable(spark, f"{out_root}/sites", SCHEMAS["sites"], buckets)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = request_summaries(batch)
-        touched = with_bucket(fresh, buckets).select(BUCKET).distinct()
-        prev = states.read(before=batch_id)
-        prev_touched = prev.join(touched, BUCKET, "left_semi").drop(BUCKET)
-        state = merge_summaries(prev_touched, fresh).select(*STATE_COLS)
-        states.write(state, batch_id)
-        # Read the state just written back, so the sites step does not redo the merge.
-        current = states.read(before=batch_id + 1)
-        current = current.join(touched, BUCKET, "left_semi").drop(BUCKET)
-        mine = with_bucket(sites.select(*SITE_COLS), buckets).join(
-            touched, BUCKET, "left_semi").drop(BUCKET)
-        current_sites.write(apply_summaries(mine, current), batch_id)
-
-    stream = (
-        spark.readStream.schema(SCHEMAS["site_requests"])
-        .option("maxFilesPerTrigger", files_per_batch).parquet(requests_path)
-    )
-    _run(stream, handle, f"{out_root}/_checkpoint", "site_requests")
-    # Buckets no request has touched yet are the snapshot as it stands.
-    written = current_sites.read()
-    untouched = with_bucket(sites.select(*SITE_COLS), buckets).join(
-        written.select(BUCKET).distinct(), BUCKET, "left_anti").drop(BUCKET)
-    return written.drop(BUCKET).unionByName(untouched)
-
-
-FILTER_SCHEMA = T.StructType([
-    T.StructField("scenario_id", T.StringType()),
-    T.StructField("block_id", T.StringType()),
-    T.StructField("uploaded_at", T.TimestampType()),
-])
+    summaries = request_summaries(_log(spark, "site_requests", requests_path, files_per_batch))
+    changes = _follow(spark, summaries, out_root, "request_summaries")
+    newest = changes.groupBy(SID).agg(F.max_by(F.struct(*[c for c in summaries.columns if c != SID]), BATCH).alias("s"))
+    apply_summaries(sites, newest.select(SID, "s.*")).write.mode("overwrite").parquet(f"{out_root}/sites")
+    return spark.read.schema(SCHEMAS["sites"]).parquet(f"{out_root}/sites")
 
 
 def block_filter_stream(spark: SparkSession, uploads_path: str, out_root: str, *,
-                        files_per_batch: int = 1, buckets: int = STATE_BUCKETS) -> DataFrame:
+                        files_per_batch: int = 1) -> DataFrame:
     """Keep each scenario's block filter in force while uploads arrive as a stream.
 
-    The table in force holds only each scenario's latest upload, so merging a
-    batch is the same rule applied to (table in force + batch), bucket by
-    bucket: only the scenario buckets a batch touches are rewritten. An older
-    upload arriving late never replaces a newer one.
+    The stream's state is the latest upload that lists each block of a scenario; in force are the
+    blocks of the scenario's latest one. An older upload arriving late never replaces it.
     """
-    table = BucketedTable(spark, f"{out_root}/filter", FILTER_SCHEMA, buckets)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("scenario_id", "block_id", "uploaded_at")
-        touched = with_bucket(rows, buckets).select(BUCKET).distinct()
-        prev = table.read(before=batch_id)
-        prev_touched = prev.join(touched, BUCKET, "left_semi").drop(BUCKET)
-        table.write(latest_upload(prev_touched.unionByName(rows), "block_id"), batch_id)
-
-    stream = (
-        spark.readStream.schema(SCHEMAS["block_filter"])
-        .option("maxFilesPerTrigger", files_per_batch).parquet(uploads_path)
-    )
-    _run(stream, handle, f"{out_root}/_checkpoint", "block_filter")
-    return table.read().drop(BUCKET)
+    listed = (_log(spark, "block_filter", uploads_path, files_per_batch)
+              .groupBy(SID, "block_id").agg(F.max("uploaded_at").alias("uploaded_at")))
+    return latest_upload(_follow(spark, listed, out_root, "listed_blocks"), "block_id")

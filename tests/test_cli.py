@@ -17,7 +17,7 @@ def test_formats_job_writes_the_list(spark, data_dir, scratch):
 
 def test_ordered_capture_and_one_scenario(spark, data_dir):
     zc = ev.zone_capture_plan(spark, f"{data_dir}/sf0.01")
-    rows = order_capture(zc).collect()
+    rows = order_capture(zc).orderBy("scenario_id", "line").collect()
     keys = [(r.scenario_id, r.zone_id, r.distance_km is not None, r.distance_km or 0.0, r.store)
             for r in rows]
     assert keys == sorted(keys)

@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from gravitas.sources.sinks import (BucketedTable, Run, VersionedTable, export, read_scenario,
-                                    replace_if_nonempty, replace_scenario_rows, write_by_scenario)
+from gravitas.sources.sinks import (Run, VersionedTable, export, read_scenario, replace_if_nonempty, replace_scenario_rows, write_by_scenario)
 from gravitas.sources.tables import WEIGHTS, load_upload
 
 OLD = [("a", "z1", "s1", 1.0), ("b", "z1", "s1", 1.0), ("c", "z9", "s9", 0.5)]
@@ -64,16 +63,6 @@ def test_restarted_run_skips_finished_steps_and_the_next_run_starts_afresh(spark
     assert calls == [1, 2, 2, 3]
 
 
-def test_bucketed_table_reads_only_what_holds(spark, scratch):
-    table = BucketedTable(spark, f"{scratch}/t", WEIGHTS, buckets=4)
-    table.write(spark.createDataFrame(OLD, WEIGHTS), 0)
-    table.write(spark.createDataFrame([("a", "z5", "s5", 5.0)], WEIGHTS), 1)
-    rows = table.read().drop("bucket").collect()
-    assert ("a", "z5", "s5", 5.0) in map(tuple, rows) and ("a", "z1", "s1", 1.0) not in map(tuple, rows)
-    assert len({f for f in table.read().inputFiles() if "version-0/bucket=" in f}) < 4
-    assert table.read(before=1).count() == 3
-
-
 def test_one_large_scenario_is_written_by_several_tasks(spark, scratch):
     rows = spark.range(400_000).select(F.lit("big").alias("scenario_id"), F.sha2(F.col("id").cast("string"), 256).alias("zone_id"),
                                        F.lit("s").alias("store"), F.lit(1.0).alias("weight"))
