@@ -71,8 +71,7 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Chance of each document to be toxic, by a model fitted on two thirds of the labelled ones."""
     docs = documents(spark, root).select("doc_id", "text").withColumn("held_out", toxicity.held_out(F.col("doc_id")))
-    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.fit(docs.filter("not held_out").join(labels, "doc_id"))
+    model = toxicity.fit(docs.filter("not held_out"), spark.read.parquet(f"{root}/labels.parquet"))
     return toxicity.score(docs, model).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

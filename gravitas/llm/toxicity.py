@@ -69,18 +69,18 @@ class ToxicityModel:
         return float(-np.expm1(-np.logaddexp(0, np.fromiter(self.logits(text, known), float)).sum()))
 
 
-def _sample(labelled: DataFrame, sample: int) -> DataFrame:
-    """At most ``sample`` distinct texts of each label: those of the lowest hashes."""
-    rows = labelled.select(F.col("toxic").cast("int").alias("toxic"), "text").filter(
-        (F.length("text") <= LONGEST) & F.col("toxic").isin(0, 1)).withColumn("pick", F.xxhash64("text"))
-    least = lambda label: (rows.filter(F.col("toxic") == label).select("pick").distinct().orderBy("pick")
-                           .limit(sample).agg(F.max("pick")).first()[0])
-    ends = [least(0), least(1)]
-    inside = F.lit(False)
-    for label, end in enumerate(ends):
-        if end is not None:
-            inside |= (F.col("toxic") == label) & (F.col("pick") <= end)
-    return materialize(rows.filter(inside).groupBy("toxic", "pick").agg(F.first("text").alias("text")), "toxicity-sample")
+def _sample(docs: DataFrame, labels: DataFrame, sample: int) -> DataFrame:
+    """At most ``sample`` distinct texts of each label: those of the lowest hashes.
+
+    Only hashes meet the labels; the texts of those picked are fetched by hash afterwards.
+    """
+    hashed = docs.filter(F.length("text") <= LONGEST).select("doc_id", F.xxhash64("text").alias("pick"))
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter(F.col("toxic").isin(0, 1))
+    picks = materialize(hashed.join(known, "doc_id").select("toxic", "pick").distinct(), "toxicity-picks")
+    few = [picks.filter(F.col("toxic") == label).orderBy("pick").limit(sample) for label in (0, 1)]
+    # Twice ``sample`` pairs of numbers at most.
+    chosen = docs.select(F.xxhash64("text").alias("pick"), "text").join(F.broadcast(few[0].unionByName(few[1])), "pick")
+    return materialize(chosen.groupBy("toxic", "pick").agg(F.first("text").alias("text")), "toxicity-sample")
 
 
 def _count(batches: Batches) -> Batches:
@@ -155,13 +155,13 @@ def _train(labels: np.ndarray, bags: list[list[tuple[int, ...]]], size: int) ->
     return x[:-1], float(x[-1])
 
 
-def fit(labelled: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
-    """Fit on at most ``sample`` distinct texts of each label in ``labelled`` (text, toxic).
+def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
+    """Fit on at most ``sample`` distinct texts of each label: ``docs`` has doc_id and text, ``labels`` doc_id and toxic.
 
-    Rows with a null text, or with a label other than 0 and 1, teach nothing. Without toxic
-    texts the model finds nothing toxic. The same rows give the same model.
+    Rows with a null text, without doc_id, or with a label other than 0 and 1 teach nothing.
+    Without toxic texts the model finds nothing toxic. The same rows give the same model.
     """
-    chosen = _sample(labelled, sample)
+    chosen = _sample(docs, labels, sample)
     sizes = {r["toxic"]: r["count"] for r in chosen.groupBy("toxic").count().collect()}
     names = _telling_features(chosen, sizes) if 1 in sizes else []
     if not names:

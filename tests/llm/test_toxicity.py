@@ -25,10 +25,15 @@ def texts(n: int, seed: int) -> list[tuple]:
     return rows
 
 
+def fit(spark, rows):
+    labelled = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    return toxicity.fit(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     odd = [(None, 1), ("grobnix", None), ("grobnix", 7), ("", 0), ("", 1)]
-    return toxicity.fit(spark.createDataFrame(texts(400, 1) * 2 + odd, "text string, toxic int"))
+    return fit(spark, texts(400, 1) * 2 + odd)
 
 
 def test_scores_of_texts_that_taught_nothing(spark, model):
@@ -49,5 +54,5 @@ def test_odd_rows_and_unlabelled_tables(docs, no_docs, spark, model):
     assert got.columns == [*docs.columns, "score"] and got.count() == docs.count()
     assert {r["score"] for r in got.filter("text is null or trim(text) = ''").collect()} == {0.0}
     assert toxicity.score(no_docs, model).collect() == []
-    nothing = toxicity.fit(spark.createDataFrame([("grobnix", 0)], "text string, toxic int"))
+    nothing = fit(spark, [("grobnix", 0)])
     assert toxicity.score(docs, nothing).filter("score > 0.01").isEmpty()
