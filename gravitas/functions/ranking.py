@@ -10,7 +10,7 @@ size is fixed by the parameter, not by the data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,14 +101,13 @@ def _sorted_ranges(df: DataFrame, group: Sequence[str], order: Sequence[str | Co
         "_range", F.shiftright("_place", 33))
 
 
-def _with_total_before(rows: DataFrame, group: Sequence[str], value: Column) -> DataFrame:
-    """``rows`` with _first, the first place of the row's group in its range, and _before, the
-    group's total of ``value`` in all ranges before."""
+def _with_value_before(rows: DataFrame, group: Sequence[str], value: Column, merge: Callable[[Column | str], Column]) -> DataFrame:
+    """``rows`` with _first, the first place of the row's group in its range, and _before, what
+    ``merge`` makes of the group's values in all ranges before."""
     before = Window.partitionBy(*[f"_of_{g}" for g in group]).orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
     # One row for each range and each group that begins in it.
     ranges = rows.groupBy(F.col("_range").alias("_of"), *[F.col(g).alias(f"_of_{g}") for g in group]).agg(
-        F.min("_place").alias("_first"), F.sum(value).alias("_total")).withColumn(
-        "_before", F.coalesce(F.sum("_total").over(before), F.lit(0)))
+        F.min("_place").alias("_first"), merge(value).alias("_merged")).withColumn("_before", merge("_merged").over(before))
     same = F.col("_range") == F.col("_of")
     for g in group:
         same &= F.col(g).eqNullSafe(F.col(f"_of_{g}"))
@@ -123,15 +122,24 @@ def number_in_order(df: DataFrame, group: Sequence[str], order: Sequence[str | C
     with the count of their group's rows in the ranges before. Rows that ``order`` leaves equal
     come in any order. A NULL group is a group of its own.
     """
-    rows = _with_total_before(_sorted_ranges(df, group, order), group, F.lit(1))
-    return rows.select(*df.columns, (F.col("_place") - F.col("_first") + F.col("_before") + 1).alias(name))
+    rows = _with_value_before(_sorted_ranges(df, group, order), group, F.lit(1), F.sum)
+    number = F.col("_place") - F.col("_first") + F.coalesce("_before", F.lit(0)) + 1
+    return rows.select(*df.columns, number.alias(name))
 
 
-def running_total(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], value: str, name: str) -> DataFrame:
-    """Add ``name`` = sum of ``value`` over the row and all before it in its group by ``order``.
+def running(df: DataFrame, group: Sequence[str], order: Sequence[str | Column],
+            merge: Callable[[Column | str], Column], values: Mapping[str, Column]) -> DataFrame:
+    """Add to each row the ``merge`` (sum, min or max) of ``values`` over it and all rows before it in its group.
 
-    As :func:`number_in_order`, no group is ever sorted or summed in one task.
+    ``values`` maps the new columns' names to what is merged; NULLs count for nothing. As in
+    :func:`number_in_order`, no group is ever sorted or merged in one task.
     """
-    rows = _with_total_before(_sorted_ranges(df, group, order), group, F.col(value))
+    both = F.struct(*[v.alias(n) for n, v in values.items()])
+    rows = _sorted_ranges(df.withColumn("_values", both), group, order)
     inside = Window.partitionBy("_range", *group).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-    return rows.select(*df.columns, (F.sum(value).over(inside) + F.col("_before")).alias(name))
+    add = {"sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), "min": F.least, "max": F.greatest}[merge.__name__]
+    for name in values:
+        value = F.col("_values")[name]
+        rows = _with_value_before(rows, group, value, merge).withColumn(name, add(merge(value).over(inside), F.col("_before"))).drop(
+            "_of", "_first", "_merged", "_before", *[f"_of_{g}" for g in group])
+    return rows.select(*df.columns, *values)

@@ -14,6 +14,8 @@ from ..functions.ranking import number_in_order, rank_desc
 from .gravity import Evaluation
 
 SID = "scenario_id"
+# Keys under which a scenario's zones meet its stores.
+GRID_SALTS = 16
 
 
 def _sum_cents(c: str) -> F.Column:
@@ -34,11 +36,13 @@ def capture_matrix(zone_capture: DataFrame, cells: DataFrame) -> DataFrame:
 
     Every zone of the matrix meets every store of it, whether or not the sheet has that cell.
     A cell with no model row is 0.0; a model row with a NULL capture stays NULL.
-    Zones match on the raw zone id, so cut-down zones keep their values.
+    Zones match on the raw zone id, so cut-down zones keep their values. The grid is made under
+    ``GRID_SALTS`` keys for each scenario, so that a large one is spread over as many tasks.
     """
     got = zone_capture.select(SID, "zone_id", "store", "capture").withColumn("_has", F.lit(True))
     return (
-        first_zone_ord(cells).join(first_store_ord(cells), SID)
+        first_zone_ord(cells).withColumn("_salt", F.pmod(F.xxhash64("zone_id"), F.lit(GRID_SALTS)).cast("int"))
+        .join(first_store_ord(cells).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(GRID_SALTS - 1)))), [SID, "_salt"])
         .join(got, [SID, "zone_id", "store"], "left")
         .select(
             SID, "zone_id", "zone_ord", "store", "store_ord",

@@ -39,6 +39,11 @@ def late_site_requests(spark: SparkSession, root: str) -> DataFrame:
     return S.late_requests(Inputs(spark, root).site_requests)
 
 
+def site_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every site in the archived request log."""
+    return S.site_versions(Inputs(spark, root).table("site_request_archive"))
+
+
 def _log_glob(root: str, name: str) -> str:
     # A file stream source lists a folder; the glob selects one table's file(s).
     return table_path(root, name).replace(".parquet", "[.]parquet")

@@ -72,3 +72,25 @@ SELECT 'block_filter' AS source, scenario_id, block_id AS value, uploaded_at,
 UNION ALL
 SELECT 'format_selection', scenario_id, format, uploaded_at, uploaded_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00' FROM sel
 """
+
+SITE_HISTORY = """
+WITH f AS (
+  SELECT a.*, a.received_at AS known_from FROM site_request_archive a
+  WHERE a.kind IN ('register', 'update')
+  QUALIFY row_number() OVER (PARTITION BY a.request_id ORDER BY a.received_at) = 1
+),
+e AS (
+  SELECT *, count(*) FILTER (WHERE kind = 'register') OVER (
+           PARTITION BY scenario_id ORDER BY requested_at, request_id) AS registers
+  FROM f
+)
+SELECT e.scenario_id, CAST(row_number() OVER w AS INTEGER) AS version, e.request_id,
+       CASE WHEN e.kind = 'update' THEN e.candidate END AS candidate, r.lon, r.lat,
+       CASE WHEN e.kind = 'update' THEN e.sales_area END AS sales_area, r.radius_km,
+       e.requested_at AS valid_from, lead(e.requested_at) OVER w AS valid_to, e.known_from,
+       coalesce(min(e.known_from) OVER (
+         PARTITION BY e.scenario_id ORDER BY e.requested_at, e.request_id
+         ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) < e.known_from, false) AS overtaken
+FROM e JOIN e r ON r.scenario_id = e.scenario_id AND r.registers = e.registers AND r.kind = 'register'
+WINDOW w AS (PARTITION BY e.scenario_id ORDER BY e.requested_at, e.request_id)
+"""

@@ -72,6 +72,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "store_zones": STORE_ZONES,
     "sites": SITES,
     "site_requests": SITE_REQUESTS,
+    "site_request_archive": SITE_REQUESTS,
     "matrix_cells": MATRIX_CELLS,
     "factors": FACTORS,
     "block_filter": BLOCK_FILTER,

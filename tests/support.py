@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["blocks", "stores", "store_zones", "sites", "site_requests", "matrix_cells", "factors",
+TABLES = ["blocks", "stores", "store_zones", "sites", "site_requests", "site_request_archive", "matrix_cells", "factors",
           "block_filter", "format_selection"]
 
 

@@ -8,10 +8,10 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from gravitas.functions.ranking import number_in_order, running_total
+from gravitas.functions.ranking import number_in_order, running
 from gravitas.operators.discovery import shared_zones
 from gravitas.operators.portfolio import choose_sites
-from gravitas.operators.sites import late_requests
+from gravitas.operators.sites import late_requests, site_versions
 from gravitas.sources.tables import SITE_REQUESTS
 
 
@@ -51,6 +51,30 @@ def test_late_requests_of_one_busy_scenario(spark):
     assert got == {i: n for i, n in want.items() if n}
 
 
+def test_versions_equal_a_replay(spark):
+    rng = random.Random(6)
+    start = datetime(2025, 1, 1)
+    hours = lambda h: start + timedelta(hours=h)
+    rows = []
+    for i in range(400):  # most requests are of one scenario; some have equal times
+        made, kind = rng.randrange(200), rng.choice(["register", "update", "update", "remove"])
+        rows.append((i, rng.choice(["busy"] * 5 + ["a", "b"]), kind, rng.choice([None, float(i)]), 1.0, 2.0, f"n{i}", float(i), hours(made), hours(made + rng.randrange(90))))
+    again = [(*r[:9], r[9] + timedelta(days=50)) for r in rows[::7]]
+    sites, want = {}, defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r[8], r[0])):
+        if r[2] == "register":
+            sites[r[1]] = r[3:6]
+        if r[2] == "register" or r[2] == "update" and r[1] in sites:
+            name, area = r[6:8] if r[2] == "update" else (None, None)
+            want[r[1]].append((r[0], name, *sites[r[1]][:2], area, sites[r[1]][2], r[8], r[9]))
+    got = {(r[0], r[1]): tuple(r[2:]) for r in site_versions(spark.createDataFrame(again + rows, SITE_REQUESTS)).collect()}
+    assert len(got) == sum(map(len, want.values()))
+    for s, versions in want.items():
+        for i, v in enumerate(versions):
+            after = versions[i + 1 :]
+            assert got[s, i + 1] == (*v[:7], after[0][6] if after else None, v[7], any(x[7] < v[7] for x in after))
+
+
 def test_shared_zones_in_slices(spark):
     rng = random.Random(2)
     sites = {f"s{i:02}": {"all", "both", f"z{i % 7}", f"y{i % 5}"} for i in range(40)} | {"far": {"x"}}
@@ -65,6 +89,6 @@ def test_shared_zones_in_slices(spark):
 def test_numbers_and_totals_over_many_ranges(spark):
     rows = [(g, v) for g in ("a", None, "b") for v in range(400 if g == "a" else 3)]
     df = spark.createDataFrame(rows, "g string, v int").repartition(7)
-    got = running_total(number_in_order(df, ["g"], [F.desc("v")], "number"), ["g"], ["v"], "v", "total").collect()
+    got = running(number_in_order(df, ["g"], [F.desc("v")], "number"), ["g"], ["v"], F.sum, {"total": F.col("v")}).collect()
     last = {"a": 399, "b": 2, None: 2}
     assert all((r.number, r.total) == (last[r.g] - r.v + 1, r.v * (r.v + 1) // 2) for r in got) and len(got) == len(rows)
