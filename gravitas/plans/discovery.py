@@ -92,12 +92,13 @@ def catchment_radius_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 
 def find_sites(run: Run, t: Inputs, sites: DataFrame, *more: Callable[[DataFrame, DataFrame], object]) -> None:
-    """Write the discovery tables of all ``sites`` as steps of ``run``, each read by the next ones.
+    """Write the discovery tables of all ``sites`` as tables of ``run``, each read by the next ones.
 
     ``more`` are further steps, done beside the last two with the catchment and the competitors.
+    A restarted run goes on with the stores, links, sites and selections it began with.
     """
-    kept = run.table("sites", lambda: sites)
-    inputs = (t.stores, t.store_zones, kept, t.format_selection)
+    kept = {"stores": t.stores, "store_zones": t.store_zones, "sites": sites, "format_selection": t.format_selection}
+    inputs = run_together(*[lambda name=name, df=df: run.table(name, lambda: df) for name, df in kept.items()])
     # One scan of the block master: every row of the zones in any scenario's catchment. A
     # block inside a radius belongs to such a zone, or has no zone and cannot admit one.
     blocks = run.table("zone_blocks", lambda: Discovery(t.blocks, *inputs).zone_blocks.select(*BLOCK_COLS))
@@ -115,7 +116,7 @@ def run_discovery(spark: SparkSession, root: str, out_root: str) -> Run:
     """Discover every scenario of the sites table and publish the scenario tables.
 
     Each step runs once for all scenarios and writes its table; the next ones read it. A
-    stopped run goes on where it was, with the sites it began with. A run after a finished
+    stopped run goes on where it was, with the inputs it began with. A run after a finished
     one starts afresh. The catchment and competitor tables then hold what this run found: a
     scenario whose site reaches no zone, or is gone, has no rows left.
     """
@@ -123,8 +124,8 @@ def run_discovery(spark: SparkSession, root: str, out_root: str) -> Run:
     run = Run(spark, f"{out_root}/runs/discovery")
     publish = lambda name, df: VersionedTable(spark, f"{out_root}/tables/{name}", SCHEMAS[name]).publish(df)
     find_sites(run, t, t.sites,
-               lambda catch, comp: run.step("publish catchment", lambda: publish("catchment", catch)),
-               lambda catch, comp: run.step("publish competitors", lambda: publish("competitors", comp)))
+               lambda catch, comp: publish("catchment", catch),
+               lambda catch, comp: publish("competitors", comp))
     run.finish()
     return run
 

@@ -256,12 +256,12 @@ def run_evaluation(spark: SparkSession, root: str, out_root: str) -> Run:
     )
     sites, blocks, weights = (spark.read.parquet(f"{run.folder}/{name}") for name in ("sites", "zone_blocks", "weights"))
     ev = Evaluation(blocks, t.stores, sites, cells, t.factors, t.block_filter, weights=weights)
-    zc = run.table("zone_capture", lambda: ev.zone_capture)
+    zc = run.table("zone_capture", lambda: ev.zone_capture, by_scenario=True)
     run_together(
-        lambda: run.table("capture_matrix", lambda: R.capture_matrix(zc, cells)),
-        lambda: run.table("share_report", lambda: R.share_report(zc, cells)),
-        lambda: run.step("publish sites", lambda: publish("sites", sites)),
-        lambda: run.step("publish weights", lambda: publish("weights", weights)),
+        lambda: run.table("capture_matrix", lambda: R.capture_matrix(zc, cells), by_scenario=True),
+        lambda: run.table("share_report", lambda: R.share_report(zc, cells), by_scenario=True),
+        lambda: publish("sites", sites),
+        lambda: publish("weights", weights),
     )
     run.finish()
     return run

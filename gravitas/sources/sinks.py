@@ -3,13 +3,12 @@
 Plain Parquet has no UPDATE or DELETE, and a job cannot safely overwrite the path it
 reads. Long-lived tables are therefore kept as versions in folders of their own, and a
 commit record beside them says which version holds: a version counts once its record is
-written, one without rows included. Long jobs record their finished steps in the same way.
+written, one without rows included. Long jobs keep the tables that they have finished.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,44 +75,40 @@ class VersionedTable:
         return self.publish(replace_scenario_rows(self.read(), rows, scenario_ids))
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished, by the marker that Spark leaves with it."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 class Run:
-    """The steps of a long job under one folder.
+    """The tables of a long job under one folder, each written for all scenarios at once.
 
-    Each step writes a table for all scenarios at once. A run that was stopped goes on after
-    its last finished step; after a finished run, the next one starts afresh in a new folder.
+    A run that was stopped keeps the tables it has finished and goes on from there; after a
+    finished run, the next one starts afresh in a new folder.
     """
 
-    END = "end of the run"
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.log = f"{root}/steps"
-        steps = read_records(spark, self.log, "run long, step string")
-        last = max((r["run"] for r in steps), default=0)
-        self.done = {r["step"] for r in steps if r["run"] == last}
-        if not steps or self.END in self.done:
-            last, self.done = last + 1, set()
-        self.number = last
-        self.lock = Lock()
-        self.folder = f"{root}/run-{last}"
-
-    def step(self, name: str, action: Callable[[], object]) -> None:
-        """Do ``action`` unless this run has finished it before."""
-        if name not in self.done:
-            action()
-            # Steps may run side by side, but their records share one folder.
-            with self.lock:
-                add_records(self.spark, self.log, "run long, step string", [(self.number, name)])
-                self.done.add(name)
-
-    def table(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
-        """Write the table that ``make`` returns, unless this run has it, and read it."""
+        self.finished = f"{root}/finished"
+        self.number = max((r["run"] for r in read_records(spark, self.finished, "run long")), default=0) + 1
+        self.folder = f"{root}/run-{self.number}"
+
+    def table(self, name: str, make: Callable[[], DataFrame], by_scenario: bool = False) -> DataFrame:
+        """Write the table that ``make`` returns, unless this run has it, and read it.
+
+        With ``by_scenario`` it is laid out so that reading one scenario touches one folder.
+        """
         path = f"{self.folder}/{name}"
-        self.step(name, lambda: make().write.mode("overwrite").parquet(path))
-        return self.spark.read.parquet(path)
+        if not is_written(self.spark, path):
+            if by_scenario:
+                write_by_scenario(make(), path)
+            else:
+                make().write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path).drop(BUCKET)
 
     def finish(self) -> None:
-        self.step(self.END, lambda: None)
+        add_records(self.spark, self.finished, "run long", [(self.number,)])
 
 
 def scenario_bucket(buckets: int) -> Column:
