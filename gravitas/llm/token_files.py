@@ -29,6 +29,8 @@ from gravitas.session import materialize, run_folder
 
 LENGTH = 2048
 ROWS = 256
+#: Most tasks that read the files of a list back; each may read several.
+READERS = 10_000
 
 
 def library_encoder(vocabulary: Vocabulary) -> Encoder:
@@ -188,4 +190,6 @@ def read_documents(files: DataFrame) -> DataFrame:
                         names=["doc_id", "start", "n_tokens", "ids_crc32"])
                     start = int(ends[-1]) if len(ends) else start
 
-    return files.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # A stated number of tasks, since the list is too short for Spark to split it by size.
+    tasks = min(max(1, files.count()), READERS)
+    return files.repartition(tasks, "path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")

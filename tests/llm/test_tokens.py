@@ -67,6 +67,8 @@ def test_sequence_files_hold_all_documents_in_order(docs, no_docs, vocabulary, l
         start += len(ids)
     got = [tuple(r) for r in token_files.read_documents(files).collect()]
     assert sorted(got, key=lambda r: r[1]) == want
+    several = files.unionByName(files).unionByName(files)
+    assert token_files.read_documents(several).rdd.getNumPartitions() == several.count() > 1
 
     first = files.orderBy("part").first()
     reader = token_files.open_sequences(first["path"], first["folder"])
