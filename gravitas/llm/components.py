@@ -53,14 +53,19 @@ def least_overlap(percent: int, n: Column, m: Column) -> Column:
     return F.ceil(F.lit(percent) * (n + m) / F.lit(100.0 + percent) - F.lit(1e-6))
 
 
+def parity_fields(bits: Column, words: int) -> list[Column]:
+    """An array of parity bits as columns b0, b1 and so on, which compare faster than an array."""
+    return [bits[k].alias(f"b{k}") for k in range(words)]
+
+
 def may_be_similar(percent: int, x: Column, y: Column, words: int) -> Column:
-    """Whether two sets can be ``percent`` % similar, from their sizes ``n`` and parity ``bits``.
+    """Whether two sets can be ``percent`` % similar, from their sizes ``n`` and parity fields.
 
     Each member of a set flips one of 64 * ``words`` bits, so two sets differ in at least as many
     members as their bits differ.
     """
     n, m = x["n"], y["n"]
-    apart = sum((F.bit_count(x["bits"][k].bitwiseXOR(y["bits"][k])) for k in range(words)), F.lit(0))
+    apart = sum((F.bit_count(x[f"b{k}"].bitwiseXOR(y[f"b{k}"])) for k in range(words)), F.lit(0))
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (apart <= n + m - 2 * least_overlap(percent, n, m))
 
 

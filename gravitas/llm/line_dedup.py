@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gravitas.llm import arrays
 from gravitas.llm.bpe import Batches
-from gravitas.llm.components import link_groups, may_be_similar
+from gravitas.llm.components import link_groups, may_be_similar, parity_fields
 from gravitas.session import materialize
 
 #: Length of the character shingles. Shorter ones are common to unrelated lines of a language.
@@ -190,7 +190,7 @@ def line_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     lines = docs.select("text").mapInArrow(_list_texts(bits), "id long, line binary")
     texts = materialize(lines.join(wanted, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line"))
                         .mapInArrow(_describe, "id long, line binary, n int, bits array<long>"), "line-texts")
-    sets = texts.select("id", F.struct("n", "bits").alias("info"))
+    sets = texts.select("id", F.struct("n", *parity_fields(texts["bits"], WORDS)).alias("info"))
     members = materialize(shared.join(wanted, "id").join(sets, "id").select("key", "id", "rank", "info"), "members")
 
     def near(pairs: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Similarity join of documents on their word n-grams, by prefix filtering.
 
 Two documents link when the Jaccard similarity of their sets of word n-grams reaches a
-threshold. Each set is put in one global order, rare n-grams first. Similar sets then share
-an n-gram within a short prefix, so only prefixes are joined. Filters on length, on position
-and on what the sets differ in beyond the common n-gram drop most pairs inside the join; the
-texts of the rest are compared exactly, once per pair.
+threshold. Each set is cut into parts by the hash of the n-grams. If two sets are similar, so are
+they in one part at least, since a ratio of sums is no larger than the largest of its ratios. Each
+part is put in one global order, rare n-grams first. Similar parts then share an n-gram within a
+short prefix, so only prefixes are joined. Filters on length, on position and on what the parts
+differ in beyond the common n-gram drop most pairs inside the join; parts of bounded size keep these
+filters sharp for long texts. The texts of the rest are compared exactly, once per pair.
 """
 
 from __future__ import annotations
@@ -13,11 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gravitas.llm import arrays
-from gravitas.llm.components import least_overlap, link_groups, may_be_similar
+from gravitas.llm.components import least_overlap, link_groups, may_be_similar, parity_fields
 from gravitas.session import materialize
 
 # Counters for the frequency of n-grams. Their number is fixed (4 MB), so the table can go to
@@ -26,8 +28,11 @@ from gravitas.session import materialize
 COUNTERS = 1 << 20
 # Class keys that a task remembers, so that it sends the prefix of repeated texts once.
 REMEMBERED = 1 << 20
-# Size of the parity bits that bound how far two sets are apart, in 64-bit words.
-WORDS = 4
+# Sets of twice this many n-grams and more are cut into parts that hold as many on average, or up to
+# twice as many.
+PART = 256
+# Size of the parity bits that bound how far two parts are apart, in 64-bit words.
+WORDS = 8
 
 
 def _slots(grams: np.ndarray) -> np.ndarray:
@@ -52,56 +57,81 @@ def _gram_counts(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _describe(size: int):
-    """Per document: the size of its set, a 128-bit key of the set, and the set's parity bits."""
+    """Per document: the size of its set and a 128-bit key of the set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in arrays.groups(batch.column(1)):
-                n, key, check, bits = [], [], [], []
+                n, key, check = [], [], []
                 for s in arrays.shingle_sets(texts, size):
                     n.append(len(s))
                     key.append(arrays.mix(s).sum(dtype=np.uint64))
                     check.append(arrays.mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-                    bits.append(arrays.parity(s, WORDS))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, len(texts)), pa.array(n, pa.int64()),
                     pa.array(arrays.signed(np.array(key, dtype=np.uint64))),
-                    pa.array(arrays.signed(np.array(check, dtype=np.uint64))),
-                    pa.array(bits, pa.list_(pa.int64()))],
-                    names=["doc_id", "n", "key", "check", "bits"])
+                    pa.array(arrays.signed(np.array(check, dtype=np.uint64)))],
+                    names=["doc_id", "n", "key", "check"])
 
     return run
 
 
+def _levels(n: int, percent: int) -> list[int]:
+    """How often a set of ``n`` n-grams is halved: as its size asks, and as a larger similar set may."""
+    own = max(0, (n // PART).bit_length() - 1)
+    return [own, own + 1] if 100 * n >= percent * (PART << own + 1) else [own]
+
+
+def _parts(s: np.ndarray, frequency: np.ndarray, level: int, percent: int) -> tuple[np.ndarray, ...]:
+    """The 2**level parts of a sorted set: n-grams of all prefixes, their number, sizes and parity bits.
+
+    A prefix has so many of the rarest n-grams that a similar part must have one of them in its own.
+    """
+    part = (s >> np.uint64(64 - level)).astype(np.int64) if level else np.zeros(len(s), dtype=np.int64)
+    n = np.bincount(part, minlength=1 << level)
+    keep = np.where(n > 0, n + (-percent * n // 100) + 1, 0)
+    # s is sorted and so are its parts; the sort is stable, so ties are broken by the n-gram itself.
+    order = np.lexsort((frequency, part))
+    place = np.arange(len(s)) - np.repeat(np.cumsum(n) - n, n)
+    flips = np.bincount(part * (64 * WORDS) + (arrays.mix(s) & np.uint64(64 * WORDS - 1)).astype(np.int64),
+                        minlength=64 * WORDS << level)
+    bits = np.packbits((flips & 1).astype(np.uint8)).view(np.int64).reshape(-1, WORDS)
+    return s[order][place < np.repeat(keep, n)], keep, n, bits
+
+
 def _prefixes(size: int, percent: int, counts):
-    """Per set its rarest n-grams: so many that a similar set must have one of them in its own."""
+    """A row for each part of each set: its prefix, size and parity bits."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = counts.value
         seen: set[int] = set()
         for batch in batches:
             for _, texts in arrays.groups(batch.column(0)):
-                grams, keys, n, place = [], [], [], []
+                rows = []
                 for s in arrays.shingle_sets(texts, size):
-                    key = int(arrays.mix(s).sum(dtype=np.uint64))
-                    if len(s) == 0 or key in seen:
+                    key = arrays.mix(s).sum(dtype=np.uint64)
+                    if len(s) == 0 or int(key) in seen:
                         continue
                     if len(seen) >= REMEMBERED:
                         seen.clear()
-                    seen.add(key)
-                    keep = len(s) - -(-percent * len(s) // 100) + 1
-                    # s is sorted, so a stable sort breaks ties by the n-gram itself.
-                    order = np.argsort(frequency[_slots(s)], kind="stable")[:keep]
-                    grams.append(s[order])
-                    keys.append(np.full(keep, key, dtype=np.uint64))
-                    n.append(np.full(keep, len(s), dtype=np.int32))
-                    place.append(np.arange(keep, dtype=np.int32))
-                if grams:
+                    seen.add(int(key))
+                    often = frequency[_slots(s)]
+                    for level in _levels(len(s), percent):
+                        grams, keep, n, bits = _parts(s, often, level, percent)
+                        full, salt = np.flatnonzero(n), arrays.mix(np.array([level + 1], dtype=np.uint64))
+                        # Parts meet only parts of the same level.
+                        rows.append((grams ^ salt, keep[full], n[full], bits[full],
+                                     arrays.mix(key + salt + full.astype(np.uint64)),
+                                     np.full(len(full), key), np.full(len(full), len(s))))
+                if rows:
+                    grams, keep, n, bits, part, key, total = map(np.concatenate, zip(*rows))
+                    ends = lambda lengths: np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(arrays.signed(np.concatenate(grams))),
-                        pa.array(arrays.signed(np.concatenate(keys))),
-                        pa.array(np.concatenate(n)), pa.array(np.concatenate(place))],
-                        names=["gram", "key", "n", "place"])
+                        pa.array(arrays.signed(part)), pa.array(arrays.signed(key)), pa.array(total, pa.int64()),
+                        pa.array(n, pa.int32()),
+                        pa.ListArray.from_arrays(ends(np.full(len(n), WORDS)), bits.ravel()),
+                        pa.ListArray.from_arrays(ends(keep), arrays.signed(grams))],
+                        names=["part", "key", "n", "size", "bits", "grams"])
 
     return run
 
@@ -135,40 +165,39 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     docs = docs.select("doc_id", "text")
     spark = docs.sparkSession
     described = materialize(docs.mapInArrow(
-        _describe(size), "doc_id long, n long, key long, check long, bits array<long>"), "sets")
+        _describe(size), "doc_id long, n long, key long, check long"), "sets")
     sets = ["key", "check", "n"]
     classes = materialize(described.filter("n > 0 and doc_id is not null").groupBy(*sets).agg(
-        F.min("doc_id").alias("id"), F.any_value("bits").alias("bits")), "classes")
+        F.min("doc_id").alias("id")), "classes")
 
     counts = spark.sparkContext.broadcast(_gram_counts(docs, size))
-    prefixes = docs.filter("doc_id is not null").select("text").mapInArrow(
-        _prefixes(size, percent, counts), "gram long, key long, n int, place int")
-    # An n-gram that one set alone has in its prefix links nothing.
-    prefixes.createOrReplaceTempView("prefixes")
-    shared = materialize(spark.sql("""
-        select gram, key, n, place from (
-            select *, min(key) over (partition by gram) as low, max(key) over (partition by gram) as high
-            from prefixes)
-        where low <> high"""), "shared")
+    parts = materialize(docs.filter("doc_id is not null").select("text").mapInArrow(
+        _prefixes(size, percent, counts),
+        "part long, key long, n long, size int, bits array<long>, grams array<long>"), "parts")
+    counts.destroy()
+    # An n-gram that one part alone has in its prefix links nothing.
+    group = Window.partitionBy("gram")
+    shared = materialize(
+        parts.select("part", F.posexplode("grams").alias("place", "gram"))
+        .withColumn("low", F.min("part").over(group)).withColumn("high", F.max("part").over(group))
+        .filter("low <> high").select("gram", "part", "place"), "shared").distinct()
+    about = (parts.join(shared.select("part").distinct(), "part", "left_semi").drop("grams").dropDuplicates(["part"])
+             .join(classes.select("key", "n", "id"), ["key", "n"])
+             .select("part", "id", F.col("n").alias("total"), F.col("size").alias("n"), *parity_fields(F.col("bits"), WORDS)))
     members = materialize(
-        shared.distinct().join(classes.select("key", "n", "id", "bits"), ["key", "n"])
-        .select(F.col("gram").alias("key"), "id", F.col("place").alias("rank"),
-                F.struct("n", "place", "bits").alias("info")), "members")
+        shared.join(about, "part").select(
+            F.col("gram").alias("key"), "id", F.col("place").alias("rank"),
+            F.struct("total", "n", "place", *[f"b{k}" for k in range(WORDS)]).alias("info")), "members")
 
     def possible(x: Column, y: Column) -> Column:
-        """Filters on length, on position and on the distance of the sets."""
+        """Filters on length, on position and on the distance of the parts."""
         n, m, i, j = x["n"], y["n"], x["place"], y["place"]
-        return may_be_similar(percent, x, y, WORDS) & (
+        lengths = 100 * F.least(x["total"], y["total"]) >= percent * F.greatest(x["total"], y["total"])
+        return lengths & may_be_similar(percent, x, y, WORDS) & (
             F.least(i, j) + F.least(n - i, m - j) >= least_overlap(percent, n, m))
 
     def near(pairs: DataFrame) -> DataFrame:
-        least = least_overlap(percent, F.col("n"), F.col("m"))
-        # The first common n-gram bounds what can follow it.
-        once = (pairs.groupBy("a", "b").agg(
-                    F.min("a_info.n").alias("n"), F.min("b_info.n").alias("m"),
-                    F.min("a_info.place").alias("i"), F.min("b_info.place").alias("j"))
-                .filter(F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j")) >= least))
-        once = materialize(once.select("a", "b"), "pairs")
+        once = materialize(pairs.select("a", "b").distinct(), "pairs")
         # Only the documents of these pairs give their texts.
         ids = materialize(once.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidates")
         texts = materialize(docs.join(ids, docs.doc_id == ids.id).select("id", "text"), "candidate-texts")
@@ -178,6 +207,6 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
 
     joined = link_groups(members, possible, near)
     own = classes.join(joined, "id", "left").select(*sets, F.coalesce("component", "id").alias("component_id"))
-    return (described.drop("bits").join(own, sets, "left")
+    return (described.join(own, sets, "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import combinations
+from random import Random
 
 from gravitas.llm.components import connected_components
 from gravitas.llm.line_dedup import dedup_lines
@@ -73,3 +74,19 @@ def test_lines_of_odd_rows(docs, no_docs):
     assert got.count() == docs.count()
     assert {(r["text"], r["n_lines"], r["n_removed"]) for r in got.filter("doc_id in (39, 40)").collect()} == {(None, 0, 0)}
     assert dedup_lines(no_docs).collect() == []
+
+
+def test_long_texts_near_the_threshold_match_all_pairs(spark):
+    rng, texts = Random(5), []
+    for n in (300, 600, 1300, 4000):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(n)]
+        for share in (0, 10, 14, 16, 18, 20, 25):
+            # Words cut from the end change the size of the set, so that copies lie at either side of a level.
+            texts.append(" ".join(base[: n - n * share // 100]))
+            texts.append(" ".join(f"x{rng.randrange(10**6)}" if rng.random() < share / 800 else w for w in base))
+    groups, sets = Groups(), [shingles(t, 4) for t in texts]
+    for (i, a), (j, b) in combinations(enumerate(sets), 2):
+        if 100 * len(a & b) >= 85 * len(a | b):
+            groups.join(i, j)
+    got = ngram_components(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), 4, 85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: groups.find(i) for i in range(len(texts))}
