@@ -7,7 +7,6 @@ connected group of lines only the first in the corpus stays.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -29,6 +28,10 @@ BANDS, ROWS = 12, 4
 WORDS = 16
 #: Bits of the filter that holds which lines are wanted: 8 MB at any input size.
 FILTER_BITS = 1 << 26
+#: Lines that a task remembers, so that it bands or sends the text of repeated ones once.
+REMEMBERED = 1 << 17
+#: Bytes of text whose lines a task works on at once.
+LINE_BYTES = 500_000
 
 _SALTS = (arrays.mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
@@ -62,84 +65,78 @@ def band_keys(lines: list[bytes]) -> np.ndarray:
     """One key for each band of each line, from the minima of 32-bit permutations."""
     h, bounds = _shingles(lines)
     small = (h >> np.uint64(32)).astype(np.uint32)
+    moved, lowest = np.empty_like(small), np.empty(len(lines), dtype=np.uint32)
     keys = np.empty((len(lines), BANDS), dtype=np.uint64)
     for band in range(BANDS):
         key = np.full(len(lines), band + 1, dtype=np.uint64)
         for k in range(band * ROWS, (band + 1) * ROWS):
-            lowest = np.minimum.reduceat((small ^ _SALTS[k]) * (_SALTS[BANDS * ROWS + k] | np.uint32(1)), bounds[:-1])
+            np.bitwise_xor(small, _SALTS[k], out=moved)
+            np.multiply(moved, _SALTS[BANDS * ROWS + k] | np.uint32(1), out=moved)
+            np.minimum.reduceat(moved, bounds[:-1], out=lowest)
             key = arrays.mix(key * np.uint64(0x9E3779B97F4A7C15) + lowest)
         keys[:, band] = key
     return keys
 
 
 def _list_lines(batches: Batches) -> Batches:
-    """(doc, doc_id, text) to a row for each line that is not blank."""
+    """(doc, doc_id, text) to a row for each line that is not blank.
+
+    Lines that the task doesn't remember have their band keys with them.
+    """
+    seen: set[int] = set()
     for batch in batches:
-        for first, texts in arrays.groups(batch.column(2)):
-            of, number, hashes = [], [], []
+        for first, texts in arrays.groups(batch.column(2), LINE_BYTES):
+            of, number, hashes, fresh, lines = [], [], [], [], []
             for i, t in enumerate(texts):
                 for k, line in enumerate(t.split(b"\n")):
                     if plain := _plain(line):
+                        h = _hash(plain)
+                        if h not in seen:
+                            seen.add(h)
+                            fresh.append(len(of))
+                            lines.append(plain)
                         of.append(first + i)
                         number.append(k)
-                        hashes.append(_hash(plain))
+                        hashes.append(h)
+            if len(seen) > REMEMBERED:
+                seen.clear()
+            sizes = np.zeros(len(of) + 1, dtype=np.int32)
+            sizes[1:][fresh] = BANDS
+            keys = arrays.signed(band_keys(lines).ravel()) if lines else np.zeros(0, dtype=np.int64)
             rows = pa.array(of, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(number, pa.int32()),
-                 pa.array(hashes, pa.int64())], names=["doc", "doc_id", "line", "hash"])
-
-
-def _fresh(batches: Batches) -> Iterator[tuple[list[int], list[bytes]]]:
-    """Hashes and texts of the lines that are not blank; those that a task remembers are left out."""
-    seen: set[int] = set()
-    for batch in batches:
-        for _, texts in arrays.groups(batch.column(0)):
-            hashes, lines = [], []
-            for t in texts:
-                for line in t.split(b"\n"):
-                    if (plain := _plain(line)) and (h := _hash(plain)) not in seen:
-                        seen.add(h)
-                        hashes.append(h)
-                        lines.append(plain)
-            if len(seen) > 1 << 20:
-                seen.clear()
-            if lines:
-                yield hashes, lines
-
-
-def _list_bands(batches: Batches) -> Batches:
-    for hashes, lines in _fresh(batches):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(arrays.signed(band_keys(lines).ravel())), pa.array(np.repeat(hashes, BANDS))],
-            names=["key", "id"])
-
-
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return hashes & (FILTER_BITS - 1)
+                 pa.array(hashes, pa.int64()), pa.ListArray.from_arrays(np.cumsum(sizes, dtype=np.int32), keys)],
+                names=["doc", "doc_id", "line", "hash", "bands"])
 
 
 def _wanted_bits(wanted: DataFrame) -> np.ndarray:
-    """A bit for each hash in ``wanted`` (id); several may share one."""
-
-    def mark(batches: Batches) -> Batches:
-        bits = np.zeros(FILTER_BITS, dtype=bool)
-        for batch in batches:
-            bits[_slots(batch.column(0).to_numpy())] = True
-        yield pa.RecordBatch.from_pydict({"bits": [np.packbits(bits).tobytes()]})
-
-    parts = wanted.select("id").mapInArrow(mark, "bits binary").rdd.map(lambda r: np.frombuffer(r[0], dtype=np.uint8))
-    return parts.treeAggregate(np.zeros(FILTER_BITS // 8, dtype=np.uint8), np.bitwise_or, np.bitwise_or, depth=3)
+    """FILTER_BITS bits in 64-bit words, with the one of each hash in ``wanted`` (id) set; several may share one."""
+    slot = F.col("id").bitwiseAND(F.lit(FILTER_BITS - 1))
+    words = (wanted.select(F.shiftright(slot, 6).alias("word"), F.expr("shiftleft(1L, cast(id & 63 as int))").alias("bit"))
+             .groupBy("word").agg(F.bit_or("bit").alias("bits"))).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bits
 
 
 def _list_texts(bits):
-    """The lines that may be wanted."""
+    """The lines that may be wanted; those that a task remembers are left out."""
 
     def run(batches: Batches) -> Batches:
-        known = np.unpackbits(bits.value).view(bool)
-        for hashes, lines in _fresh(batches):
-            keep = pa.array(known[_slots(np.array(hashes))])
-            yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(lines, pa.binary())],
-                                             names=["id", "line"]).filter(keep)
+        known, seen = bits.value, set()
+        for batch in batches:
+            for _, texts in arrays.groups(batch.column(0), LINE_BYTES):
+                plain = [p for t in texts for line in t.split(b"\n") if (p := _plain(line))]
+                hashes = np.fromiter(map(_hash, plain), np.int64, len(plain))
+                slots = hashes & (FILTER_BITS - 1)
+                found = {int(hashes[i]): plain[i] for i in np.flatnonzero(known[slots >> 6] >> (slots & 63) & 1)}
+                fresh = [h for h in found if h not in seen]
+                seen.update(fresh)
+                if len(seen) > REMEMBERED:
+                    seen.clear()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(fresh, pa.int64()), pa.array([found[h] for h in fresh], pa.binary())], names=["id", "line"])
 
     return run
 
@@ -174,9 +171,9 @@ def _compare(percent: int):
     return run
 
 
-def line_components(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """(id, component) of the line hashes in ``docs`` (text) that have near copies."""
-    bands = docs.select("text").mapInArrow(_list_bands, "key long, id long")
+def line_components(lines: DataFrame, docs: DataFrame, percent: int = 80) -> DataFrame:
+    """(id, component) of the ``lines`` (hash, bands) of ``docs`` (text) that have near copies."""
+    bands = lines.select(F.explode("bands").alias("key"), F.col("hash").alias("id"))
     group = Window.partitionBy("key")
     shared = materialize(
         bands.withColumn("low", F.min("id").over(group)).withColumn("high", F.max("id").over(group))
@@ -190,6 +187,7 @@ def line_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     lines = docs.select("text").mapInArrow(_list_texts(bits), "id long, line binary")
     texts = materialize(lines.join(wanted, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line"))
                         .mapInArrow(_describe, "id long, line binary, n int, bits array<long>"), "line-texts")
+    bits.destroy()
     sets = texts.select("id", F.struct("n", *parity_fields(texts["bits"], WORDS)).alias("info"))
     members = materialize(shared.join(wanted, "id").join(sets, "id").select("key", "id", "rank", "info"), "members")
 
@@ -215,8 +213,8 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     docs = docs.drop("n_lines", "n_removed")
     lines = materialize(docs.select(F.xxhash64("doc_id", "text").alias("doc"), F.col("doc_id").cast("long"), "text").mapInArrow(
-        _list_lines, "doc long, doc_id long, line int, hash long"), "lines")
-    near = line_components(docs, percent)
+        _list_lines, "doc long, doc_id long, line int, hash long, bands array<long>"), "lines")
+    near = line_components(lines, docs, percent)
     lines = lines.join(near, lines.hash == near.id, "left").select(
         F.coalesce("component", "hash").alias("component"), F.struct("doc_id", "doc", "line").alias("at"))
     firsts = lines.groupBy("component").agg(F.min("at").alias("first"), F.max("at").alias("last")).filter(
