@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import cents, distance_m, from_cents, round_half_up
 from ..sources.tables import BLOCK_COLS
-from .gravity import SID, split_spend
+from .gravity import SID, split_spend, with_utility
 from .weights import positive
 
 # What errors call a site's new store.
@@ -74,3 +74,36 @@ def site_screening(blocks: DataFrame, catchment: DataFrame, links: DataFrame, ma
         SID, F.coalesce("candidate_capture", F.lit(0.0)).alias("candidate_capture"),
         F.coalesce("total_capture", F.lit(0.0)).alias("total_capture"),
         F.when(F.col("total_capture") != 0, F.col("candidate_capture") / F.col("total_capture")).alias("candidate_share"), "zones")
+
+
+def closure_transfer(blocks: DataFrame, links: DataFrame, master: DataFrame) -> DataFrame:
+    """Where the spend of each store would go if it alone closed.
+
+    A row for each closed store and each other store on one of its blocks, with the spend that this
+    store gains and its share of what the closed one captures today. Spend that no other store
+    could take has a row without gaining store. ``links`` are distinct store-zone pairs.
+
+    Without a store of utility c, a block's total falls from t to t - c, so a store that captures
+    x there gains x * c / (t - c). Each block's stores are gathered once, and the blocks of a zone
+    lie together, so that most pairs of stores are summed before they are shuffled.
+    """
+    weighted = links.join(attracting_stores(master), "store").select(
+        "*", F.lit(None).cast("string").alias(SID), F.lit(1.0).alias("weight"))
+    distance = round_half_up(distance_m("lon", "lat", "s_lon", "s_lat"), 2)
+    pairs = with_utility(distinct_blocks(blocks).join(weighted, "zone_id").withColumn("distance_m", distance))
+    shares = pairs.filter(F.col("utility").isNotNull()).groupBy("block_id", "store").agg(
+        F.min("zone_id").alias("zone_id"), F.sum("utility").alias("utility"), F.sum(F.col("spend") * F.col("utility")).alias("pull"))
+    markets = shares.groupBy("block_id").agg(
+        F.min("zone_id").alias("zone_id"), F.sum("utility").alias("total"),
+        F.collect_list(F.struct("store", "utility", "pull")).alias("stores")).hint("rebalance", "zone_id")
+
+    closed = markets.select("total", "stores", F.explode("stores").alias("c"))
+    alone = F.size("stores") == 1
+    others = F.when(alone, F.col("stores")).otherwise(F.filter("stores", lambda s: s["store"] != F.col("c.store")))
+    moves = closed.select("total", "c", alone.alias("alone"), F.explode(others).alias("g")).filter("g.pull is not null")
+    today = F.col("g.pull") / F.col("total")
+    gains = moves.groupBy(F.col("c.store").alias("closed_store"), F.when(~F.col("alone"), F.col("g.store")).alias("gaining_store")).agg(
+        F.sum(F.when(F.col("alone"), today).otherwise(today * F.col("c.utility") / (F.col("total") - F.col("c.utility")))).alias("gain"))
+    captured = closed.groupBy(F.col("c.store").alias("closed_store")).agg(F.sum(F.col("c.pull") / F.col("total")).alias("captured"))
+    return gains.join(captured, "closed_store").select(
+        "closed_store", "gaining_store", "gain", F.when(F.col("captured") != 0, F.col("gain") / F.col("captured")).alias("share"))

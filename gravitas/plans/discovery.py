@@ -166,3 +166,10 @@ def market_baseline(spark: SparkSession, root: str) -> DataFrame:
     t = Inputs(spark, root)
     master = M.store_master(t.stores)
     return K.market_baseline(t.blocks, M.clean_store_zones(t.store_zones, master, t.blocks), master)
+
+
+def closure_transfer(spark: SparkSession, root: str) -> DataFrame:
+    """For every store, which others would gain its spend if it closed, and what nobody would serve."""
+    t = Inputs(spark, root)
+    master = M.store_master(t.stores)
+    return K.closure_transfer(t.blocks, M.clean_store_zones(t.store_zones, master, t.blocks), master)

@@ -244,3 +244,29 @@ SELECT i.scenario_id, i.zone_id, i.zone_ord, i.store, i.store_ord, i.linked,
        NOT coalesce(a.lon = s.lon AND a.lat = s.lat AND a.radius_km = s.radius_km, false) AS refreshed
 FROM inc i JOIN after_log a ON a.scenario_id = i.scenario_id LEFT JOIN sites s ON s.scenario_id = i.scenario_id
 """
+
+CLOSURE_TRANSFER = f"""
+WITH {MASTER}, {_BLOCK_ROWS},
+w AS (
+  SELECT DISTINCT '' AS scenario_id, l.zone_id, l.store, m.lon AS s_lon, m.lat AS s_lat, m.factor
+  FROM store_zones l JOIN master m ON l.store = m.store WHERE {_ATTRACTS}
+), {_SPLIT},
+u AS (SELECT *, sum(utility) OVER (PARTITION BY block_id) AS total FROM p WHERE utility IS NOT NULL),
+today AS (SELECT store, sum(spend * utility / total) AS captured FROM u GROUP BY store),
+closing AS (SELECT DISTINCT store AS closed_store, block_id FROM u),
+later AS (
+  SELECT k.closed_store, u.store, u.spend, u.spend * u.utility / u.total AS before,
+         u.spend * u.utility / sum(u.utility) OVER (PARTITION BY k.closed_store, u.block_id) AS after
+  FROM closing k JOIN u ON u.block_id = k.block_id AND u.store <> k.closed_store
+),
+gains AS (
+  SELECT closed_store, store AS gaining_store, sum(after - before) AS gain
+  FROM later WHERE spend IS NOT NULL GROUP BY closed_store, store
+  UNION ALL
+  SELECT store, NULL, sum(spend * utility / total) FROM u
+  WHERE spend IS NOT NULL AND block_id IN (SELECT block_id FROM closing GROUP BY block_id HAVING count(*) = 1)
+  GROUP BY store
+)
+SELECT g.closed_store, g.gaining_store, g.gain, CASE WHEN t.captured <> 0 THEN g.gain / t.captured END AS share
+FROM gains g JOIN today t ON t.store = g.closed_store
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import masters as M
+from ..operators import names as N
 from ..session import run_folder
 from ..sources.tables import Inputs
 
@@ -57,3 +58,9 @@ def format_refresh(spark: SparkSession, root: str, out_root: str | None = None)
     out_root = out_root or run_folder(spark, "format_refresh")
     M.format_list(Inputs(spark, root).stores).write.mode("overwrite").parquet(f"{out_root}/formats")
     return spark.read.parquet(f"{out_root}/formats")
+
+
+def store_name_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Names in links and uploads that the master lacks, with the master names probably meant."""
+    t = Inputs(spark, root)
+    return N.store_name_repair(N.names_in_use(t.store_zones, t.matrix_cells, t.factors), t.stores)
