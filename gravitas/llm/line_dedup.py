@@ -22,10 +22,10 @@ from gravitas.session import materialize
 #: Length of the character shingles. Shorter ones are common to unrelated lines of a language.
 SHINGLE = 10
 #: BANDS bands of ROWS hashes: lines that are 80 % similar share one with a chance of 99.8 %.
-BANDS, ROWS = 9, 3
+BANDS, ROWS = 12, 4
 
 #: Size of the parity bits that bound how far two lines are apart, in 64-bit words.
-WORDS = 8
+WORDS = 16
 #: Bits of the filter that holds which lines are wanted: 8 MB at any input size.
 FILTER_BITS = 1 << 26
 #: Lines that a task remembers, so that it bands or sends the text of repeated ones once.
