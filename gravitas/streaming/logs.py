@@ -18,6 +18,9 @@ from ..sources.tables import SCHEMAS
 
 SID = "scenario_id"
 BATCH = "batch"
+# Log files read in one micro-batch. Each batch costs a fixed number of tasks and state files, so
+# their number follows the size of the log, not the number of its files.
+BYTES_PER_BATCH = 1 << 30
 
 
 def _follow(spark: SparkSession, groups: DataFrame, out_root: str, name: str) -> DataFrame:
@@ -34,19 +37,19 @@ def _follow(spark: SparkSession, groups: DataFrame, out_root: str, name: str) ->
     return spark.read.schema(groups.schema.add(BATCH, "long")).parquet(changes)
 
 
-def _log(spark: SparkSession, table: str, path: str, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def _log(spark: SparkSession, table: str, path: str, bytes_per_batch: int) -> DataFrame:
+    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
 
 
 def site_request_stream(spark: SparkSession, sites: DataFrame, requests_path: str,
-                        out_root: str, *, files_per_batch: int = 1) -> DataFrame:
+                        out_root: str, *, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Keep the sites table current from the request log read as a stream.
 
     ``requests_path`` is the log (a parquet file, a folder or a glob). The stream's state is each
     scenario's request summary; the newest one is applied to the ``sites`` snapshot. Returns the
     current sites, also written to ``sites`` under ``out_root``.
     """
-    summaries = request_summaries(_log(spark, "site_requests", requests_path, files_per_batch))
+    summaries = request_summaries(_log(spark, "site_requests", requests_path, bytes_per_batch))
     changes = _follow(spark, summaries, out_root, "request_summaries")
     newest = changes.groupBy(SID).agg(F.max_by(F.struct(*[c for c in summaries.columns if c != SID]), BATCH).alias("s"))
     apply_summaries(sites, newest.select(SID, "s.*")).write.mode("overwrite").parquet(f"{out_root}/sites")
@@ -54,12 +57,12 @@ def site_request_stream(spark: SparkSession, sites: DataFrame, requests_path: st
 
 
 def block_filter_stream(spark: SparkSession, uploads_path: str, out_root: str, *,
-                        files_per_batch: int = 1) -> DataFrame:
+                        bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Keep each scenario's block filter in force while uploads arrive as a stream.
 
     The stream's state is the latest upload that lists each block of a scenario; in force are the
     blocks of the scenario's latest one. An older upload arriving late never replaces it.
     """
-    listed = (_log(spark, "block_filter", uploads_path, files_per_batch)
+    listed = (_log(spark, "block_filter", uploads_path, bytes_per_batch)
               .groupBy(SID, "block_id").agg(F.max("uploaded_at").alias("uploaded_at")))
     return latest_upload(_follow(spark, listed, out_root, "listed_blocks"), "block_id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from glob import glob
+
 from gravitas.operators.sites import merge_requests
 from gravitas.operators.uploads import block_filter_in_force
 from gravitas.sources.tables import read_table
@@ -43,3 +45,17 @@ def test_block_filter_stream_late_upload_does_not_replace(spark, data_dir, scrat
     got = block_filter_stream(spark, f"{landing}/*", f"{scratch}/out")
     assert _rows(got.select("scenario_id", "block_id", "uploaded_at")) == _rows(
         block_filter_in_force(rows))
+
+
+def _batches(changes):
+    """Micro-batches that a stream has written, without the empty table of its start."""
+    return {int(p.rsplit("=", 1)[1]) for p in glob(f"{changes}/batch=*")} - {-1}
+
+
+def test_many_small_block_filter_files_are_one_batch(spark, data_dir, scratch):
+    rows = read_table(spark, f"{data_dir}/sf0.01", "block_filter")
+    rows.repartition(6).write.parquet(f"{scratch}/log")
+    for limit, batches in (({}, 1), ({"bytes_per_batch": 1}, 6)):
+        out = f"{scratch}/out-{batches}"
+        assert _rows(block_filter_stream(spark, f"{scratch}/log", out, **limit)) == _rows(block_filter_in_force(rows))
+        assert len(_batches(f"{out}/listed_blocks")) == batches
