@@ -59,3 +59,12 @@ def test_many_small_block_filter_files_are_one_batch(spark, data_dir, scratch):
         out = f"{scratch}/out-{batches}"
         assert _rows(block_filter_stream(spark, f"{scratch}/log", out, **limit)) == _rows(block_filter_in_force(rows))
         assert len(_batches(f"{out}/listed_blocks")) == batches
+
+
+def test_many_small_request_files_are_one_batch(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.01"
+    sites, reqs = read_table(spark, root, "sites"), read_table(spark, root, "site_requests")
+    reqs.repartition(6).write.parquet(f"{scratch}/log")
+    got = site_request_stream(spark, sites, f"{scratch}/log", f"{scratch}/out")
+    assert _rows(got) == _rows(merge_requests(sites, reqs))
+    assert len(_batches(f"{scratch}/out/request_summaries")) == 1
