@@ -26,7 +26,16 @@ def test_refresh_redoes_only_sites_that_moved(spark, scratch):
     write_tables(spark, scratch)
     sites = spark.createDataFrame([(s, "NEW", 0.0, 0.0, 2000.0, 1.0) for s in ("u1", "u2", "u3")], SITES)
     run = lambda: {(r.scenario_id, r.zone_id): r.refreshed for r in upkeep.site_refresh(spark, scratch, f"{scratch}/out").collect()}
-    files = lambda s: sorted(glob(f"{scratch}/out/stored/*/scenario_id={s}/*.parquet"))
+
+    def files(scenario):
+        """Files that hold the scenario's latest rows, of all stored tables."""
+        found = []
+        for name in upkeep.STORED:
+            rows = spark.read.parquet(f"{scratch}/out/stored/{name}").filter(F.col("scenario_id") == scenario)
+            held = {tuple(r) for r in rows.select("refresh", "_metadata.file_path").collect()}
+            found += [path for refresh, path in held if refresh == max(held)[0]]
+        return sorted(found)
+
     zones = lambda s, flag, *zs: {(s, z): flag for z in zs}
 
     # u2 moves east, u3 to where no zone is, and u4 is new; u1 is registered again where it was.
@@ -34,6 +43,8 @@ def test_refresh_redoes_only_sites_that_moved(spark, scratch):
     assert run() == zones("u1", False, "Z1", "Z2", "Z4") | zones("u4", True, "Z1")
     assert {r.zone_id for r in upkeep.stored_table(spark, f"{scratch}/out", "catchment").filter("scenario_id = 'u2'").collect()} == {"Z3"}
     before = {s: files(s) for s in ("u1", "u2", "u3", "u4")}
+    # A folder for the first discovery and one for the refresh, however many scenarios there are.
+    assert len(glob(f"{scratch}/out/stored/*/*=*")) == 2 * len(upkeep.STORED)
 
     write_tables(spark, scratch, site_requests=requests(spark, ("u2", 0.05, 0.4), ("u3", None, None), ("u4", 0.0, 1.0)))
     assert run() == zones("u1", False, "Z1", "Z2", "Z4") | zones("u4", True, "Z1", "Z2", "Z4")
