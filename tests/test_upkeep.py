@@ -52,6 +52,19 @@ def test_refresh_redoes_only_sites_that_moved(spark, scratch):
     assert not set(files("u4")) & set(before["u4"])
 
 
+def test_merged_uploads_have_a_folder_for_each_merge(spark, scratch):
+    write_tables(spark, scratch)
+    # Uploads made up for the test: b has none since the instant, and a's later one is shorter.
+    rows = [("a", "x", "2025-01-01"), ("a", "y", "2025-01-01"), ("b", "x", "2025-01-01"), ("a", "y", "2026-02-01")]
+    for name, value in (("block_filter", "block_id"), ("format_selection", "format")):
+        uploads = spark.createDataFrame(rows, f"scenario_id string, {value} string, uploaded_at string")
+        write_tables(spark, scratch, **{name: uploads.withColumn("uploaded_at", F.col("uploaded_at").cast("timestamp"))})
+    for merges in (2, 4):
+        got = upkeep.upload_merge(spark, scratch, f"{scratch}/out").filter("source = 'block_filter'")
+        assert sorted((r.scenario_id, r.value, r.is_new) for r in got.collect()) == [("a", "y", True), ("b", "x", False)]
+        assert len(glob(f"{scratch}/out/stored/block_filter/*=*")) == merges
+
+
 def test_only_scenarios_with_rows_are_replaced(spark, scratch):
     path = f"{scratch}/weights"
     write = lambda rows: overwrite_scenarios(spark.createDataFrame(rows, WEIGHTS), path)
