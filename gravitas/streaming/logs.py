@@ -21,6 +21,10 @@ BATCH = "batch"
 # Log files read in one micro-batch. Each batch costs a fixed number of tasks and state files, so
 # their number follows the size of the log, not the number of its files.
 BYTES_PER_BATCH = 1 << 30
+# A stream's state has no more partitions than this. In every batch each state task reports metrics
+# for all partitions to Spark's driver, so what the driver gets grows with the square of their number.
+STATE_PARTITIONS = 64
+PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def _follow(spark: SparkSession, groups: DataFrame, out_root: str, name: str) -> DataFrame:
@@ -32,8 +36,16 @@ def _follow(spark: SparkSession, groups: DataFrame, out_root: str, name: str) ->
 
     # An empty log has no batches; the table of changes exists all the same.
     write(spark.createDataFrame([], groups.schema), -1)
-    (groups.writeStream.queryName(name).outputMode("update").foreachBatch(write)
-        .option("checkpointLocation", f"{out_root}/_checkpoint").trigger(availableNow=True).start().awaitTermination())
+    stream = (groups.writeStream.queryName(name).outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", f"{out_root}/_checkpoint").trigger(availableNow=True))
+    # A stream copies the session's settings when it starts and keeps them.
+    partitions = spark.conf.get(PARTITIONS)
+    spark.conf.set(PARTITIONS, min(int(partitions), STATE_PARTITIONS))
+    try:
+        query = stream.start()
+    finally:
+        spark.conf.set(PARTITIONS, partitions)
+    query.awaitTermination()
     return spark.read.schema(groups.schema.add(BATCH, "long")).parquet(changes)
 
 

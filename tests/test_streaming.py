@@ -7,7 +7,7 @@ from glob import glob
 from gravitas.operators.sites import merge_requests
 from gravitas.operators.uploads import block_filter_in_force
 from gravitas.sources.tables import read_table
-from gravitas.streaming.logs import block_filter_stream, site_request_stream
+from gravitas.streaming.logs import PARTITIONS, STATE_PARTITIONS, block_filter_stream, site_request_stream
 
 
 def _rows(df):
@@ -68,3 +68,18 @@ def test_many_small_request_files_are_one_batch(spark, data_dir, scratch):
     got = site_request_stream(spark, sites, f"{scratch}/log", f"{scratch}/out")
     assert _rows(got) == _rows(merge_requests(sites, reqs))
     assert len(_batches(f"{scratch}/out/request_summaries")) == 1
+
+
+def test_state_has_few_partitions_in_a_session_with_many(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.01"
+    sites, reqs = read_table(spark, root, "sites"), read_table(spark, root, "site_requests")
+    reqs.write.parquet(f"{scratch}/log")
+    before = spark.conf.get(PARTITIONS)
+    spark.conf.set(PARTITIONS, 2 * STATE_PARTITIONS)
+    try:
+        got = site_request_stream(spark, sites, f"{scratch}/log", f"{scratch}/out")
+        assert spark.conf.get(PARTITIONS) == str(2 * STATE_PARTITIONS)
+    finally:
+        spark.conf.set(PARTITIONS, before)
+    assert _rows(got) == _rows(merge_requests(sites, reqs))
+    assert len(glob(f"{scratch}/out/_checkpoint/state/0/[0-9]*")) == STATE_PARTITIONS
