@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,11 +95,20 @@ def _clusters(x: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centroids[used]
 
 
+def _dense(texts: pa.Table) -> np.ndarray:
+    """A row of feature counts for each text from its features (slots) and their counts."""
+    slots, counts = (texts[c].combine_chunks() for c in ("slots", "counts"))
+    dense = np.zeros((len(texts), FEATURES), dtype=np.int32)
+    dense[slots.value_parent_indices().to_numpy(), slots.flatten().to_numpy()] = counts.flatten().to_numpy()
+    return dense
+
+
 def fit(labelled: DataFrame, sample: int = SAMPLE, clusters: int = CLUSTERS) -> LanguageModel:
     """Fit on at most ``sample`` distinct texts of each language in ``labelled`` (text, lang).
 
     Rows with a null text or lang, or without letters, teach nothing. The sample is the same in
-    every run: the texts of the lowest hashes. Only feature counts of the sample reach the driver.
+    every run: the texts of the lowest hashes. Only the sample's features reach the driver, and it
+    makes the vectors of one language at a time.
     """
     hashed = labelled.select("lang", F.xxhash64("text").alias("pick"), "text").filter(
         "lang is not null and text is not null")
@@ -111,23 +121,25 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, clusters: int = CLUSTERS) ->
     def count(batches: Batches) -> Batches:
         for batch in batches:
             for first, texts in arrays.groups(batch.column(2), arrays.GROUP_BYTES // 2):
-                counts = feature_counts(texts).astype(np.int32)
+                counts = feature_counts(texts)
+                of, slots = np.nonzero(counts)
+                bounds = pa.array(np.searchsorted(of, np.arange(len(texts) + 1)), pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(i).slice(first, len(texts)) for i in (0, 1)), pa.array([c.tobytes() for c in counts])],
-                    names=["lang", "pick", "counts"])
-
-    rows = (chosen.mapInArrow(count, "lang string, pick long, counts binary")
-            .groupBy("lang", "pick").agg(F.first("counts").alias("counts")).collect())
-    rows = sorted((r["lang"], r["pick"], r["counts"]) for r in rows if any(r["counts"]))
-    languages = sorted({r[0] for r in rows})
-    counts = np.array([np.frombuffer(r[2], dtype=np.int32) for r in rows]).reshape(len(rows), FEATURES)
-    of = np.array([languages.index(r[0]) for r in rows], dtype=np.int64)
-    idf = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
+                    [*(batch.column(i).slice(first, len(texts)) for i in (0, 1)),
+                     pa.ListArray.from_arrays(bounds, pa.array(slots, pa.int16())),
+                     pa.ListArray.from_arrays(bounds, pa.array(counts[of, slots], pa.int32()))],
+                    names=["lang", "pick", "slots", "counts"])
+
+    texts = (chosen.mapInArrow(count, "lang string, pick long, slots array<short>, counts array<int>")
+             .filter("size(slots) > 0").groupBy("lang", "pick").agg(F.first(F.struct("slots", "counts")).alias("text"))
+             .select("lang", "pick", "text.*").toArrow().sort_by([("lang", "ascending"), ("pick", "ascending")]))
+    languages = sorted(texts["lang"].unique().to_pylist())
+    having = np.bincount(pc.list_flatten(texts["slots"]).to_numpy(), minlength=FEATURES)
+    idf = np.log((1 + len(texts)) / (1 + having)).astype(np.float32) + 1
     model = LanguageModel(languages, idf, np.zeros((FEATURES, 0)), np.zeros(0, np.int64), np.zeros(0))
-    vectors = model.vectors(counts)
     centroids, least = [], []
-    for i in range(len(languages)):
-        own = vectors[of == i]
+    for i, lang in enumerate(languages):
+        own = model.vectors(_dense(texts.filter(pc.equal(texts["lang"], lang))))
         found = _clusters(own, clusters)
         centroids += [*found]
         model.owners = np.append(model.owners, np.full(len(found), i))

@@ -26,6 +26,8 @@ from gravitas.session import materialize
 # every task at any input size. N-grams that share a counter share its sum, which only makes
 # the order less sharp: any common order gives the same links.
 COUNTERS = 1 << 20
+# The counters are summed in so many blocks, and none counts further than this.
+BLOCKS, MOST = 64, 2**31 - 1
 # Class keys that a task remembers, so that it sends the prefix of repeated texts once.
 REMEMBERED = 1 << 20
 # Sets of twice this many n-grams and more are cut into parts that hold as many on average, or up to
@@ -40,7 +42,10 @@ def _slots(grams: np.ndarray) -> np.ndarray:
 
 
 def _gram_counts(docs: DataFrame, size: int) -> np.ndarray:
-    """How many documents have an n-gram of each counter, over all documents."""
+    """How many documents have an n-gram of each counter, over all documents.
+
+    The tasks sum the counters in blocks, so each reaches the driver once, whatever their number.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, dtype=np.int64)
@@ -48,12 +53,18 @@ def _gram_counts(docs: DataFrame, size: int) -> np.ndarray:
             for _, texts in arrays.groups(batch.column(0)):
                 sets = [*arrays.shingle_sets(texts, size)]
                 total += np.bincount(_slots(np.concatenate(sets)), minlength=COUNTERS)
-        yield pa.RecordBatch.from_pydict({"counts": [np.minimum(total, 2**31 - 1).astype(np.int32).tobytes()]})
-
-    counts = docs.select("text").mapInArrow(count, "counts binary").rdd
-    zero = np.zeros(COUNTERS, dtype=np.int64)
-    return counts.map(lambda r: np.frombuffer(r[0], dtype=np.int32)).treeAggregate(
-        zero, np.add, np.add, depth=3)
+        blocks = np.minimum(total, MOST).astype(np.int32).reshape(BLOCKS, -1)
+        yield pa.RecordBatch.from_pydict({"block": pa.array(range(BLOCKS), pa.int32()), "counts": [b.tobytes() for b in blocks]})
+
+    def add(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.minimum(a.astype(np.int64) + b, MOST).astype(np.int32)
+
+    blocks = (docs.select("text").mapInArrow(count, "block int, counts binary").rdd
+              .map(lambda r: (r[0], np.frombuffer(r[1], dtype=np.int32))).reduceByKey(add, BLOCKS))
+    total = np.zeros((BLOCKS, COUNTERS // BLOCKS), dtype=np.int32)
+    for block, counts in blocks.collect():
+        total[block] = counts
+    return total.ravel()
 
 
 def _describe(size: int):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter, defaultdict
 from hashlib import sha256
 
@@ -35,6 +36,19 @@ def test_copies_of_a_text_take_no_places_in_the_sample(spark):
     assert [*once.owners] == [*often.owners] and once.least == pytest.approx(often.least, abs=1e-3)
 
 
+def test_a_fit_holds_the_vectors_of_one_language_at_a_time(spark):
+    # Made-up texts of 12 made-up languages; as vectors, all of them take 39 MB.
+    rows = [(f"{chr(97 + k) * 3} {i:b}".replace("0", "x").replace("1", "y"), f"l{k:02d}") for k in range(12) for i in range(100)]
+    texts = spark.createDataFrame(rows, "text string, lang string")
+    tracemalloc.start()
+    try:
+        model = language.fit(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(model.languages) == 12 and peak < 39e6
+
+
 def base(text):
     w, lines = words(text), [x for x in (text or "").split("\n") if words(x)]
     runs = Counter(zip(w, w[1:], w[2:]))

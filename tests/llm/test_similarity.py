@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from itertools import combinations
 from random import Random
 
 from gravitas.llm.components import connected_components
 from gravitas.llm.line_dedup import dedup_lines
-from gravitas.llm.ngram_join import ngram_components
+from gravitas.llm.ngram_join import COUNTERS, ngram_components
 from tests.llm.rows import Groups, documents, lower, words
 
 
@@ -22,6 +23,17 @@ def test_components_of_a_chain_a_star_and_odd_edges(spark):
     assert got == {i: 20 for i in range(20, 41)} | {i: 50 for i in range(50, 60)}
 
 
+def test_counts_of_many_partitions_reach_the_driver_once(docs):
+    tracemalloc.start()
+    try:
+        ngram_components(docs.repartition(12)).count()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    # The table of 4-byte counters, with a few copies of it while it is sent to the tasks.
+    assert peak < 6 * 4 * COUNTERS
+
+
 def test_similar_documents_match_all_pairs(docs):
     for size, percent in ((4, 85), (5, 80)):
         groups, sets = Groups(), [(r[0], shingles(r[1], size)) for r in documents() if r[0] is not None]
