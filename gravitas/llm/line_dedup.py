@@ -8,6 +8,7 @@ connected group of lines only the first in the corpus stays.
 from __future__ import annotations
 
 from hashlib import blake2b
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,17 +33,34 @@ FILTER_BITS = 1 << 26
 REMEMBERED = 1 << 17
 #: Bytes of text whose lines a task works on at once.
 LINE_BYTES = 500_000
+#: Lines whose shingles are worked on at once; those of usual lines fit the processor's cache.
+LINES = 200
 
+#: A-Z as a-z, and all white space within a line as spaces.
+_PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\r\v\f", b"abcdefghijklmnopqrstuvwxyz    ")
 _SALTS = (arrays.mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
 
-def _plain(line: bytes) -> bytes:
-    """The line with single spaces and A-Z as a-z; empty if it is blank."""
-    return b" ".join(line.lower().split())
+def _plain_lines(text: bytes) -> list[bytes]:
+    """The lines of a text with single spaces and A-Z as a-z; blank ones are empty."""
+    text = text.translate(_PLAIN)
+    while b"  " in text:
+        text = text.replace(b"  ", b" ")
+    return [line.strip(b" ") for line in text.split(b"\n")]
 
 
-def _hash(line: bytes) -> int:
-    return int.from_bytes(blake2b(line, digest_size=8).digest(), "little", signed=True)
+def _hashes(lines: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join([blake2b(line, digest_size=8).digest() for line in lines]), dtype=np.int64)
+
+
+def _runs(codes: np.ndarray, size: int) -> np.ndarray:
+    """A polynomial hash of each run of ``size`` codes, made of those of the run's halves."""
+    if size == 1:
+        return codes.astype(np.uint64)
+    half = size // 2
+    h = _runs(codes, half)
+    h = h[:-half] * np.uint64(pow(0x9E3779B97F4A7C15, half, 1 << 64)) + h[half:]
+    return h[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[size - 1 :] if size % 2 else h
 
 
 def _shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -50,30 +68,39 @@ def _shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     text = [x.decode("utf-8", "replace").ljust(SHINGLE) for x in lines]
     lengths = np.fromiter(map(len, text), np.int64, len(text))
     codes = np.frombuffer("".join(text).encode("utf-32-le"), dtype=np.uint32)
-    n = len(codes) - SHINGLE + 1
-    h = np.zeros(n, dtype=np.uint64)
-    for k in range(SHINGLE):
-        h *= np.uint64(0x9E3779B97F4A7C15)
-        h += codes[k : n + k]
+    h = _runs(codes, SHINGLE)
     inside = np.ones(len(codes), dtype=bool)
     for k in range(1, SHINGLE):
         inside[np.cumsum(lengths) - k] = False
-    return arrays.mix(h[inside[:n]]), np.concatenate([[0], np.cumsum(lengths - SHINGLE + 1)])
+    return arrays.mix(h[inside[: len(h)]]), np.concatenate([[0], np.cumsum(lengths - SHINGLE + 1)])
+
+
+def _shingle_sets(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct hashes of each line's shingles, and where each line's begin."""
+    h, bounds = _shingles(lines)
+    for a, b in pairwise(bounds.tolist()):
+        h[a:b].sort()
+    first = np.append(True, h[1:] != h[:-1])
+    first[bounds[:-1]] = True
+    return h[first], np.append(0, np.cumsum(first))[bounds]
 
 
 def band_keys(lines: list[bytes]) -> np.ndarray:
     """One key for each band of each line, from the minima of 32-bit permutations."""
-    h, bounds = _shingles(lines)
-    small = (h >> np.uint64(32)).astype(np.uint32)
-    moved, lowest = np.empty_like(small), np.empty(len(lines), dtype=np.uint32)
+    lowest = np.empty((BANDS * ROWS, len(lines)), dtype=np.uint32)
+    for first in range(0, len(lines), LINES):
+        h, bounds = _shingles(lines[first : first + LINES])
+        small = (h >> np.uint64(32)).astype(np.uint32)
+        moved = np.empty_like(small)
+        for k in range(BANDS * ROWS):
+            np.bitwise_xor(small, _SALTS[k], out=moved)
+            np.multiply(moved, _SALTS[BANDS * ROWS + k] | np.uint32(1), out=moved)
+            np.minimum.reduceat(moved, bounds[:-1], out=lowest[k, first : first + LINES])
     keys = np.empty((len(lines), BANDS), dtype=np.uint64)
     for band in range(BANDS):
         key = np.full(len(lines), band + 1, dtype=np.uint64)
         for k in range(band * ROWS, (band + 1) * ROWS):
-            np.bitwise_xor(small, _SALTS[k], out=moved)
-            np.multiply(moved, _SALTS[BANDS * ROWS + k] | np.uint32(1), out=moved)
-            np.minimum.reduceat(moved, bounds[:-1], out=lowest)
-            key = arrays.mix(key * np.uint64(0x9E3779B97F4A7C15) + lowest)
+            key = arrays.mix(key * np.uint64(0x9E3779B97F4A7C15) + lowest[k])
         keys[:, band] = key
     return keys
 
@@ -86,23 +113,23 @@ def _list_lines(batches: Batches) -> Batches:
     seen: set[int] = set()
     for batch in batches:
         for first, texts in arrays.groups(batch.column(2), LINE_BYTES):
-            of, number, hashes, fresh, lines = [], [], [], [], []
-            for i, t in enumerate(texts):
-                for k, line in enumerate(t.split(b"\n")):
-                    if plain := _plain(line):
-                        h = _hash(plain)
-                        if h not in seen:
-                            seen.add(h)
-                            fresh.append(len(of))
-                            lines.append(plain)
-                        of.append(first + i)
-                        number.append(k)
-                        hashes.append(h)
+            of, number, lines = [], [], []
+            for i, t in enumerate(texts, first):
+                own = _plain_lines(t)
+                places = [k for k, line in enumerate(own) if line]
+                of += [i] * len(places)
+                number += places
+                lines += filter(None, own)
+            hashes, fresh = _hashes(lines), []
+            for i, h in enumerate(hashes.tolist()):
+                if h not in seen:
+                    seen.add(h)
+                    fresh.append(i)
             if len(seen) > REMEMBERED:
                 seen.clear()
             sizes = np.zeros(len(of) + 1, dtype=np.int32)
             sizes[1:][fresh] = BANDS
-            keys = arrays.signed(band_keys(lines).ravel()) if lines else np.zeros(0, dtype=np.int64)
+            keys = arrays.signed(band_keys([lines[i] for i in fresh]).ravel())
             rows = pa.array(of, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(number, pa.int32()),
@@ -127,8 +154,8 @@ def _list_texts(bits):
         known, seen = bits.value, set()
         for batch in batches:
             for _, texts in arrays.groups(batch.column(0), LINE_BYTES):
-                plain = [p for t in texts for line in t.split(b"\n") if (p := _plain(line))]
-                hashes = np.fromiter(map(_hash, plain), np.int64, len(plain))
+                plain = [line for t in texts for line in _plain_lines(t) if line]
+                hashes = _hashes(plain)
                 slots = hashes & (FILTER_BITS - 1)
                 found = {int(hashes[i]): plain[i] for i in np.flatnonzero(known[slots >> 6] >> (slots & 63) & 1)}
                 fresh = [h for h in found if h not in seen]
@@ -145,12 +172,10 @@ def _describe(batches: Batches) -> Batches:
     """Adds the number of distinct shingles and their parity bits to lines (id, line)."""
     for batch in batches:
         lines, n, bits = batch.column(1).to_pylist(), [], []
-        for k in range(0, len(lines), 1000):
-            h, bounds = _shingles(lines[k : k + 1000])
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                own = np.unique(h[a:b])
-                n.append(len(own))
-                bits.append(arrays.parity(own, WORDS))
+        for k in range(0, len(lines), LINES):
+            h, bounds = _shingle_sets(lines[k : k + LINES])
+            n.extend(np.diff(bounds))
+            bits.extend(arrays.parity(h[a:b], WORDS) for a, b in pairwise(bounds.tolist()))
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(n, pa.int32()), pa.array(bits, pa.list_(pa.int64()))],
                                          names=["id", "line", "n", "bits"])
 
@@ -160,12 +185,16 @@ def _compare(percent: int):
         for batch in batches:
             left, right = (batch.column(i).to_pylist() for i in (2, 3))
             keep = []
-            for k in range(0, len(left), 1000):
-                (a, s), (b, t) = _shingles(left[k : k + 1000]), _shingles(right[k : k + 1000])
-                for i in range(len(s) - 1):
-                    x, y = np.unique(a[s[i] : s[i + 1]]), np.unique(b[t[i] : t[i + 1]])
-                    common = len(np.intersect1d(x, y, assume_unique=True))
-                    keep.append(100 * common >= percent * (len(x) + len(y) - common))
+            for k in range(0, len(left), LINES):
+                h, bounds = _shingle_sets([*chain(*zip(left[k : k + LINES], right[k : k + LINES]))])
+                bounds = bounds[::2]
+                for a, b in pairwise(bounds.tolist()):
+                    h[a:b].sort()
+                # Both sets of a pair lie side by side, so what they have in common comes twice.
+                twice = np.append(h[1:] == h[:-1], False)
+                twice[bounds[1:] - 1] = False
+                common = np.add.reduceat(twice, bounds[:-1], dtype=np.int64)
+                keep.extend(100 * common >= percent * (np.diff(bounds) - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     return run
@@ -175,12 +204,13 @@ def line_components(lines: DataFrame, docs: DataFrame, percent: int = 80) -> Dat
     """(id, component) of the ``lines`` (hash, bands) of ``docs`` (text) that have near copies."""
     bands = lines.select(F.explode("bands").alias("key"), F.col("hash").alias("id"))
     group = Window.partitionBy("key")
-    shared = materialize(
-        bands.withColumn("low", F.min("id").over(group)).withColumn("high", F.max("id").over(group))
-        .filter("low <> high").select("key", "id"), "bands").distinct()
+    shared = (bands.withColumn("low", F.min("id").over(group)).withColumn("high", F.max("id").over(group))
+              .filter("low <> high").select("key", "id").distinct())
+    # Near copies share many bands. Those that hold the same lines get the same key and count as one group.
+    shared = shared.select(F.bit_xor(F.xxhash64("id")).over(group).alias("key"), "id", F.count("*").over(group).alias("size"))
+    shared = materialize(shared.groupBy("key", "id").agg(F.sum("size").alias("size")), "bands")
     # The line whose bands hold the most lines is the most typical of a group of near copies.
-    crowd = shared.join(shared.groupBy("key").agg(F.count("*").alias("size")), "key")
-    ranks = crowd.groupBy("id").agg((-F.sum("size")).alias("rank"))
+    ranks = shared.groupBy("id").agg((-F.sum("size")).alias("rank"))
 
     wanted = materialize(ranks, "wanted")
     bits = docs.sparkSession.sparkContext.broadcast(_wanted_bits(wanted))
@@ -217,8 +247,7 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     near = line_components(lines, docs, percent)
     lines = lines.join(near, lines.hash == near.id, "left").select(
         F.coalesce("component", "hash").alias("component"), F.struct("doc_id", "doc", "line").alias("at"))
-    firsts = lines.groupBy("component").agg(F.min("at").alias("first"), F.max("at").alias("last")).filter(
-        "first <> last").drop("last")
+    firsts = lines.groupBy("component").agg(F.min("at").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
     repeats = lines.join(firsts, "component").filter("at <> first")
     removed = materialize(repeats.groupBy("at.doc").agg(F.collect_set("at.line").alias("lines")), "removed")
     text, gone = docs["text"], removed["lines"]

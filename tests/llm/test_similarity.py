@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import tracemalloc
+from cProfile import Profile
 from itertools import combinations
+from pstats import Stats
 from random import Random
 
+import pyarrow as pa
+
 from gravitas.llm.components import connected_components
-from gravitas.llm.line_dedup import dedup_lines
+from gravitas.llm.line_dedup import _compare, _plain_lines, dedup_lines
 from gravitas.llm.ngram_join import COUNTERS, ngram_components
 from tests.llm.rows import Groups, documents, lower, words
 
@@ -73,6 +77,27 @@ def test_repeated_lines_match_all_pairs(docs):
     assert removed[33] == 4 and removed[0] == 0
 
 
+def test_pairs_of_lines_are_compared_many_at_once():
+    rng, pairs = Random(3), [("yes", "no"), ("no", "yes"), ("no", "no"), ("yes", "yes"), ("yes", "no"), ("a" * 40, "a" * 12)]
+    for _ in range(500):
+        line = [f"w{rng.randrange(99)}" for _ in range(rng.randrange(1, 40))]
+        pairs.append((" ".join(line), " ".join("x" if rng.random() < 0.02 else w for w in line)))
+    sets = [(line_shingles(a), line_shingles(b)) for a, b in pairs]
+    ids = pa.array(range(len(pairs)))
+    texts = [pa.array([x.encode() for x in side]) for side in zip(*pairs)]
+    batch = pa.RecordBatch.from_arrays([ids, ids, *texts], names=["a", "b", "a_line", "b_line"])
+    with Profile() as profile:
+        got = [*_compare(80)(iter([batch]))]
+    assert got[0].column(0).to_pylist() == [i for i, (x, y) in enumerate(sets) if 100 * len(x & y) >= 80 * len(x | y)]
+    # Calls stand for CPU time here: they are the same on every machine.
+    assert Stats(profile).total_calls < 15 * len(pairs)
+
+
+def test_white_space_and_case_of_lines_do_not_count():
+    text = "\t All  RIGHTS\r\n\n \x0b \n   \f\nÄ  b\u00a0C     d \nend"
+    assert [x.decode() for x in _plain_lines(text.encode())] == ["all rights", "", "", "", "Ä b\u00a0c d", "end"]
+
+
 def test_short_lines_and_lines_without_spaces_repeat_too(spark):
     long = "昔々ある所にお爺さんとお婆さんが住んでいました。お爺さんは山へ柴刈りに行きました"
     rows = [(1, f"All rights reserved.\nHome\n\n{long}。"), (2, f"all  rights reserved.\nHouse\n\n{long}！"), (3, "Home\nyes\nYes")]
